@@ -16,6 +16,7 @@ from functools import reduce
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -83,6 +84,21 @@ def reduce_groups(
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
+def reduce_groups_arrow(
+    df: DataFrame,
+    key: str | Sequence[str],
+    fn: Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """:func:`reduce_groups` with Arrow record batches instead of pandas frames.
+
+    Skipping the pandas conversion makes the per-group cost several times smaller, which matters
+    when there are millions of small groups.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).applyInArrow(fn, schema)
+
+
 def combine_reduce(
     df: DataFrame,
     key: str | Sequence[str],
@@ -127,6 +143,10 @@ def combine_reduce(
     return partial.groupBy(*keys).applyInPandas(reducer, schema)
 
 
+# Rows cross the process boundary as tab-separated lines, NULL written as \N.
+_TAB_ROWS = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' LINES TERMINATED BY '\\n'"
+
+
 def _command(command: str | Sequence[str]) -> str:
     text = command if isinstance(command, str) else shlex.join(command)
     if not text.strip():
@@ -143,7 +163,8 @@ def pipe_map(df: DataFrame, command: str | Sequence[str], schema: str) -> DataFr
     """
     cols = ", ".join(f"`{c}`" for c in df.columns)
     return df.sparkSession.sql(
-        f"SELECT TRANSFORM({cols}) USING '{_command(command)}' AS ({schema}) FROM {{src}}", src=df
+        f"SELECT TRANSFORM({cols}) {_TAB_ROWS} USING '{_command(command)}' AS ({schema}) {_TAB_ROWS} FROM {{src}}",
+        src=df,
     )
 
 
@@ -169,13 +190,13 @@ def pipe_reduce(
         cols = ", ".join(f"`{c}`" for c in df.columns)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         src = spark.sql(
-            f"SELECT TRANSFORM({cols}) USING '{_command(combiner)}' AS ({ddl}) "
+            f"SELECT TRANSFORM({cols}) {_TAB_ROWS} USING '{_command(combiner)}' AS ({ddl}) {_TAB_ROWS} "
             f"FROM (SELECT * FROM {{src}} SORT BY {key_list})",
             src=df,
         )
     cols = ", ".join(f"`{c}`" for c in src.columns)
     return spark.sql(
-        f"SELECT TRANSFORM({cols}) USING '{_command(command)}' AS ({schema}) "
+        f"SELECT TRANSFORM({cols}) {_TAB_ROWS} USING '{_command(command)}' AS ({schema}) {_TAB_ROWS} "
         f"FROM (SELECT * FROM {{src}} CLUSTER BY {key_list})",
         src=src,
     )

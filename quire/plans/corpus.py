@@ -82,8 +82,8 @@ def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 TOP_WORDS_SQL = f"""
-SELECT row_number() OVER (ORDER BY n DESC, word COLLATE binary)::INT AS rank, word, n
-FROM ({WORD_COUNT_CASE_INSENSITIVE_SQL}) ORDER BY n DESC, word COLLATE binary LIMIT 20
+SELECT row_number() OVER (ORDER BY n DESC, word)::INT AS rank, word, n
+FROM ({WORD_COUNT_CASE_INSENSITIVE_SQL}) ORDER BY n DESC, word LIMIT 20
 """
 
 

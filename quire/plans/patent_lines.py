@@ -171,9 +171,9 @@ def top_k_claims(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 TOP_K_CLAIMS_SQL = f"""
-SELECT row_number() OVER (ORDER BY claims DESC, value COLLATE binary)::INT AS rank, claims, value
+SELECT row_number() OVER (ORDER BY claims DESC, value)::INT AS rank, claims, value
 FROM ({_DIGIT_CLAIMS}) WHERE NOT regexp_full_match(value, '[ \\t\\r\\f]*')
-ORDER BY claims DESC, value COLLATE binary LIMIT 5
+ORDER BY claims DESC, value LIMIT 5
 """
 
 

@@ -112,8 +112,8 @@ def named_aggregates_by_year(spark: SparkSession, folder: str, outputs: dict | N
 NAMED_AGGREGATES_BY_YEAR_SQL = """
 SELECT gyear, count(*)::BIGINT AS n_rows, sum(claims)::DOUBLE AS sum_double,
        sum(trunc(claims))::BIGINT AS sum_long, max(trunc(claims))::BIGINT AS max_claims,
-       min(trunc(claims))::BIGINT AS min_claims, max(country COLLATE binary) AS max_country,
-       min(country COLLATE binary) AS min_country
+       min(trunc(claims))::BIGINT AS min_claims, max(country) AS max_country,
+       min(country) AS min_country
 FROM patents WHERE gyear IS NOT NULL GROUP BY gyear
 """
 

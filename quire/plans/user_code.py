@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,18 +51,25 @@ def user_record_function(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     return ordering.top_k(flushed, "claims", k, ["value"]).select("rank", "claims", "value")
 
 
-def _citing_summary(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _citing_summary(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A user group function: streams a patent's citing numbers and summarises them."""
     n, lo, hi = 0, None, None
     for b in batches:
-        if len(b) == 0:
+        if b.num_rows == 0:
             continue
-        n += len(b)
-        bmin, bmax = int(b["citing"].min()), int(b["citing"].max())
+        c = b.column("citing")
+        n += b.num_rows
+        bmin, bmax = pc.min(c).as_py(), pc.max(c).as_py()
         lo = bmin if lo is None else min(lo, bmin)
         hi = bmax if hi is None else max(hi, bmax)
-    yield pd.DataFrame({"cited": [key[0]], "n": [n], "min_citing": [lo], "max_citing": [hi]})
+    yield pa.RecordBatch.from_pydict(
+        {"cited": [key[0].as_py()], "n": [n], "min_citing": [lo], "max_citing": [hi]}, schema=CITING_SUMMARY_SCHEMA
+    )
+
 
+CITING_SUMMARY_SCHEMA = pa.schema(
+    [("cited", pa.int64()), ("n", pa.int64()), ("min_citing", pa.int64()), ("max_citing", pa.int64())]
+)
 
 CITING_SUMMARY_SQL = """
 SELECT cited, count(*)::BIGINT AS n, min(citing) AS min_citing, max(citing) AS max_citing
@@ -70,10 +79,10 @@ FROM citations WHERE citing IS NOT NULL AND cited IS NOT NULL GROUP BY cited
 
 def user_group_function(spark: SparkSession, folder: str) -> DataFrame:
     """A per-key user function over all citing patents of each cited patent (count, smallest and
-    largest citing number). The group arrives in batches, so the most-cited patent streams through
-    bounded memory."""
+    largest citing number). The group arrives as Arrow batches, so the most-cited patent streams
+    through bounded memory."""
     edges = valid_edges(table(spark, folder, "citations")).select("cited", "citing")
-    return custom.reduce_groups(
+    return custom.reduce_groups_arrow(
         edges, "cited", _citing_summary, "cited bigint, n bigint, min_citing bigint, max_citing bigint"
     )
 
