@@ -3,7 +3,7 @@ PageRank and connected components.
 
 Skew: one node may receive a large share of all edges (a patent cited by a tenth of the corpus).
 Degrees are partial-aggregated, so they never move raw rows of a hot key. Operators that must build
-per-key lists split hot keys into value-range buckets first (a two-level aggregate), and running
+per-key lists collect value-range buckets first (a two-level aggregate), and running
 counts are generated from per-key counts in bounded chunks, so no single task holds a hot group.
 Iterative algorithms cut their lineage with ``DataFrame.checkpoint()`` into the session's shared
 checkpoint folder.
@@ -25,61 +25,37 @@ def in_degree(edges: DataFrame, src: str, dst: str, name: str = "n") -> DataFram
     return edges.groupBy(dst).agg(F.count(F.col(src)).alias(name))
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
-    """Keys holding at least ``fraction`` of all rows, flagged ``__hot``.
-
-    At most ``1 / fraction`` keys can qualify, so the result has a proven size bound and may be
-    broadcast whatever the input size.
-    """
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must lie in (0, 1]")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__cnt"))
-    total = counts.agg(F.sum("__cnt")).scalar()
-    return counts.where(F.col("__cnt") >= total * F.lit(fraction)).select(key, F.lit(True).alias("__hot"))
-
-
 def collect_sorted_lists(
     df: DataFrame,
     key: str,
     value: Column,
     out: str,
     bucket: Callable[[Column], Column],
-    hot_fraction: float = 1e-4,
 ) -> DataFrame:
     """One row per ``key`` with every ``value`` (duplicates kept) in an ascending array.
 
-    ``bucket`` must be monotone in the value (a value range such as ``v >> 14``). Ordinary keys are
-    collected in one aggregate. Keys holding at least ``hot_fraction`` of the rows are first
-    collected per (key, bucket) in parallel and sorted there; the final step only concatenates the
-    already sorted bucket lists in bucket order.
+    Two-level aggregate: values are first collected and sorted per (key, bucket), where ``bucket``
+    is monotone in the value (a value range such as ``v >> 16``), so the rows of a hot key are
+    spread over many groups and tasks. The second level only concatenates each key's already
+    sorted bucket lists in bucket order. No task ever sorts or buffers a hot key's raw rows as one
+    group; only the final row, which by definition holds the whole list, is assembled in one place.
     """
     rows = df.select(F.col(key).alias("__k"), value.alias("__v"))
-    hot = F.broadcast(hot_keys(rows, "__k", hot_fraction))
-    tagged = rows.join(hot, "__k", "left").select(
-        "__k", "__v", F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot")
+    level1 = rows.groupBy("__k", bucket(F.col("__v")).alias("__b")).agg(
+        F.sort_array(F.collect_list("__v")).alias("__l")
     )
-    tagged = tagged.withColumn("__b", F.when(F.col("__hot"), bucket(F.col("__v"))))
-    level1 = tagged.groupBy("__k", "__hot", "__b").agg(F.sort_array(F.collect_list("__v")).alias("__l"))
-    cold = level1.where(~F.col("__hot")).select(F.col("__k").alias(key), F.col("__l").alias(out))
-    merged = (
-        level1.where(F.col("__hot"))
-        .groupBy("__k")
-        .agg(F.sort_array(F.collect_list(F.struct("__b", "__l"))).alias("__parts"))
-        .select(F.col("__k").alias(key), F.flatten(F.transform("__parts", lambda p: p["__l"])).alias(out))
+    return level1.groupBy("__k").agg(F.sort_array(F.collect_list(F.struct("__b", "__l"))).alias("__parts")).select(
+        F.col("__k").alias(key), F.flatten(F.transform("__parts", lambda p: p["__l"])).alias(out)
     )
-    return cold.unionByName(merged)
 
 
-def invert_index(edges: DataFrame, src: str, dst: str, out: str = "sources", hot_fraction: float = 1e-4,
-                 bucket_bits: int = 14) -> DataFrame:
+def invert_index(edges: DataFrame, src: str, dst: str, out: str = "sources", bucket_bits: int = 16) -> DataFrame:
     """For every ``dst``, the sorted list of all ``src`` pointing at it, repeated edges kept.
 
     Rows with a NULL on either side are skipped.
     """
     valid = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-    return collect_sorted_lists(
-        valid, dst, F.col(src), out, lambda v: F.shiftright(v, bucket_bits), hot_fraction
-    )
+    return collect_sorted_lists(valid, dst, F.col(src), out, lambda v: F.shiftright(v, bucket_bits))
 
 
 def running_count_by_key(df: DataFrame, key: str, name: str = "running", chunk_rows: int = 100_000,

@@ -58,11 +58,12 @@ def text_stats(df: DataFrame, col: str = "value") -> DataFrame:
 
 
 def inverted_index(df: DataFrame, col: str = "value", file: str = "file", offset: str = "offset",
-                   hot_fraction: float = 1e-4, bucket_bits: int = 16) -> DataFrame:
+                   bucket_bits: int = 20) -> DataFrame:
     """Rows ``(word, n_lines, postings)``: the distinct (file, offset) lines holding each word.
 
-    Postings are sorted by file then offset. A word found in a large share of lines is collected in
-    offset-range buckets first, so its list is built by many tasks and only concatenated at the end.
+    Postings are sorted by file then offset. Postings are collected per (word, file, offset range)
+    first, so a word found in a large share of lines is built by many tasks and only concatenated
+    at the end.
     """
     occurrences = tokens(df, col, keep=[file, offset]).distinct()
     lists = collect_sorted_lists(
@@ -71,6 +72,5 @@ def inverted_index(df: DataFrame, col: str = "value", file: str = "file", offset
         F.struct(F.col(file).alias("file"), F.col(offset).alias("offset")),
         "postings",
         lambda v: F.struct(v["file"], F.shiftright(v["offset"], bucket_bits)),
-        hot_fraction,
     )
     return lists.select("word", F.size("postings").cast("bigint").alias("n_lines"), "postings")
