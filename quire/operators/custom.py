@@ -81,7 +81,11 @@ def reduce_groups(
     of any size; a function that needs its whole group at once should say so by concatenating.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+    def run(group_key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from fn(group_key, batches)
+
+    return df.groupBy(*keys).applyInPandas(run, schema)
 
 
 def reduce_groups_arrow(
@@ -96,7 +100,11 @@ def reduce_groups_arrow(
     when there are millions of small groups.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).applyInArrow(fn, schema)
+
+    def run(group_key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fn(group_key, batches)
+
+    return df.groupBy(*keys).applyInArrow(run, schema)
 
 
 def combine_reduce(
