@@ -83,6 +83,27 @@ def _iteration_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class _RoundState:
+    """Keeps one round's result: cached between reliable checkpoints, checkpointed every
+    ``every`` rounds. A lost cached block is recomputed from at most ``every`` rounds of lineage,
+    and the plan never grows beyond that. The cache of round r - 2 is released when round r is
+    kept: round r - 1 has been materialised by its convergence check by then."""
+
+    def __init__(self, every: int):
+        self.every = max(1, every)
+        self.round = 0
+        self.older: DataFrame | None = None
+        self.previous: DataFrame | None = None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.round += 1
+        kept = _iteration_checkpoint(df) if self.round % self.every == 0 else df.persist()
+        if self.older is not None:
+            self.older.unpersist()
+        self.older, self.previous = self.previous, kept
+        return kept
+
+
 def pagerank(
     edges: DataFrame,
     src: str,
@@ -91,6 +112,7 @@ def pagerank(
     tol: float = 1e-9,
     max_iter: int = 200,
     num_partitions: int | None = None,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank by power iteration to the fixed point; rows ``(node, rank)``, ranks sum to 1.
 
@@ -101,7 +123,8 @@ def pagerank(
 
     Each round shuffles only the per-node shares (the edge table is partitioned by source once and
     kept), aggregates received shares with a partial aggregate (a hot target never sees raw rows),
-    and checkpoints the new ranks, so the plan does not grow with the number of rounds.
+    and keeps the new ranks cached, checkpointing them every ``checkpoint_every`` rounds, so the
+    plan does not grow with the number of rounds.
     """
     spark = edges.sparkSession
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -124,6 +147,7 @@ def pagerank(
     ranks = _iteration_checkpoint(state.withColumn("rank", F.lit(1.0 / n_nodes)))
     dangling = ranks.where(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n_nodes
+    rounds = _RoundState(checkpoint_every)
     for _ in range(max_iter):
         shares = ranks.where(F.col("outdeg") > 0).select(
             F.col("id").alias("s"), (F.col("rank") / F.col("outdeg")).alias("share")
@@ -140,7 +164,7 @@ def pagerank(
             (F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("recv"), F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         )
-        new = _iteration_checkpoint(new)
+        new = rounds.keep(new)
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
@@ -153,14 +177,15 @@ def pagerank(
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 500,
-                         num_partitions: int | None = None) -> DataFrame:
+                         num_partitions: int | None = None, checkpoint_every: int = 3) -> DataFrame:
     """Weakly connected components labelled by their smallest node: rows ``(node, component)``.
 
     Nodes are the ends of rows with both ends non-NULL. Each round every node takes the smallest
     label among itself and its neighbours (a partial-aggregated min), then jumps to its label's
     label (pointer jumping), which cuts the number of rounds from the graph's diameter to roughly
     its logarithm. Labels only decrease and stay inside the component, so the fixed point labels
-    every node with its component's minimum. Lineage is cut by a checkpoint each round.
+    every node with its component's minimum. Each round's labels are cached and checkpointed every
+    ``checkpoint_every`` rounds, which bounds the lineage.
     """
     spark = edges.sparkSession
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -176,6 +201,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
     undirected = _iteration_checkpoint(undirected)
     nodes = both.select(F.col("a").alias("id")).union(both.select(F.col("b").alias("id"))).distinct()
     labels = _iteration_checkpoint(nodes.select("id", F.col("id").alias("label")).repartition(nparts, "id"))
+    rounds = _RoundState(checkpoint_every)
     for _ in range(max_iter):
         offers = undirected.join(labels.select(F.col("id").alias("a"), "label"), "a").select(
             F.col("b").alias("id"), "label"
@@ -187,7 +213,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
             .select("id", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"))
         )
         new = jumped.join(labels.select("id", F.col("label").alias("old")), "id")
-        new = _iteration_checkpoint(new)
+        new = rounds.keep(new)
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("id", "label")
         if changed == 0:
