@@ -19,30 +19,29 @@ def binned_histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins over the range of ``col``: rows ``(bin, lo, hi, n)``, empty bins included.
 
     Bin b covers [lo + b*w, lo + (b+1)*w); the last bin also holds the maximum. A zero range is
-    widened by 0.5 each way. The range enters the plan as two scalar subqueries, bin counts are
-    partial-aggregated, and the empty bins come from a ``bins``-row range, so nothing but the scan
-    grows with the input.
+    widened by 0.5 each way. The range is one two-number aggregate fetched first; the bin counts
+    are then a partial aggregate with the range as literals, and the empty bins come from a
+    ``bins``-row range, so nothing but the scans grows with the input.
     """
     if bins < 1:
         raise ValueError("bins must be positive")
     spark = df.sparkSession
     values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("x"))
-    stats = values.agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
-    lo = stats.select(F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn"))).scalar()
-    hi = stats.select(F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx"))).scalar()
-    w = (hi - lo) / F.lit(float(bins))
+    mn, mx = values.agg(F.min("x"), F.max("x")).first()
+    if mn is None:
+        return spark.createDataFrame([], "bin int, lo double, hi double, n bigint")
+    lo, hi = (mn - 0.5, mx + 0.5) if mn == mx else (mn, mx)
+    w = (hi - lo) / float(bins)
     counts = (
-        values.select(F.least(F.lit(bins - 1), F.floor((F.col("x") - lo) / w).cast("int")).alias("bin"))
+        values.select(F.least(F.lit(bins - 1), F.floor((F.col("x") - F.lit(lo)) / F.lit(w)).cast("int")).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     edges = spark.range(bins).select(
         F.col("id").cast("int").alias("bin"),
-        (lo + F.col("id") * w).alias("lo"),
-        F.when(F.col("id") == bins - 1, hi).otherwise(lo + (F.col("id") + 1) * w).alias("hi"),
+        (F.lit(lo) + F.col("id") * F.lit(w)).alias("lo"),
+        F.when(F.col("id") == bins - 1, F.lit(hi)).otherwise(F.lit(lo) + (F.col("id") + 1) * F.lit(w)).alias("hi"),
     )
-    return (
-        edges.join(counts, "bin", "left")
-        .where(F.col("lo").isNotNull())
-        .select("bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    return edges.join(counts, "bin", "left").select(
+        "bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )

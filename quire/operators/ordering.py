@@ -39,9 +39,12 @@ def top_k(df: DataFrame, col: Column | str, k: int, tiebreak: Sequence[Column |
 def percent_change_from_first(df: DataFrame, order: str, col: str, name: str = "growth", scale: int = 3) -> DataFrame:
     """Appends ``round((x - first) / first * 100, scale)`` (ties to even); NULL when first is 0.
 
-    The base is the value of the row with the smallest ``order``: a one-row aggregate used as a
-    scalar subquery, so the input is never funnelled through one task.
+    The base is the value of the row with the smallest ``order``, found by a one-row aggregate
+    (partial per task, then merged) and fetched as a single number, so the input is never
+    funnelled through one task.
     """
-    base = df.agg(F.min_by(F.col(col), F.col(order))).scalar()
-    change = F.try_divide((F.col(col) - base) * F.lit(100.0), base)
-    return df.withColumn(name, F.when(base != 0, F.bround(change, scale)))
+    base = df.agg(F.min_by(F.col(col), F.col(order))).first()[0]
+    if base is None or base == 0:
+        return df.withColumn(name, F.lit(None).cast("double"))
+    change = (F.col(col) - F.lit(base)) * F.lit(100.0) / F.lit(base)
+    return df.withColumn(name, F.bround(change, scale))
