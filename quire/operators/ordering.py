@@ -48,3 +48,21 @@ def percent_change_from_first(df: DataFrame, order: str, col: str, name: str = "
         return df.withColumn(name, F.lit(None).cast("double"))
     change = (F.col(col) - F.lit(base)) * F.lit(100.0) / F.lit(base)
     return df.withColumn(name, F.bround(change, scale))
+
+
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
+    """Numbers rows 1, 2, ... in ``order`` without moving all rows to one task.
+
+    The rows are range-partitioned and sorted; each row's number is its position inside its
+    partition plus the row count of all earlier partitions. Only the per-partition counts (one row
+    per partition) meet in a single task, and they come back as a broadcast of that bounded size.
+    """
+    ordered = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
+    )
+    counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__c"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
+    pos = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
+    numbered = ordered.join(F.broadcast(offsets), "__pid").withColumn(name, F.col("__off") + pos + 1)
+    return numbered.drop("__pid", "__mid", "__off")

@@ -191,10 +191,8 @@ def sorted_key_value_output(spark: SparkSession, folder: str, out: str | None =
     path = write_delimited_text(counts, out or fresh_dir(spark, "sorted_key_value_output"), num_files=1,
                                 sort_by=["cited"])
     back = read_delimited_text(spark, path, [("cited", "bigint"), ("n", "bigint")])
-    # The file is sorted by cited, so file order is cited order. Line numbers come from a range-
-    # partitioned sort and per-partition offsets (zipWithIndex), never from a single task.
-    numbered = back.orderBy("cited").rdd.zipWithIndex().map(lambda t: (t[1] + 1, t[0][0], t[0][1]))
-    return spark.createDataFrame(numbered, "line_no bigint, cited bigint, n bigint")
+    # The file is sorted by cited, so file order is cited order.
+    return ordering.number_rows(back, ["cited"], "line_no").select("line_no", "cited", "n")
 
 
 SORTED_KEY_VALUE_OUTPUT_SQL = """

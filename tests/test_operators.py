@@ -168,3 +168,9 @@ def test_binned_histogram_edges_and_empty_bins(spark):
 def test_sample_requires_seed(spark):
     with pytest.raises(ValueError):
         records.sample_percent(spark.range(5), 10, None)
+
+
+def test_number_rows_across_partitions(spark):
+    df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7 % 5000).alias("k"))
+    rows = ordering.number_rows(df, ["k"], "row_no").collect()
+    assert sorted((r["row_no"], r["k"]) for r in rows) == [(i + 1, i) for i in range(5000)]
