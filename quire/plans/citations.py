@@ -7,7 +7,7 @@ joins against the patent table first shrink the patent side to one row per paten
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import aggregates, graph, histograms, ordering, records, sketches
@@ -204,10 +204,11 @@ FROM (SELECT cited, count(*)::BIGINT AS n FROM citations WHERE citing IS NOT NUL
 # --- validation ---------------------------------------------------------------------------------
 
 def clean_citations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Writes the distinct valid edges to a table and quarantines NULL and self-citing rows.
+    """Writes the distinct valid edges and quarantines NULL and self-citing rows with their reason.
 
-    Reports counts as a single-row ``report`` table beside the output: kept, duplicate and
-    quarantined rows (kept + duplicates + quarantined = input rows). Returns the clean edges.
+    Counts of kept, duplicate and quarantined rows (kept + duplicates + quarantined = input rows)
+    are observed while the two outputs are written, with no extra pass, and stored as a one-row
+    ``report`` beside them. Returns the clean edges.
     """
     base = out or fresh_dir(spark, "clean_citations")
     rows = citations(spark, folder)
@@ -217,18 +218,20 @@ def clean_citations(spark: SparkSession, folder: str, out: str | None = None) ->
     )
     tagged = rows.withColumn("reason", reason)
     good, bad = split_by(tagged, F.col("reason").isNull())
-    write_quarantine(bad, f"{base}/quarantine")
-    pairs = good.groupBy("citing", "cited").agg(F.count(F.lit(1)).alias("copies"))
-    pairs.select("citing", "cited").write.mode("errorifexists").parquet(f"{base}/edges")
-    clean = spark.read.parquet(f"{base}/edges")
-    quarantined = spark.read.parquet(f"{base}/quarantine")
-    kept = clean.agg(F.count(F.lit(1))).scalar()
-    n_bad = quarantined.agg(F.count(F.lit(1))).scalar()
-    n_all = rows.agg(F.count(F.lit(1))).scalar()
-    spark.range(1).select(
-        kept.alias("kept"), (n_all - kept - n_bad).alias("duplicates"), n_bad.alias("quarantined")
-    ).write.mode("errorifexists").parquet(f"{base}/report")
-    return clean
+    seen_bad, seen_good, seen_kept = Observation("quarantined"), Observation("valid"), Observation("kept")
+    write_quarantine(bad.observe(seen_bad, F.count(F.lit(1)).alias("n")), f"{base}/quarantine")
+    pairs = (
+        good.observe(seen_good, F.count(F.lit(1)).alias("n"))
+        .groupBy("citing", "cited")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select("citing", "cited")
+        .observe(seen_kept, F.count(F.lit(1)).alias("n"))
+    )
+    pairs.write.mode("errorifexists").parquet(f"{base}/edges")
+    kept, valid, quarantined = seen_kept.get["n"], seen_good.get["n"], seen_bad.get["n"]
+    spark.createDataFrame([(kept, valid - kept, quarantined)], "kept bigint, duplicates bigint, quarantined bigint") \
+        .write.mode("errorifexists").parquet(f"{base}/report")
+    return spark.read.parquet(f"{base}/edges")
 
 
 CLEAN_CITATIONS_SQL = """

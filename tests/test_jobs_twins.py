@@ -99,3 +99,14 @@ def con(folder):
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_twin(spark, folder, con, job, sql):
     assert_same(job(spark, folder), con, sql)
+
+
+def test_clean_citations_report_law(spark, small, scratch):
+    out = os.path.join(scratch, "clean")
+    C.clean_citations(spark, small, out=out)
+    report = spark.read.parquet(os.path.join(out, "report")).first()
+    total = spark.read.parquet(os.path.join(small, "citations.parquet")).count()
+    assert report["kept"] + report["duplicates"] + report["quarantined"] == total
+    q = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert q.count() == report["quarantined"]
+    assert {r["reason"] for r in q.select("reason").distinct().collect()} <= {"null_field", "self_citation"}
