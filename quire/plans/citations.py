@@ -370,3 +370,70 @@ def approx_top_cited(spark: SparkSession, folder: str, fraction: float = 0.004)
     """Cited patents receiving at least ``fraction`` of all citations, with their counts."""
     edges = valid_edges(citations(spark, folder))
     return sketches.heavy_hitters(edges, "cited", fraction)
+
+
+# --- citation structure between years and assignees ----------------------------------------------
+
+def _first_year(patents_df: DataFrame) -> DataFrame:
+    """(patent, year): the smallest non-NULL grant year of each patent."""
+    return (
+        patents_df.where(F.col("patent").isNotNull() & F.col("gyear").isNotNull())
+        .groupBy("patent")
+        .agg(F.min("gyear").alias("year"))
+    )
+
+
+def citation_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Citation rows per (citing grant year, cited grant year), both years known.
+
+    The edge list is joined twice against the one-row-per-patent year table (a shuffle or a
+    broadcast, chosen by Spark from its size), and the year pairs are partial-aggregated, so the
+    hot cited patent is combined inside each task.
+    """
+    years = _first_year(patents(spark, folder))
+    edges = valid_edges(citations(spark, folder))
+    return (
+        edges.join(years.select(F.col("patent").alias("citing"), F.col("year").alias("citing_year")), "citing")
+        .join(years.select(F.col("patent").alias("cited"), F.col("year").alias("cited_year")), "cited")
+        .groupBy("citing_year", "cited_year")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+CITATION_YEAR_MATRIX_SQL = """
+WITH y AS (SELECT patent, min(gyear) AS year FROM patents WHERE patent IS NOT NULL AND gyear IS NOT NULL GROUP BY patent)
+SELECT a.year AS citing_year, b.year AS cited_year, count(*)::BIGINT AS n
+FROM citations c JOIN y a ON a.patent = c.citing JOIN y b ON b.patent = c.cited
+GROUP BY 1, 2
+"""
+
+
+def assignee_self_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per assignee: citations made by its patents, how many cite a patent of the same assignee,
+    and that share in percent. A patent's assignee is its smallest non-NULL assignee id."""
+    owner = (
+        patents(spark, folder)
+        .where(F.col("patent").isNotNull() & F.col("assignee").isNotNull())
+        .groupBy("patent")
+        .agg(F.min("assignee").alias("assignee"))
+    )
+    edges = valid_edges(citations(spark, folder))
+    made = edges.join(owner.select(F.col("patent").alias("citing"), "assignee"), "citing").join(
+        owner.select(F.col("patent").alias("cited"), F.col("assignee").alias("cited_assignee")), "cited", "left"
+    )
+    return made.groupBy("assignee").agg(
+        F.count(F.lit(1)).alias("n_made"),
+        F.count(F.when(F.col("cited_assignee") == F.col("assignee"), 1)).alias("n_self"),
+    ).withColumn("self_share", F.lit(100.0) * F.col("n_self") / F.col("n_made"))
+
+
+ASSIGNEE_SELF_CITATIONS_SQL = """
+WITH o AS (SELECT patent, min(assignee) AS assignee FROM patents
+           WHERE patent IS NOT NULL AND assignee IS NOT NULL GROUP BY patent)
+SELECT a.assignee, count(*)::BIGINT AS n_made,
+       count(*) FILTER (WHERE b.assignee = a.assignee)::BIGINT AS n_self,
+       100.0 * count(*) FILTER (WHERE b.assignee = a.assignee) / count(*) AS self_share
+FROM citations c JOIN o a ON a.patent = c.citing LEFT JOIN o b ON b.patent = c.cited
+WHERE c.cited IS NOT NULL
+GROUP BY a.assignee
+"""
