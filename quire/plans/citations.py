@@ -332,22 +332,38 @@ SELECT t.rank, t.cited, t.n, f.gyear, f.country FROM t LEFT JOIN f ON f.patent =
 """
 
 
-def citation_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Per citing grant year: count, mean and maximum of (citing year - cited year)."""
-    years = (
-        patents(spark, folder)
-        .where(F.col("patent").isNotNull() & F.col("gyear").isNotNull())
+def _first_year(patents_df: DataFrame) -> DataFrame:
+    """(patent, year): the smallest non-NULL grant year of each patent."""
+    return (
+        patents_df.where(F.col("patent").isNotNull() & F.col("gyear").isNotNull())
         .groupBy("patent")
         .agg(F.min("gyear").alias("year"))
     )
+
+
+def _edges_by_citing_year(spark: SparkSession, folder: str, years: DataFrame) -> DataFrame:
+    """(citing_year, cited, c): valid edges whose citing patent has a year, counted per cited patent
+    and citing year.
+
+    The join on the citing side is not skewed; the partial-aggregated count then collapses the
+    rows of a hot cited patent to one row per citing year before anything is joined on ``cited``.
+    """
     edges = valid_edges(citations(spark, folder))
     citing_year = years.select(F.col("patent").alias("citing"), F.col("year").alias("citing_year"))
+    return edges.join(citing_year, "citing").groupBy("citing_year", "cited").agg(F.count(F.lit(1)).alias("c"))
+
+
+def citation_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per citing grant year: count, mean and maximum of (citing year - cited year)."""
+    years = _first_year(patents(spark, folder))
     cited_year = years.select(F.col("patent").alias("cited"), F.col("year").alias("cited_year"))
-    lagged = edges.join(citing_year, "citing").join(cited_year, "cited").select(
-        F.col("citing_year").alias("gyear"), (F.col("citing_year") - F.col("cited_year")).alias("lag")
+    lagged = _edges_by_citing_year(spark, folder, years).join(cited_year, "cited").select(
+        F.col("citing_year").alias("gyear"), (F.col("citing_year") - F.col("cited_year")).alias("lag"), "c"
     )
     return lagged.groupBy("gyear").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("lag").alias("mean_lag"), F.max("lag").alias("max_lag")
+        F.sum("c").cast("bigint").alias("n"),
+        (F.sum(F.col("c") * F.col("lag")) / F.sum("c")).cast("double").alias("mean_lag"),
+        F.max("lag").alias("max_lag"),
     )
 
 
@@ -374,29 +390,19 @@ def approx_top_cited(spark: SparkSession, folder: str, fraction: float = 0.004)
 
 # --- citation structure between years and assignees ----------------------------------------------
 
-def _first_year(patents_df: DataFrame) -> DataFrame:
-    """(patent, year): the smallest non-NULL grant year of each patent."""
-    return (
-        patents_df.where(F.col("patent").isNotNull() & F.col("gyear").isNotNull())
-        .groupBy("patent")
-        .agg(F.min("gyear").alias("year"))
-    )
-
-
 def citation_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Citation rows per (citing grant year, cited grant year), both years known.
 
-    The edge list is joined twice against the one-row-per-patent year table (a shuffle or a
-    broadcast, chosen by Spark from its size), and the year pairs are partial-aggregated, so the
-    hot cited patent is combined inside each task.
+    Edges are counted per (citing year, cited patent) before the cited side is joined, so a hot
+    cited patent meets the year table as one row per citing year.
     """
     years = _first_year(patents(spark, folder))
-    edges = valid_edges(citations(spark, folder))
+    cited_year = years.select(F.col("patent").alias("cited"), F.col("year").alias("cited_year"))
     return (
-        edges.join(years.select(F.col("patent").alias("citing"), F.col("year").alias("citing_year")), "citing")
-        .join(years.select(F.col("patent").alias("cited"), F.col("year").alias("cited_year")), "cited")
+        _edges_by_citing_year(spark, folder, years)
+        .join(cited_year, "cited")
         .groupBy("citing_year", "cited_year")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("c").cast("bigint").alias("n"))
     )
 
 
@@ -410,7 +416,11 @@ GROUP BY 1, 2
 
 def assignee_self_citations(spark: SparkSession, folder: str) -> DataFrame:
     """Per assignee: citations made by its patents, how many cite a patent of the same assignee,
-    and that share in percent. A patent's assignee is its smallest non-NULL assignee id."""
+    and that share in percent. A patent's assignee is its smallest non-NULL assignee id.
+
+    Edges are counted per (citing assignee, cited patent) before the cited side is joined, so a
+    hot cited patent is one row per assignee by then.
+    """
     owner = (
         patents(spark, folder)
         .where(F.col("patent").isNotNull() & F.col("assignee").isNotNull())
@@ -418,12 +428,18 @@ def assignee_self_citations(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.min("assignee").alias("assignee"))
     )
     edges = valid_edges(citations(spark, folder))
-    made = edges.join(owner.select(F.col("patent").alias("citing"), "assignee"), "citing").join(
+    per_cited = (
+        edges.join(owner.select(F.col("patent").alias("citing"), "assignee"), "citing")
+        .groupBy("assignee", "cited")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    made = per_cited.join(
         owner.select(F.col("patent").alias("cited"), F.col("assignee").alias("cited_assignee")), "cited", "left"
     )
     return made.groupBy("assignee").agg(
-        F.count(F.lit(1)).alias("n_made"),
-        F.count(F.when(F.col("cited_assignee") == F.col("assignee"), 1)).alias("n_self"),
+        F.sum("c").cast("bigint").alias("n_made"),
+        F.coalesce(F.sum(F.when(F.col("cited_assignee") == F.col("assignee"), F.col("c"))), F.lit(0))
+        .cast("bigint").alias("n_self"),
     ).withColumn("self_share", F.lit(100.0) * F.col("n_self") / F.col("n_made"))
 
 
