@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quire.functions.dates import parse_day_month_year
 from quire.operators import text
 from quire.sources.delimited import parse_patent_lines
-from quire.streaming.tables import read_delta_log, read_upsert_log, upsert_writer, write_batch
+from quire.streaming.tables import compact, read_delta_log, read_upsert_log, upsert_writer, write_batch
 
 LINES_SCHEMA = "file string, offset bigint, value string"
 CITATIONS_SCHEMA = "citing bigint, cited bigint"
@@ -52,6 +52,10 @@ def word_count_result(spark: SparkSession, result: str) -> DataFrame:
     return read_upsert_log(spark, result, ["word"], "word string, n bigint")
 
 
+def compact_word_count(spark: SparkSession, result: str) -> int | None:
+    return compact(spark, result, ["word"], "word string, n bigint")
+
+
 def stream_cite_count(spark: SparkSession, source: str, checkpoint: str, result: str,
                       files_per_batch: int = 1, available_now: bool = True):
     """Citations received per cited patent over citation rows arriving in any order; rows with a
@@ -66,6 +70,10 @@ def cite_count_result(spark: SparkSession, result: str) -> DataFrame:
     return read_upsert_log(spark, result, ["cited"], "cited bigint, n bigint")
 
 
+def compact_cite_count(spark: SparkSession, result: str) -> int | None:
+    return compact(spark, result, ["cited"], "cited bigint, n bigint")
+
+
 def stream_orders_per_day(spark: SparkSession, source: str, checkpoint: str, result: str, quarantine: str,
                           files_per_batch: int = 1, available_now: bool = True):
     """Daily order count and revenue over arriving order rows.
@@ -87,9 +95,15 @@ def stream_orders_per_day(spark: SparkSession, source: str, checkpoint: str, res
     return _run(rows.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
+ORDERS_PER_DAY_RESULT = "order_date date, n_orders bigint, revenue double"
+
+
 def orders_per_day_result(spark: SparkSession, result: str) -> DataFrame:
-    return read_delta_log(spark, result, ["order_date"], "order_date date, n_orders bigint, revenue double",
-                          ["n_orders", "revenue"])
+    return read_delta_log(spark, result, ["order_date"], ORDERS_PER_DAY_RESULT, ["n_orders", "revenue"])
+
+
+def compact_orders_per_day(spark: SparkSession, result: str) -> int | None:
+    return compact(spark, result, ["order_date"], ORDERS_PER_DAY_RESULT, ["n_orders", "revenue"])
 
 
 def incremental_patent_load(spark: SparkSession, source: str, checkpoint: str, table: str,

@@ -9,6 +9,12 @@ Two table kinds build on this:
 * an *upsert log*: each batch writes the new value of every key it changed; the current table is
   the row of each key from its latest batch;
 * a *delta log*: each batch writes per-key increments; the current table is their per-key sum.
+
+Compaction folds every batch up to some id into a snapshot ``<table>/_snapshot/upto=<id>`` (a
+folder Spark's file listing skips when it reads the batch folders). Readers then combine the
+latest snapshot with the batches after it, so reads stay proportional to the table plus the
+recent batches, however long the job runs. A compaction that stops midway leaves an incomplete
+snapshot folder without its success marker, which readers never pick.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -32,16 +39,69 @@ def upsert_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_upsert_log(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str) -> DataFrame:
-    """The current rows of an upsert log: per key, the row written by the latest batch."""
+def _snapshot_root(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/_snapshot"
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """The id up to which the newest complete snapshot holds the table, if any.
+
+    A snapshot counts once its marker row exists; the marker is written after the snapshot.
+    """
+    try:
+        marks = spark.read.schema("upto bigint").parquet(f"{_snapshot_root(table_dir)}/done")
+    except AnalysisException:
+        return None
+    upto = marks.agg(F.max("upto")).first()[0]
+    return None if upto is None else int(upto)
+
+
+def _rows(spark: SparkSession, table_dir: str, schema: str, through: int | None = None) -> DataFrame:
+    """Snapshot rows (as batch ``upto``) plus the batches after it, up to ``through`` if given."""
     log = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_dir)
-    values = [c for c in log.columns if c not in (*key, "batch_id")]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
+    if through is not None:
+        log = log.where(F.col("batch_id") <= through)
+    upto = _latest_snapshot(spark, table_dir)
+    if upto is None:
+        return log
+    snap = spark.read.schema(schema).parquet(f"{_snapshot_root(table_dir)}/upto={upto}")
+    return snap.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(log.where(F.col("batch_id") > upto))
+
+
+def _latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*key, "batch_id")]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
     return latest.select(*key, *[F.col("__row")[c].alias(c) for c in values])
 
 
+def _sums(rows: DataFrame, key: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def read_upsert_log(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str) -> DataFrame:
+    """The current rows of an upsert log: per key, the row written by the latest batch."""
+    return _latest_per_key(_rows(spark, table_dir, schema), key)
+
+
 def read_delta_log(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str,
                    sums: Sequence[str]) -> DataFrame:
     """The current rows of a delta log: per key, the sum of every batch's increments."""
-    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_dir)
-    return log.groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])
+    return _sums(_rows(spark, table_dir, schema), key, sums)
+
+
+def compact(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str,
+            sums: Sequence[str] | None = None) -> int | None:
+    """Folds the table through its newest batch into a snapshot; returns that batch id, or None
+    when there is nothing new. ``sums`` marks a delta log (per-key sums), otherwise an upsert log.
+
+    Only batches up to the chosen id are read, so batches landing meanwhile stay outside the
+    snapshot. Batch folders are never removed; the snapshot only makes reads cheaper.
+    """
+    upto = spark.read.parquet(table_dir).agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, table_dir):
+        return None
+    rows = _rows(spark, table_dir, schema, through=int(upto))
+    current = _sums(rows, key, sums) if sums else _latest_per_key(rows, key)
+    current.write.mode("overwrite").parquet(f"{_snapshot_root(table_dir)}/upto={int(upto)}")
+    spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("append").parquet(f"{_snapshot_root(table_dir)}/done")
+    return int(upto)

@@ -15,6 +15,8 @@ def test_word_count_stream_restart(spark, scratch):
     landing, ck, res = (os.path.join(scratch, x) for x in ("in", "ck", "res"))
     deliver(spark, [("f", 0, "a b a"), ("f", 6, "")], jobs.LINES_SCHEMA, landing, "d1")
     jobs.stream_word_count(spark, f"{landing}/*", ck, res)
+    assert jobs.compact_word_count(spark, res) is not None
+    assert jobs.compact_word_count(spark, res) is None
     deliver(spark, [("g", 0, "b\tc"), ("g", 4, None)], jobs.LINES_SCHEMA, landing, "d2")
     jobs.stream_word_count(spark, f"{landing}/*", ck, res)
     jobs.stream_word_count(spark, f"{landing}/*", ck, res)
@@ -36,11 +38,16 @@ def test_orders_per_day_late_rows_and_quarantine(spark, scratch):
     landing, ck, res, q = (os.path.join(scratch, x) for x in ("in", "ck", "res", "q"))
     deliver(spark, [(1, "a", 2.0, "05-Mar-2009"), (2, "b", None, "bad")], jobs.ORDERS_SCHEMA, landing, "d1")
     jobs.stream_orders_per_day(spark, f"{landing}/*", ck, res, q)
+    jobs.compact_orders_per_day(spark, res)
     # A row dated long before its neighbours arrives late.
     deliver(spark, [(3, "c", 1.5, "05-mar-2009"), (4, "d", 1.0, "01-Jan-2008")], jobs.ORDERS_SCHEMA, landing, "d2")
     jobs.stream_orders_per_day(spark, f"{landing}/*", ck, res, q)
     got = {str(r["order_date"]): (r["n_orders"], r["revenue"]) for r in jobs.orders_per_day_result(spark, res).collect()}
     assert got == {"2009-03-05": (2, 3.5), "2008-01-01": (1, 1.0)}
+    # Compacting again folds the second wave in without counting the first twice.
+    jobs.compact_orders_per_day(spark, res)
+    again = {str(r["order_date"]): (r["n_orders"], r["revenue"]) for r in jobs.orders_per_day_result(spark, res).collect()}
+    assert again == got
     assert spark.read.parquet(q).count() == 1
 
 
