@@ -12,10 +12,15 @@ from quire.operators.graph import collect_sorted_lists
 
 
 def prepare_lines(col: Column, case_sensitive: bool = True, skip_patterns: Sequence[str] = ()) -> Column:
-    """Optionally lower-cases a line, then deletes every match of each pattern, in order."""
+    r"""Optionally lower-cases a line, then deletes every match of each pattern, in order.
+
+    Patterns are compiled with Unicode character classes (``(?U)``), so ``\b``, ``\w`` and ``\d``
+    treat accented and Cyrillic letters as word characters, as Perl does, whatever the JVM's
+    default for these classes.
+    """
     out = col if case_sensitive else F.lower(col)
     for pattern in skip_patterns:
-        out = F.regexp_replace(out, F.lit(pattern), F.lit(""))
+        out = F.regexp_replace(out, F.lit("(?U)" + pattern), F.lit(""))
     return out
 
 

@@ -163,14 +163,22 @@ FROM (SELECT file, value FROM patent_lines UNION ALL SELECT file, value FROM tex
 """
 
 
-# Applies the skip patterns one after another (in table order) with a recursive CTE.
+# Applies the skip patterns one after another (in table order) with a recursive CTE. A leading or
+# trailing \b becomes an explicit Unicode word-boundary group (the engine's own \b is ASCII-only);
+# each pattern runs twice so that matches sharing a boundary character are all removed.
 WORD_COUNT_SKIP_PATTERNS_SQL = """
-WITH RECURSIVE pats AS (SELECT row_number() OVER () AS i, pattern FROM skip_patterns),
+WITH RECURSIVE pats AS (
+  SELECT row_number() OVER () AS i,
+         CASE WHEN starts_with(pattern, '\\b') THEN '(^|[^\\pL\\pN\\pM_])' ELSE '()' END
+         || '(?:' || regexp_replace(regexp_replace(pattern, '^\\\\b', ''), '\\\\b$', '') || ')'
+         || CASE WHEN ends_with(pattern, '\\b') THEN '([^\\pL\\pN\\pM_]|$)' ELSE '()' END AS p
+  FROM skip_patterns),
 lines AS (SELECT row_number() OVER () AS id, lower(value) AS line FROM text_lines),
 stripped(id, i, line) AS (
   SELECT id, 0, line FROM lines
   UNION ALL
-  SELECT s.id, s.i + 1, regexp_replace(s.line, p.pattern, '', 'g') FROM stripped s JOIN pats p ON p.i = s.i + 1
+  SELECT s.id, s.i + 1, regexp_replace(regexp_replace(s.line, p.p, '\\1\\2', 'g'), p.p, '\\1\\2', 'g')
+  FROM stripped s JOIN pats p ON p.i = s.i + 1
 )
 SELECT w AS word, count(*)::BIGINT AS n
 FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS w FROM stripped
