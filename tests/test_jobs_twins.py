@@ -112,3 +112,12 @@ def test_clean_citations_report_law(spark, small, scratch):
     q = spark.read.parquet(os.path.join(out, "quarantine"))
     assert q.count() == report["quarantined"]
     assert {r["reason"] for r in q.select("reason").distinct().collect()} <= {"null_field", "self_citation"}
+
+
+def test_current_patents_counts_and_picked_row(spark, folder, con):
+    current = P.current_patents(spark, folder)
+    counts = current.select("patent", "n_rows", "n_versions")
+    assert_same(counts, con, P.CURRENT_PATENT_VERSION_COUNTS_SQL)
+    picked = {(r["patent"], r["gyear"], r["country"], r["claims"]) for r in current.collect()}
+    rows = con.execute("SELECT DISTINCT patent, gyear, country, claims FROM patents WHERE patent IS NOT NULL").fetchall()
+    assert picked <= set(rows)
