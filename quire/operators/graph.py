@@ -82,27 +82,6 @@ def _iteration_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-class _RoundState:
-    """Keeps one round's result: cached between reliable checkpoints, checkpointed every
-    ``every`` rounds. A lost cached block is recomputed from at most ``every`` rounds of lineage,
-    and the plan never grows beyond that. The cache of round r - 2 is released when round r is
-    kept: round r - 1 has been materialised by its convergence check by then."""
-
-    def __init__(self, every: int):
-        self.every = max(1, every)
-        self.round = 0
-        self.older: DataFrame | None = None
-        self.previous: DataFrame | None = None
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.round += 1
-        kept = _iteration_checkpoint(df) if self.round % self.every == 0 else df.persist()
-        if self.older is not None:
-            self.older.unpersist()
-        self.older, self.previous = self.previous, kept
-        return kept
-
-
 def pagerank(
     edges: DataFrame,
     src: str,
@@ -111,7 +90,6 @@ def pagerank(
     tol: float = 1e-9,
     max_iter: int = 200,
     num_partitions: int | None = None,
-    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank by power iteration to the fixed point; rows ``(node, rank)``, ranks sum to 1.
 
@@ -122,8 +100,8 @@ def pagerank(
 
     Each round shuffles only the per-node shares (the edge table is partitioned by source once and
     kept), aggregates received shares with a partial aggregate (a hot target never sees raw rows),
-    and keeps the new ranks cached, checkpointing them every ``checkpoint_every`` rounds, so the
-    plan does not grow with the number of rounds.
+    and checkpoints the new ranks into the shared checkpoint folder, so neither the plan nor the
+    recovery work after a lost executor grows with the number of rounds.
     """
     spark = edges.sparkSession
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -146,7 +124,6 @@ def pagerank(
     ranks = _iteration_checkpoint(state.withColumn("rank", F.lit(1.0 / n_nodes)))
     dangling = ranks.where(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n_nodes
-    rounds = _RoundState(checkpoint_every)
     for _ in range(max_iter):
         shares = ranks.where(F.col("outdeg") > 0).select(
             F.col("id").alias("s"), (F.col("rank") / F.col("outdeg")).alias("share")
@@ -163,7 +140,7 @@ def pagerank(
             (F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("recv"), F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         )
-        new = rounds.keep(new)
+        new = _iteration_checkpoint(new)
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
@@ -175,16 +152,50 @@ def pagerank(
     return ranks.select(F.col("id").alias("node"), "rank")
 
 
+def frequent_values(df: DataFrame, col: str, fraction: float) -> DataFrame:
+    """Values of ``col`` held by at least ``fraction`` of the rows, as a one-column ``__hot`` table.
+
+    At most ``1 / fraction`` values qualify, so the (collected, then re-created) result has a
+    proven size bound and may be broadcast whatever the input size. Counts are partial-aggregated.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must lie in (0, 1]")
+    counts = df.groupBy(F.col(col).alias("__hot")).agg(F.count(F.lit(1)).alias("__c"))
+    total = counts.agg(F.sum("__c")).scalar()
+    rows = counts.where(F.col("__c") >= total * F.lit(fraction)).select("__hot").collect()
+    dtype = df.schema[col].dataType.simpleString()
+    return df.sparkSession.createDataFrame([(r[0],) for r in rows], f"__hot {dtype}")
+
+
+def _lookup(left: DataFrame, key: str, right: DataFrame, right_key: str, hot: DataFrame, how: str) -> DataFrame:
+    """``left.join(right, left[key] == right[right_key], how)`` with hot keys looked up through a
+    broadcast of their (bounded) right-side rows, and only the other keys shuffled."""
+    hot_b = F.broadcast(hot)
+    cond_hot = F.col(key) == F.col("__hot")
+    left_hot = left.join(hot_b, cond_hot, "left_semi")
+    left_cold = left.join(hot_b, cond_hot, "left_anti")
+    right_hot = right.join(hot_b, F.col(right_key) == F.col("__hot"), "left_semi")
+    cold = left_cold.join(right, F.col(key) == F.col(right_key), how)
+    warm = left_hot.join(F.broadcast(right_hot), F.col(key) == F.col(right_key), how)
+    return cold.unionByName(warm)
+
+
 def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 500,
-                         num_partitions: int | None = None, checkpoint_every: int = 3) -> DataFrame:
+                         num_partitions: int | None = None, hot_fraction: float = 1e-3) -> DataFrame:
     """Weakly connected components labelled by their smallest node: rows ``(node, component)``.
 
     Nodes are the ends of rows with both ends non-NULL. Each round every node takes the smallest
     label among itself and its neighbours (a partial-aggregated min), then jumps to its label's
     label (pointer jumping), which cuts the number of rounds from the graph's diameter to roughly
     its logarithm. Labels only decrease and stay inside the component, so the fixed point labels
-    every node with its component's minimum. Each round's labels are cached and checkpointed every
-    ``checkpoint_every`` rounds, which bounds the lineage.
+    every node with its component's minimum. Each round's labels are checkpointed into the shared
+    checkpoint folder, which bounds both the plan and the recovery work.
+
+    Skew: a node with a large share of all edges would make one task send its label along all of
+    them, and a label shared by most nodes (the giant component's) would make one task answer all
+    the jumps. Both are looked up through broadcasts instead: nodes and labels holding at least
+    ``hot_fraction`` of the rows (at most ``1 / hot_fraction`` of them) have their rows broadcast,
+    and only the other keys are shuffled.
     """
     spark = edges.sparkSession
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -192,27 +203,34 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
         F.col(src).alias("a"), F.col(dst).alias("b")
     )
     links = both.where(F.col("a") != F.col("b"))
-    undirected = (
-        links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .distinct()
-        .repartition(nparts, "a")
+    undirected = _iteration_checkpoint(
+        links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    )
+    hub_b = F.broadcast(frequent_values(undirected, "a", hot_fraction))
+    # Edges leaving a hub are spread by their other end; all others are partitioned by their source.
+    from_hubs = _iteration_checkpoint(
+        undirected.join(hub_b, F.col("a") == F.col("__hot"), "left_semi").repartition(nparts, "b")
+    )
+    from_rest = _iteration_checkpoint(
+        undirected.join(hub_b, F.col("a") == F.col("__hot"), "left_anti").repartition(nparts, "a")
     )
-    undirected = _iteration_checkpoint(undirected)
     nodes = both.select(F.col("a").alias("id")).union(both.select(F.col("b").alias("id"))).distinct()
     labels = _iteration_checkpoint(nodes.select("id", F.col("id").alias("label")).repartition(nparts, "id"))
-    rounds = _RoundState(checkpoint_every)
     for _ in range(max_iter):
-        offers = undirected.join(labels.select(F.col("id").alias("a"), "label"), "a").select(
-            F.col("b").alias("id"), "label"
+        sender = labels.select(F.col("id").alias("a"), F.col("label").alias("sent"))
+        hub_labels = sender.join(hub_b, F.col("a") == F.col("__hot"), "left_semi")
+        offers = (
+            from_rest.join(sender, "a")
+            .unionByName(from_hubs.join(F.broadcast(hub_labels), "a"))
+            .select(F.col("b").alias("id"), F.col("sent").alias("label"))
         )
-        best = labels.union(offers).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (
-            best.alias("x")
-            .join(best.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"))
+        best = _iteration_checkpoint(labels.union(offers).groupBy("id").agg(F.min("label").alias("label")))
+        targets = best.select(F.col("id").alias("tid"), F.col("label").alias("label2"))
+        popular = frequent_values(best, "label", hot_fraction)
+        jumped = _lookup(best, "label", targets, "tid", popular, "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         )
-        new = jumped.join(labels.select("id", F.col("label").alias("old")), "id")
-        new = rounds.keep(new)
+        new = _iteration_checkpoint(jumped.join(labels.select("id", F.col("label").alias("old")), "id"))
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("id", "label")
         if changed == 0:

@@ -84,3 +84,11 @@ def test_citation_graph_jobs_on_table(spark, small):
     assert worst <= 1e-4
     comps = {r["patent"]: r["component"] for r in citation_graph.citation_components(spark, small).collect()}
     assert comps == brute_components(rows)
+
+
+def test_components_with_hub_and_popular_label(spark):
+    # A hub with most edges, a chain hanging off it and a separate pair: both lookup paths run.
+    star = [(100 + i, 1) for i in range(40)] + [(i + 1, i) for i in range(200, 215)] + [(214, 139), (7, 8)]
+    df = spark.createDataFrame(star, "citing bigint, cited bigint")
+    got = {r["node"]: r["component"] for r in graph.connected_components(df, "citing", "cited", hot_fraction=0.3).collect()}
+    assert got == brute_components(star)
