@@ -185,9 +185,9 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
     """Weakly connected components labelled by their smallest node: rows ``(node, component)``.
 
     Nodes are the ends of rows with both ends non-NULL. Each round every node takes the smallest
-    label among itself and its neighbours (a partial-aggregated min), then jumps to its label's
-    label (pointer jumping), which cuts the number of rounds from the graph's diameter to roughly
-    its logarithm. Labels only decrease and stay inside the component, so the fixed point labels
+    label among itself and its neighbours (a partial-aggregated min), hands a smaller label it
+    found to the node named by its old label (hooking), then jumps to its label's label (pointer
+    jumping); together these cut the number of rounds far below the graph's diameter. Labels only decrease and stay inside the component, so the fixed point labels
     every node with its component's minimum. Each round's labels are checkpointed into the shared
     checkpoint folder, which bounds both the plan and the recovery work.
 
@@ -224,7 +224,16 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
             .unionByName(from_hubs.join(F.broadcast(hub_labels), "a"))
             .select(F.col("b").alias("id"), F.col("sent").alias("label"))
         )
-        best = _iteration_checkpoint(labels.union(offers).groupBy("id").agg(F.min("label").alias("label")))
+        lowered = labels.union(offers).groupBy("id").agg(F.min("label").alias("label"))
+        # Hooking: a node that found a smaller label hands it to its old label's node too, so the
+        # whole tree under that node follows at the next jump instead of one step at a time.
+        hooks = (
+            lowered.join(labels.select("id", F.col("label").alias("old")), "id")
+            .where(F.col("label") < F.col("old"))
+            .groupBy(F.col("old").alias("id"))
+            .agg(F.min("label").alias("label"))
+        )
+        best = _iteration_checkpoint(lowered.union(hooks).groupBy("id").agg(F.min("label").alias("label")))
         targets = best.select(F.col("id").alias("tid"), F.col("label").alias("label2"))
         popular = frequent_values(best, "label", hot_fraction)
         jumped = _lookup(best, "label", targets, "tid", popular, "left").select(
