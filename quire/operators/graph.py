@@ -90,6 +90,7 @@ def pagerank(
     tol: float = 1e-9,
     max_iter: int = 200,
     num_partitions: int | None = None,
+    hot_fraction: float = 1e-3,
 ) -> DataFrame:
     """PageRank by power iteration to the fixed point; rows ``(node, rank)``, ranks sum to 1.
 
@@ -101,15 +102,23 @@ def pagerank(
     Each round shuffles only the per-node shares (the edge table is partitioned by source once and
     kept), aggregates received shares with a partial aggregate (a hot target never sees raw rows),
     and checkpoints the new ranks into the shared checkpoint folder, so neither the plan nor the
-    recovery work after a lost executor grows with the number of rounds.
+    recovery work after a lost executor grows with the number of rounds. Sources holding at least
+    ``hot_fraction`` of all edges (at most ``1 / hot_fraction`` of them) send their shares through
+    a broadcast, and their edges are spread by target, so no task carries a hub's whole fan-out.
     """
     spark = edges.sparkSession
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
         F.col(src).alias("s"), F.col(dst).alias("d")
     )
-    links = both.where(F.col("s") != F.col("d")).distinct().repartition(nparts, "s")
-    links = _iteration_checkpoint(links)
+    links = _iteration_checkpoint(both.where(F.col("s") != F.col("d")).distinct())
+    hub_b = F.broadcast(frequent_values(links, "s", hot_fraction))
+    from_hubs = _iteration_checkpoint(
+        links.join(hub_b, F.col("s") == F.col("__hot"), "left_semi").repartition(nparts, "d")
+    )
+    from_rest = _iteration_checkpoint(
+        links.join(hub_b, F.col("s") == F.col("__hot"), "left_anti").repartition(nparts, "s")
+    )
     nodes = both.select(F.col("s").alias("id")).union(both.select(F.col("d").alias("id"))).distinct()
     outdeg = links.groupBy(F.col("s").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
     state = (
@@ -128,8 +137,10 @@ def pagerank(
         shares = ranks.where(F.col("outdeg") > 0).select(
             F.col("id").alias("s"), (F.col("rank") / F.col("outdeg")).alias("share")
         )
+        hub_shares = shares.join(hub_b, F.col("s") == F.col("__hot"), "left_semi")
         received = (
-            links.join(shares, "s")
+            from_rest.join(shares, "s")
+            .unionByName(from_hubs.join(F.broadcast(hub_shares), "s"))
             .groupBy(F.col("d").alias("id"))
             .agg(F.sum("share").alias("recv"))
         )

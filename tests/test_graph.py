@@ -92,3 +92,14 @@ def test_components_with_hub_and_popular_label(spark):
     df = spark.createDataFrame(star, "citing bigint, cited bigint")
     got = {r["node"]: r["component"] for r in graph.connected_components(df, "citing", "cited", hot_fraction=0.3).collect()}
     assert got == brute_components(star)
+
+
+def test_pagerank_with_hub_source(spark):
+    # One source cites most nodes: its shares take the broadcast path.
+    pairs = [(1, 10 + i) for i in range(50)] + [(10 + i, 11 + i) for i in range(0, 49, 7)] + [(3, 1), (4, 3)]
+    df = spark.createDataFrame(pairs, "citing bigint, cited bigint")
+    got = {r["node"]: r["rank"] for r in graph.pagerank(df, "citing", "cited", tol=1e-12, hot_fraction=0.3).collect()}
+    want = brute_pagerank(pairs)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-6 * v
