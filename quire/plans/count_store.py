@@ -1,11 +1,12 @@
 """A stored per-patent citation count table that separate batches are merged into.
 
-The store is a series of snapshot versions ``<store>/v=<k>`` of (cited, n), plus a ledger
-``<store>/ledger/<name>`` naming the version each merged batch produced. A merge reads the
-latest snapshot, adds the batch's per-cited counts with a NULL-safe full outer join, writes the next
-version, and only then records the batch in the ledger: a crash before the ledger entry leaves the
-batch unmerged and a retry rewrites the same version. A batch already in the ledger is detected and
-skipped, so merging it twice never counts it twice.
+The store is a series of snapshot folders ``<store>/v/<name>`` of (cited, n), plus a ledger
+``<store>/ledger/<batch>`` naming the version number and folder each merged batch produced. A
+merge reads the latest snapshot, adds the batch's per-cited counts with a NULL-safe full outer
+join, writes a new folder, and only then records the batch in the ledger: a crash before the ledger
+entry leaves the batch unmerged (its folder is ignored) and a retry writes a new folder. A batch
+already in the ledger is detected and skipped, so merging it twice never counts it twice. Nothing
+is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quire.plans.citations import cite_count
+from quire.streaming.tables import new_attempt
 
-LEDGER_SCHEMA = "batch string, version bigint"
+LEDGER_SCHEMA = "batch string, version bigint, folder string"
 STORE_SCHEMA = "cited bigint, n bigint"
 
 
@@ -27,20 +29,21 @@ def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
         return None
 
 
-def current_version(spark: SparkSession, store: str) -> int:
+def current_version(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """(version number, folder) of the newest merge; (0, None) before the first."""
     ledger = _ledger(spark, store)
     if ledger is None:
-        return 0
-    v = ledger.agg(F.max("version")).first()[0]
-    return int(v or 0)
+        return 0, None
+    row = ledger.orderBy(F.col("version").desc()).first()
+    return (0, None) if row is None else (int(row["version"]), row["folder"])
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current per-cited counts (empty before the first merge)."""
-    v = current_version(spark, store)
-    if v == 0:
+    _, folder = current_version(spark, store)
+    if folder is None:
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(f"{store}/v={v}")
+    return spark.read.schema(STORE_SCHEMA).parquet(f"{store}/v/{folder}")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, store: str, name: str) -> bool:
@@ -48,15 +51,16 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store: str, name: str) ->
     ledger = _ledger(spark, store)
     if ledger is not None and ledger.where(F.col("batch") == name).limit(1).count() > 0:
         return False
-    version = current_version(spark, store)
+    version, _ = current_version(spark, store)
     counts = cite_count(batch).alias("b")
     old = read_store(spark, store).alias("o")
     merged = old.join(counts, F.col("o.cited").eqNullSafe(F.col("b.cited")), "full_outer").select(
         F.coalesce(F.col("o.cited"), F.col("b.cited")).alias("cited"),
         (F.coalesce(F.col("o.n"), F.lit(0)) + F.coalesce(F.col("b.n"), F.lit(0))).alias("n"),
     )
-    merged.write.mode("overwrite").parquet(f"{store}/v={version + 1}")
-    spark.createDataFrame([(name, version + 1)], LEDGER_SCHEMA).write.mode("overwrite").parquet(
-        f"{store}/ledger/{name}"
+    folder = new_attempt()
+    merged.write.mode("errorifexists").parquet(f"{store}/v/{folder}")
+    spark.createDataFrame([(name, version + 1, folder)], LEDGER_SCHEMA).write.mode("errorifexists").parquet(
+        f"{store}/ledger/{name}-{folder}"
     )
     return True

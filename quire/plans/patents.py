@@ -194,14 +194,12 @@ FROM patents WHERE gyear IS NOT NULL GROUP BY gyear
 """
 
 
-def current_patents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def current_patents(spark: SparkSession, folder: str, name: str = "current_patents") -> DataFrame:
     """One row per patent: its number of rows and distinct versions, and gyear, country and claims
-    from one of its rows. Written as a parquet table replacing the previous one."""
+    from one of its rows. Stored in table ``name``, replacing the table's previous contents."""
     rows = patents(spark, folder)
     current = versions_per_key(rows, "patent", ["gyear", "country", "claims"])
-    path = out or fresh_dir(spark, "current_patents")
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table_contents(current, name)
 
 
 CURRENT_PATENT_VERSION_COUNTS_SQL = """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quire.functions.dates import parse_day_month_year
 from quire.operators import text
 from quire.sources.delimited import parse_patent_lines
-from quire.streaming.tables import compact, read_delta_log, read_upsert_log, upsert_writer, write_batch
+from quire.streaming.tables import compact, read_batches, read_delta_log, read_upsert_log, upsert_writer, write_batch
 
 LINES_SCHEMA = "file string, offset bigint, value string"
 CITATIONS_SCHEMA = "citing bigint, cited bigint"
@@ -98,6 +98,10 @@ def stream_orders_per_day(spark: SparkSession, source: str, checkpoint: str, res
 ORDERS_PER_DAY_RESULT = "order_date date, n_orders bigint, revenue double"
 
 
+def quarantined_orders(spark: SparkSession, quarantine: str) -> DataFrame:
+    return read_batches(spark, quarantine, ORDERS_SCHEMA).drop("batch_id")
+
+
 def orders_per_day_result(spark: SparkSession, result: str) -> DataFrame:
     return read_delta_log(spark, result, ["order_date"], ORDERS_PER_DAY_RESULT, ["n_orders", "revenue"])
 
@@ -111,8 +115,9 @@ def incremental_patent_load(spark: SparkSession, source: str, checkpoint: str, t
     """Appends newly delivered raw patent files to the typed patent table, each file once.
 
     The file source records which delivery files each batch read in the checkpoint, and the batch
-    writes its rows into its own folder of the table, replaced if the batch is replayed: files and
-    rows are committed together, and a restart after a stop neither skips nor repeats a file.
+    writes its rows as a recorded attempt of that batch (a replay writes a newer attempt, and only
+    the newest counts): files and rows are committed together, and a restart after a stop neither
+    skips nor repeats a file.
     """
     lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
 
@@ -126,4 +131,4 @@ def incremental_patent_load(spark: SparkSession, source: str, checkpoint: str, t
 def patent_table(spark: SparkSession, table: str) -> DataFrame:
     from quire.sources.delimited import PATENT_SCHEMA
 
-    return spark.read.schema(f"source string, {PATENT_SCHEMA}, batch_id bigint").parquet(table)
+    return read_batches(spark, table, f"source string, {PATENT_SCHEMA}")

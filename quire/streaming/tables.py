@@ -1,8 +1,10 @@
 """Result tables kept up to date by streaming jobs, without a transactional table format.
 
-Each micro-batch writes its rows into its own folder ``<table>/batch_id=<id>``, replacing that
-folder if the batch is replayed after a failure. A batch's folder is therefore written exactly once
-in effect, whatever the retries, and the streaming checkpoint decides which batches exist.
+Each micro-batch writes its rows into a new attempt folder ``<table>/batch_id=<id>/attempt=<a>``
+and then records the attempt in ``<table>/_commits``. A batch replayed after a failure writes a
+new attempt; readers take, per batch, the newest recorded attempt, so every batch counts exactly
+once whatever the retries, and nothing is ever deleted or overwritten. Attempt names start with
+the time in nanoseconds, so they sort by age.
 
 Two table kinds build on this:
 
@@ -10,24 +12,43 @@ Two table kinds build on this:
   the row of each key from its latest batch;
 * a *delta log*: each batch writes per-key increments; the current table is their per-key sum.
 
-Compaction folds every batch up to some id into a snapshot ``<table>/_snapshot/upto=<id>`` (a
-folder Spark's file listing skips when it reads the batch folders). Readers then combine the
-latest snapshot with the batches after it, so reads stay proportional to the table plus the
-recent batches, however long the job runs. A compaction that stops midway leaves an incomplete
-snapshot folder without its success marker, which readers never pick.
+Compaction folds every batch up to some id into a snapshot folder below ``<table>/_snapshot``
+(folders starting with ``_`` are skipped when Spark lists the batch folders) and records it with
+its batch id. Readers combine the newest recorded snapshot with the batches after it, so reads stay
+proportional to the table plus the recent batches, however long the job runs.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+COMMITS_SCHEMA = "batch_id bigint, attempt string"
+SNAPSHOTS_SCHEMA = "upto bigint, folder string"
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={int(batch_id)}")
+
+def new_attempt() -> str:
+    """A unique folder name that sorts by creation time (nanoseconds, then a random suffix)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _root(table_dir: str) -> str:
+    return table_dir.rstrip("/")
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> str:
+    """Writes one batch as a new attempt, then records the attempt; returns the attempt name."""
+    attempt = new_attempt()
+    root = _root(table_dir)
+    df.write.mode("errorifexists").parquet(f"{root}/batch_id={int(batch_id)}/attempt={attempt}")
+    df.sparkSession.createDataFrame([(int(batch_id), attempt)], COMMITS_SCHEMA).write.mode("errorifexists") \
+        .parquet(f"{root}/_commits/{int(batch_id):012d}-{attempt}")
+    return attempt
 
 
 def upsert_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
@@ -39,33 +60,44 @@ def upsert_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _snapshot_root(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/_snapshot"
-
-
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
-    """The id up to which the newest complete snapshot holds the table, if any.
-
-    A snapshot counts once its marker row exists; the marker is written after the snapshot.
-    """
+def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
     try:
-        marks = spark.read.schema("upto bigint").parquet(f"{_snapshot_root(table_dir)}/done")
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException:
         return None
-    upto = marks.agg(F.max("upto")).first()[0]
-    return None if upto is None else int(upto)
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """(batch id, folder) of the newest recorded snapshot, if any."""
+    marks = _read_or_none(spark, SNAPSHOTS_SCHEMA, f"{_root(table_dir)}/_snapshot/done")
+    if marks is None:
+        return None
+    row = marks.orderBy(F.col("upto").desc(), F.col("folder").desc()).first()
+    return None if row is None else (int(row["upto"]), row["folder"])
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """Rows of the newest recorded attempt of every batch, with their ``batch_id``."""
+    root = _root(table_dir)
+    rows = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(root)
+    commits = _read_or_none(spark, COMMITS_SCHEMA, f"{root}/_commits")
+    if commits is None:
+        return rows.limit(0).drop("attempt")
+    newest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def _rows(spark: SparkSession, table_dir: str, schema: str, through: int | None = None) -> DataFrame:
     """Snapshot rows (as batch ``upto``) plus the batches after it, up to ``through`` if given."""
-    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_dir)
+    log = read_batches(spark, table_dir, schema)
     if through is not None:
         log = log.where(F.col("batch_id") <= through)
-    upto = _latest_snapshot(spark, table_dir)
-    if upto is None:
+    snap = _latest_snapshot(spark, table_dir)
+    if snap is None:
         return log
-    snap = spark.read.schema(schema).parquet(f"{_snapshot_root(table_dir)}/upto={upto}")
-    return snap.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(log.where(F.col("batch_id") > upto))
+    upto, folder = snap
+    rows = spark.read.schema(schema).parquet(f"{_root(table_dir)}/_snapshot/{folder}")
+    return rows.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(log.where(F.col("batch_id") > upto))
 
 
 def _latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -97,11 +129,17 @@ def compact(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str
     Only batches up to the chosen id are read, so batches landing meanwhile stay outside the
     snapshot. Batch folders are never removed; the snapshot only makes reads cheaper.
     """
-    upto = spark.read.parquet(table_dir).agg(F.max("batch_id")).first()[0]
-    if upto is None or upto == _latest_snapshot(spark, table_dir):
+    commits = _read_or_none(spark, COMMITS_SCHEMA, f"{_root(table_dir)}/_commits")
+    if commits is None:
+        return None
+    upto = commits.agg(F.max("batch_id")).first()[0]
+    snap = _latest_snapshot(spark, table_dir)
+    if upto is None or (snap is not None and snap[0] >= upto):
         return None
     rows = _rows(spark, table_dir, schema, through=int(upto))
     current = _sums(rows, key, sums) if sums else _latest_per_key(rows, key)
-    current.write.mode("overwrite").parquet(f"{_snapshot_root(table_dir)}/upto={int(upto)}")
-    spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("append").parquet(f"{_snapshot_root(table_dir)}/done")
+    folder = new_attempt()
+    current.write.mode("errorifexists").parquet(f"{_root(table_dir)}/_snapshot/{folder}")
+    spark.createDataFrame([(int(upto), folder)], SNAPSHOTS_SCHEMA).write.mode("errorifexists") \
+        .parquet(f"{_root(table_dir)}/_snapshot/done/{folder}")
     return int(upto)

@@ -48,7 +48,7 @@ def test_orders_per_day_late_rows_and_quarantine(spark, scratch):
     jobs.compact_orders_per_day(spark, res)
     again = {str(r["order_date"]): (r["n_orders"], r["revenue"]) for r in jobs.orders_per_day_result(spark, res).collect()}
     assert again == got
-    assert spark.read.parquet(q).count() == 1
+    assert jobs.quarantined_orders(spark, q).count() == 1
 
 
 def test_incremental_patent_load_each_file_once(spark, scratch):
@@ -61,3 +61,18 @@ def test_incremental_patent_load_each_file_once(spark, scratch):
     table_rows = jobs.patent_table(spark, table).collect()
     rows = sorted(((r["source"], r["patent"], r["claims"]) for r in table_rows), key=repr)
     assert rows == sorted([("a.txt", 1, 5.0), ("b.txt", 2, None), ("b.txt", None, None)], key=repr)
+
+
+def test_replayed_batch_counts_once(spark, scratch):
+    from quire.streaming import tables
+
+    res = os.path.join(scratch, "res")
+    first = spark.createDataFrame([("a", 1)], "word string, n bigint")
+    tables.write_batch(first, res, 0)
+    # The same batch replayed after a failure, now with the complete rows.
+    tables.write_batch(spark.createDataFrame([("a", 2), ("b", 1)], "word string, n bigint"), res, 0)
+    tables.write_batch(spark.createDataFrame([("b", 3)], "word string, n bigint"), res, 1)
+    got = {r["word"]: r["n"] for r in tables.read_upsert_log(spark, res, ["word"], "word string, n bigint").collect()}
+    assert got == {"a": 2, "b": 3}
+    sums = {r["word"]: r["n"] for r in tables.read_delta_log(spark, res, ["word"], "word string, n bigint", ["n"]).collect()}
+    assert sums == {"a": 2, "b": 4}
