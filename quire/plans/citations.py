@@ -453,3 +453,57 @@ FROM citations c JOIN o a ON a.patent = c.citing LEFT JOIN o b ON b.patent = c.c
 WHERE c.cited IS NOT NULL
 GROUP BY a.assignee
 """
+
+
+def citations_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main patent class: citations made by its patents, citations received by them, and the
+    percentage of made citations whose cited patent has the same class.
+
+    A patent's class is its smallest non-NULL ``nclass``. Made citations are counted per (citing
+    class, cited patent) before the cited side is joined, and received ones per cited patent, so
+    the hot cited patent is one row per class at every join.
+    """
+    klass = (
+        patents(spark, folder)
+        .where(F.col("patent").isNotNull() & F.col("nclass").isNotNull())
+        .groupBy("patent")
+        .agg(F.min("nclass").alias("nclass"))
+    )
+    edges = valid_edges(citations(spark, folder))
+    per_cited = (
+        edges.join(klass.select(F.col("patent").alias("citing"), "nclass"), "citing")
+        .groupBy("nclass", "cited")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .join(klass.select(F.col("patent").alias("cited"), F.col("nclass").alias("cited_class")), "cited", "left")
+    )
+    made = per_cited.groupBy("nclass").agg(
+        F.sum("c").cast("bigint").alias("n_made"),
+        F.coalesce(F.sum(F.when(F.col("cited_class") == F.col("nclass"), F.col("c"))), F.lit(0))
+        .cast("bigint").alias("n_within"),
+    )
+    received = (
+        aggregates.count_by_attribute(edges, "cited", "k")
+        .join(klass.select(F.col("patent").alias("cited"), "nclass"), "cited")
+        .groupBy("nclass")
+        .agg(F.sum("k").cast("bigint").alias("n_received"))
+    )
+    return made.join(received, "nclass", "full_outer").select(
+        "nclass",
+        F.coalesce("n_made", F.lit(0)).alias("n_made"),
+        F.coalesce("n_received", F.lit(0)).alias("n_received"),
+        F.coalesce("n_within", F.lit(0)).alias("n_within"),
+        F.when(F.col("n_made") > 0, F.lit(100.0) * F.col("n_within") / F.col("n_made")).alias("within_share"),
+    )
+
+
+CITATIONS_BY_CLASS_SQL = """
+WITH k AS (SELECT patent, min(nclass) AS nclass FROM patents WHERE patent IS NOT NULL AND nclass IS NOT NULL GROUP BY patent),
+e AS (SELECT citing, cited FROM citations WHERE citing IS NOT NULL AND cited IS NOT NULL),
+m AS (SELECT a.nclass, count(*) AS n_made, count(*) FILTER (WHERE b.nclass = a.nclass) AS n_within
+      FROM e JOIN k a ON a.patent = e.citing LEFT JOIN k b ON b.patent = e.cited GROUP BY a.nclass),
+r AS (SELECT b.nclass, count(*) AS n_received FROM e JOIN k b ON b.patent = e.cited GROUP BY b.nclass)
+SELECT coalesce(m.nclass, r.nclass) AS nclass, coalesce(m.n_made, 0)::BIGINT AS n_made,
+       coalesce(r.n_received, 0)::BIGINT AS n_received, coalesce(m.n_within, 0)::BIGINT AS n_within,
+       CASE WHEN m.n_made > 0 THEN 100.0 * m.n_within / m.n_made END AS within_share
+FROM m FULL OUTER JOIN r ON m.nclass = r.nclass
+"""

@@ -34,6 +34,7 @@ JOBS = [
     (C.citation_lag_by_year, C.CITATION_LAG_BY_YEAR_SQL),
     (C.citation_year_matrix, C.CITATION_YEAR_MATRIX_SQL),
     (C.assignee_self_citations, C.ASSIGNEE_SELF_CITATIONS_SQL),
+    (C.citations_by_class, C.CITATIONS_BY_CLASS_SQL),
     (P.yearly_claim_stats, P.YEARLY_CLAIM_STATS_SQL),
     (P.claims_growth_from_first_year, P.CLAIMS_GROWTH_FROM_FIRST_YEAR_SQL),
     (P.export_yearly_stats_text, P.EXPORT_YEARLY_STATS_TEXT_SQL),
