@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import language, packing, sharding, url_rules
+from quire.llm import language, packing, sharding, shingle_join, url_rules, vector_links
 from quire.sources.tables import read_table
 
 URL_RULES = [
@@ -51,3 +51,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 2,048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), capacity=2048)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links to others of its label at a cosine of 0.98 or more, and the row to keep."""
+    return vector_links.linked_vectors(read_table(spark, folder, "embeddings"), similarity=0.98)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents that share 85 percent of their four-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
