@@ -5,7 +5,8 @@ that are similar enough share a shingle among the first few of both. Documents w
 count as one; sets with equal size and equal first shingles form a group that is looked up once.
 
 Candidates are checked exactly, in two turns. First every group is compared only with one hub per
-shared shingle, which joins most families of copies without listing their pairs. Then all pairs
+shared shingle, the set with the fewest rarer shingles and so the fewest words of its own. That
+joins most families of copies to their common origin without listing their pairs. Then all pairs
 that share shingles but are not connected yet are listed, filtered by how many first shingles they
 share, and checked. Pairs inside a connected family can't change its extent and are left out.
 """
@@ -148,15 +149,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     )
     # Similar sizes lie in the same or in neighbouring bands.
     band = F.floor(F.log(F.col("n").cast("double")) / -math.log(percent / 100)) if percent < 100 else F.col("n")
-    postings = leaders.select(F.explode("first").alias("shingle"), "grp", "members", band.alias("band"))
-    line = Window.partitionBy("shingle").orderBy("band", F.xxhash64("grp"), "grp")
-    hub = F.first("grp").over(Window.partitionBy("shingle", "band").orderBy(F.xxhash64("grp"), "grp"))
+    postings = leaders.select(F.posexplode("first").alias("place", "shingle"), "grp", "n", "members", band.alias("band"))
+    line = Window.partitionBy("shingle").orderBy("band", "place", F.xxhash64("grp"), "grp")
+    hub = F.first("grp").over(Window.partitionBy("shingle", "band").orderBy("place", F.xxhash64("grp"), "grp"))
     shared = saved(
         postings.repartition("shingle")
         .withColumns({"before": F.lag("grp").over(line), "after": F.lead("grp").over(line)})
         .withColumn("hub", hub)
         .where("members > 1 OR before IS NOT NULL OR after IS NOT NULL")
-        .select("shingle", "grp", "hub"), "shared-shingles",
+        .select("shingle", "place", "grp", "hub"), "shared-shingles",
     )
     size = leaders.select("grp", F.size("first").alias("length"))
     # A family has most of its first shingles in common with its hub; what this misses comes in the second turn.
@@ -173,24 +174,38 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     )
     last = filled.select(F.col("doc_id").alias("id"), F.size("first").alias("length"), F.element_at("first", -1).alias("last"))
     member = saved(member.join(last.withColumnRenamed("id", "grp"), "grp"), "members")
-    listed = shared.select("shingle", "grp").join(member, "grp")
-    places = listed.select("shingle", "family").distinct()
-    mixed_places = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("families")).where("families > 1").select("shingle")
-    listed = saved(listed.join(mixed_places, "shingle"), "open-shingles")
-    places = listed.select("shingle", "family").distinct()
-    across = places.withColumnRenamed("family", "fa").join(places.withColumnRenamed("family", "fb"), "shingle").where("fa < fb")
+    # Shingles of a set that no other set has among its first ones can't be common before a shared one.
+    earlier = F.row_number().over(Window.partitionBy("grp").orderBy("place")) - 1
+    listed = (
+        shared.select("shingle", "place", "grp", earlier.alias("earlier")).join(member, "grp")
+        .withColumn("reach", F.col("earlier") + F.col("n") - F.col("place"))
+    )
+    places = saved(
+        listed.groupBy("shingle", "family").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("reach")), "places"
+    )
+    a, b = (places.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("family", "least", "most", "reach")]) for k in "ab")
+    share = percent / (100 + percent)  # of both sizes, what similar sets have in common at least
+    across = saved(
+        a.join(b, "shingle").where(
+            (F.col("family_a") < F.col("family_b"))
+            & (F.least("reach_a", "reach_b") >= (F.col("least_a") + F.col("least_b")) * share - 1e-6)
+            & (F.least("most_a", "most_b") * 100 >= F.greatest("least_a", "least_b") * percent)
+        ).select("shingle", "family_a", "family_b", F.col("least_b").alias("size_b"), F.col("reach_b").alias("most_b")), "family-pairs",
+    )
     a, b = (
-        listed.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("id", "n", "length", "last")], F.col("family").alias(f"f{k}"))
+        listed.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("family", "id", "earlier", "place", "n", "length", "last")])
         for k in "ab"
     )
-    pairs = across.join(a, ["shingle", "fa"]).join(b, ["shingle", "fb"]).where(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    needed = (F.col("n_a") + F.col("n_b")) * share - 1e-6
+    possible = F.least("earlier_a", "earlier_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    one_side = F.least("possible_a", "most_b") >= (F.col("n_a") + F.col("size_b")) * share - 1e-6
+    pairs = across.join(a.withColumn("possible_a", F.col("earlier_a") + F.col("n_a") - F.col("place_a")), ["shingle", "family_a"]).where(one_side).join(b, ["shingle", "family_b"]).where(
+        (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (possible >= needed)
     )
     pairs = pairs.groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("common"), *[F.first(f"{c}_{k}").alias(f"{c}_{k}") for c in ("n", "length", "last") for k in "ab"])
     # Of two sets, the one whose first shingles end earlier lacks those that the other doesn't share.
     missing = F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a") - F.col("length_a")).otherwise(F.col("n_b") - F.col("length_b"))
-    needed = (F.col("n_a") + F.col("n_b")) * percent / (100 + percent)
-    rest = saved(pairs.where(missing + F.col("common") >= needed - 1e-6).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "pairs")
+    rest = saved(pairs.where(missing + F.col("common") >= needed).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "pairs")
     more = saved(_checked(rest, docs, words, percent), "found-links")
     final = link_components(links.unionByName(more))
     rooted = classes.join(final.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
