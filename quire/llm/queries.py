@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import language, packing, sharding, shingle_join, url_rules, vector_links
+from quire.llm import language, packing, repeats, sharding, shingle_join, url_rules, vector_links
 from quire.sources.tables import read_table
 
 URL_RULES = [
@@ -61,3 +61,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of documents that share 85 percent of their four-word shingles."""
     return shingle_join.similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps after removing runs of 100 bytes that occurred earlier in the corpus."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"), length=100)
+    return kept.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

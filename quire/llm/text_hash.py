@@ -31,6 +31,11 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return sums
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """Factors that make differences of prefix sums comparable between places."""
+    return _grown(n)[1][:n]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole 64-bit value."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -38,7 +43,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def substring_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def substring_hashes(sums: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
     """Hashes of the bytes from ``start`` up to ``end``, equal for equal bytes anywhere."""
     _, inverse = _grown(len(sums))
     return mixed((sums[end] - sums[start]) * inverse[start])
