@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import language, packing, repeats, sharding, shingle_join, url_rules, vector_links
+from quire.llm import fingerprints, language, packing, repeats, sharding, shingle_join, url_rules, vector_links
 from quire.sources.tables import read_table
 
 URL_RULES = [
@@ -70,3 +70,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, that of an edited version, and their likeness."""
+    return fingerprints.compare_with_edits(read_table(spark, folder, "documents"))
