@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import fingerprints, language, packing, repeats, sharding, shingle_join, url_rules, vector_links
+from quire.llm import (
+    attention_lm,
+    fingerprints,
+    language,
+    packing,
+    piece_lattice,
+    repeats,
+    sharding,
+    shingle_join,
+    url_rules,
+    vector_links,
+)
 from quire.sources.tables import read_table
 
 URL_RULES = [
@@ -75,3 +86,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, that of an edited version, and their likeness."""
     return fingerprints.compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's three best segmentations into pieces, with the text that the best one spells."""
+    found = piece_lattice.encode_pieces(read_table(spark, folder, "documents"), n=3)
+    digests = F.transform("nbest", lambda x: F.struct(x["score"].alias("score"), x["n_pieces"].alias("n_pieces"), F.crc32(x["ids"]).alias("ids_crc32")))
+    restored = piece_lattice.decode_pieces(found.select("doc_id", digests.alias("nbest"), F.get("nbest", 0)["ids"].alias("ids")))
+    return restored.select("doc_id", "nbest", F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under the attention model and the word model, learnt from nine tenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(_fold("doc_id", 10) == 0, F.lit(False))
+    return attention_lm.score_texts(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -242,11 +242,13 @@ def _later_runs(docs: DataFrame, open_stretches: DataFrame, length: int) -> Data
     return runs.where("NOT pending").select("doc_id", "start", "runs").unionByName(across.select("doc_id", "start", "runs"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False
+) -> DataFrame:
     """``doc_id, n_bytes, spans, kept``: each text without the bytes of runs that occurred earlier.
 
     ``spans`` lists the removed byte ranges (``start``, ``stop``) and ``kept`` holds the remaining bytes,
-    which can begin or end within a character. Runs are judged on the texts as they came, overlapping
+    which can begin or end within a character; with ``as_text`` it is a string without such broken characters. Runs are judged on the texts as they came, overlapping
     ones too, and never cross documents. Null and empty texts have no bytes; an empty table gives no
     rows; other columns are ignored. Ids should be unique: rows that repeat an id lose what any of them repeats.
     """
@@ -275,10 +277,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                 spans.append([{"start": a, "stop": b} for a, b in edges.reshape(-1, 2).tolist()])
                 kept.append(data[~covered].tobytes())
             ranges = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
+            rest = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), ranges, pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"]
+                [batch.column(0), pa.array(sizes, pa.int64()), ranges, rest], names=["doc_id", "n_bytes", "spans", "kept"]
             )
 
     return docs.join(gone, "doc_id", "left").select("doc_id", "text", "starts", "runs").mapInArrow(
-        strip, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
+        strip, f"doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept {'string' if as_text else 'binary'}"
     )
