@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from quire.llm.storage import saved
 from quire.llm.word_pieces import default_tokenizer, word_ids
 
-WINDOW, CONTEXT = 64, 16  # ids read at once, of which the first ones were scored in the window before
+WINDOW, CONTEXT = 32, 8  # ids read at once, of which the first ones were scored in the window before
 WIDTH = 24
-SINGLE_CLASSES, GROUPED_CLASSES = 128, 32
+SINGLE_CLASSES, GROUPED_CLASSES = 96, 32
 KNOWN_INPUTS = 2048
+TOGETHER = 64  # windows scored at once, few enough for the processor's cache
 STEPS, BATCH = 900, 48
 PRIOR = 10.0  # weight of an id's overall share against what followed a class in the sample
 SAMPLE = 800  # training texts for the attention weights; all counts come from all training texts
@@ -55,7 +56,7 @@ class AttentionModel:
         rng = np.random.default_rng(5)
         shape = {"embed": (KNOWN_INPUTS + classes, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, classes)}
         self.weights = {n: (rng.standard_normal(s) * (0.5 if n == "embed" else 0.2)).astype("f4") for n, s in shape.items()}
-        self.weights |= {"near": np.zeros(WINDOW, "f4"), "bias": np.log(np.bincount(self.class_of, smoothed, classes)).astype("f4")}
+        self.weights |= {"near": np.zeros(WINDOW, "f4"), "bias": np.log(np.bincount(self.class_of, smoothed / smoothed.sum(), classes)).astype("f4")}
         if texts:
             self._train(np.concatenate([np.append(t, self.end) for t in texts]), steps, rng)
 
@@ -103,7 +104,7 @@ class AttentionModel:
         back = np.arange(size)[:, None] - np.arange(size)
         mask = np.where(back >= 0, w["near"][np.maximum(back, 0)], np.float32(-1e9))
         seen = q @ k.transpose(0, 2, 1) / np.float32(math.sqrt(WIDTH)) + mask
-        seen = np.exp(seen - seen.max(-1, keepdims=True))
+        np.exp(seen, out=seen)  # the scores stay small, so nothing overflows
         seen /= seen.sum(-1, keepdims=True)
         mixed = hidden + seen @ v
         return hidden, q, k, v, seen, mixed, mixed @ w["out"] + w["bias"]
@@ -154,8 +155,8 @@ class AttentionModel:
                 owner.append(t)
                 skip.append(at - begin)
         total, order = np.zeros(len(texts)), np.argsort([len(x) for x in windows], kind="stable")
-        for at in range(0, len(order), 128):  # windows of similar length together; padding follows the text, where it can't be seen
-            part = order[at : at + 128]
+        for at in range(0, len(order), TOGETHER):  # windows of similar length together; padding follows the text, where it can't be seen
+            part = order[at : at + TOGETHER]
             sizes = np.array([len(windows[i]) for i in part])
             ids = np.full((len(part), sizes.max()), self.end)
             for row, i in enumerate(part):
@@ -163,9 +164,7 @@ class AttentionModel:
             logits = self._forward(ids[:, :-1])[-1]
             wanted = ids[:, 1:]
             chosen = np.take_along_axis(logits, self.class_of[wanted][..., None], -1)[..., 0]
-            top = logits.max(-1)
-            logits -= top[..., None]
-            chosen = chosen - top - np.log(np.exp(logits, out=logits).sum(-1)) + self.within[self.class_of[ids[:, :-1]], wanted]
+            chosen = chosen - np.log(np.exp(logits, out=logits).sum(-1)) + self.within[self.class_of[ids[:, :-1]], wanted]
             place = np.arange(wanted.shape[1])
             counted = (place >= np.array([skip[i] for i in part])[:, None]) & (place < sizes[:, None] - 1)
             np.add.at(total, [owner[i] for i in part], np.where(counted, chosen, 0).sum(1, dtype="f8"))

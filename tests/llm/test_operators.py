@@ -1,0 +1,168 @@
+"""Each operator against a brute-force version, a round trip or held-out rows, over small tables
+built here. All texts are made up for these tests."""
+
+import os
+import random
+import zlib
+from itertools import combinations
+
+import numpy as np
+import pytest
+
+import corpus_pipeline
+from quire.llm import attention_lm, fingerprints, language, packing, piece_lattice, repeats, sharding, shingle_join, url_rules, vector_links
+from quire.llm.components import link_components
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+VOWELS = {"en": ["th", "on", "er", "in"], "de": ["sch", "ung", "ei", "ü"]}
+
+
+def text(seed, words=60, lang="en"):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices(VOWELS[lang], k=rng.randint(1, 4))) + rng.choice(["", "", ","]) for _ in range(words))
+
+
+@pytest.fixture(scope="module")
+def rows():
+    base = text(1, 80)
+    found = [None, "", "  \t\n", "!!! ...", "one", "one", "x" * 5000, text(2, 4000), base, base, base + " added words", text(3) + " " + base[:250]]
+    found += [text(i, lang="de" if i % 2 else "en") for i in range(10, 40)]
+    return [(i, t, None if i % 7 == 0 else "en", "s", None) for i, t in enumerate(found)]
+
+
+@pytest.fixture(scope="module")
+def docs(spark, rows):
+    return spark.createDataFrame(rows, DOCS)
+
+
+def smallest(ids, links):
+    found = {i: i for i in ids}
+    for _ in ids:
+        for a, b in links:
+            found[a] = found[b] = min(found[a], found[b])
+    return found
+
+
+def test_components(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 4), (4, 9), (9, 3), (7, 7), (20, 21)], "a long, b long")
+    assert {r["node"]: r["component"] for r in link_components(links).collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 9: 1, 20: 20, 21: 20}
+
+
+def test_similar_documents(docs, rows):
+    def shingles(t):
+        w = (t or "").lower().split()
+        return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+
+    sets = {r[0]: shingles(r[1]) for r in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.similar_documents(docs).collect()}
+    assert got == {i: (len(sets[i]), c) for i, c in smallest(sets, links).items()}
+
+
+@pytest.mark.parametrize("together", [1, 4000])
+def test_repeats(docs, rows, monkeypatch, together):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
+    seen, want = set(), {}
+    for i, t, *_ in rows:
+        data = (t or "").encode()
+        gone = np.zeros(len(data), bool)
+        for k in range(len(data) - 99):
+            if data[k : k + 100] in seen:
+                gone[k : k + 100] = True
+            seen.add(data[k : k + 100])
+        want[i] = np.frombuffer(data, "u1")[~gone].tobytes()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()} == want
+
+
+def test_vectors(spark):
+    rng = np.random.default_rng(0)
+    base = rng.standard_normal((40, 8))
+    found = [b + rng.standard_normal(8) * 0.05 * k for k in range(4) for b in base[: 40 - 8 * k]] + [base[0], base[0]]
+    rows = [(i, v.tolist(), i % 2 if i < 100 else 0) for i, v in enumerate(found)]
+    odd = [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [1.0, 2.0], []]
+    rows += [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(2000, base[0].tolist(), None)]
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v, label in rows if i < 1000}
+    links = [(a, b) for a, b in combinations(unit, 2) if rows[a][2] == rows[b][2] and unit[a] @ unit[b] >= 0.98]
+    want = smallest([r[0] for r in rows], links)
+    got = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), part_rows=20).collect()
+    assert {r["vec_id"]: r["component_id"] for r in got} == want
+    assert sum(r["n_links"] for r in got) == 2 * len(links)
+
+
+def test_shards_and_packing(docs, rows):
+    shards = sharding.shard_by_bytes(docs, shards=4).collect()
+    assert len(shards) == len(rows)
+    for s in range(4):
+        assert sorted(r["slot"] for r in shards if r["shard"] == s) == list(range(sum(r["shard"] == s for r in shards)))
+    ids = {i: packing.word_ids(packing.default_tokenizer()).of_text(t or "") + bytes(4) for i, t, *_ in rows}
+    packed = packing.pack_documents(docs, capacity=512).collect()
+    used = {}
+    for r in packed:
+        assert zlib.crc32(ids[r["doc_id"]][4 * r["start"] : 4 * (r["start"] + r["length"])]) == r["ids_crc32"]
+        used.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    assert sum(r["length"] for r in packed) == sum(map(len, ids.values())) // 4
+    for places in used.values():
+        places.sort()
+        assert [o for o, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))] and sum(n for _, n in places) <= 512
+
+
+def test_lower_bound_never_exceeds_a_packing():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        lengths = rng.integers(1, 65, rng.integers(1, 40))
+        assert -(-lengths.sum() // 64) <= packing.fewest_sequences(lengths, 64) <= len(packing.best_fit_decreasing(lengths, 64)[2])
+
+
+def test_urls(spark):
+    rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x/", "block"), ("a.org", "/x/y", "allow")], "host string, path string, verdict string")
+    urls = ["http://A.org/x/1", "https://b.a.org/x/y?q", "http://ba.org/x/", "ftp://a.org", None, "a.org/x/", "http://c.com/#f", "http://a.org/x/1"]
+    pages = spark.createDataFrame([(i, u, "kept") for i, u in enumerate(urls)], "page_id int, url string, rule string")
+    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages, rules).collect()}
+    assert got == {
+        0: ("a.org", "/x/1", "a.org/x/", "block"), 1: ("b.a.org", "/x/y", "a.org/x/y", "allow"), 2: ("ba.org", "/x/", "org/", "allow"),
+        3: ("a.org", "", None, "allow"), 4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("c.com", "/", None, "allow"), 7: ("a.org", "/x/1", "a.org/x/", "block"),
+    }
+
+
+def test_languages_held_out(spark):
+    def table(ids):
+        return spark.createDataFrame([(i, text(i, 30, "de" if i % 2 else "en"), "de" if i % 2 else "en") for i in ids], "doc_id long, text string, lang string")
+
+    model = language.fit_languages(table(range(100)))
+    assert all(r["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in language.identify_languages(table(range(200, 260)), model).collect())
+    odd = spark.createDataFrame([(1, None, 5), (2, "123 !", 6)], "doc_id long, text string, score int")
+    assert {r["lang_pred"] for r in language.identify_languages(odd, model).collect()} == {"und"}
+    assert language.fit_languages(table([]).limit(0)) is None
+
+
+def test_fingerprints(docs, rows):
+    got = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
+    assert len(got) == len(rows) and got[8]["fingerprint"] == got[9]["fingerprint"]
+    assert got[9]["near_next"] == 1 and all(0 <= r["near_edited"] <= 1 for r in got.values())
+
+
+def test_pieces_round_trip(docs, rows):
+    found = piece_lattice.encode_pieces(docs).cache()
+    for r in found.collect():
+        assert r["nbest"] is None or [x["score"] for x in r["nbest"]] == sorted((x["score"] for x in r["nbest"]), reverse=True)
+    best = found.selectExpr("doc_id", "nbest[0].ids AS ids")
+    assert {r["doc_id"]: r["text"] for r in piece_lattice.decode_pieces(best).collect()} == {r[0]: r[1] for r in rows}
+
+
+def test_text_scores(docs, rows):
+    got = {r["doc_id"]: r for r in attention_lm.score_texts(docs, docs.where("doc_id > 5"), steps=30).collect()}
+    assert len(got) == len(rows) and got[0]["n_tokens"] == 1
+    assert all(np.isfinite(r["score"]) and r["score"] < 0 and r["base_score"] < 0 for r in got.values())
+
+
+def test_empty_tables(docs):
+    none = docs.limit(0)
+    for job in (shingle_join.similar_documents, repeats.remove_repeats, sharding.shard_by_bytes, packing.pack_documents, fingerprints.compare_with_edits, piece_lattice.encode_pieces):
+        assert job(none).count() == 0
+    assert attention_lm.score_texts(none, none, steps=2).count() == 0
+
+
+def test_pipeline(spark, docs, rows, scratch):
+    docs.write.parquet(os.path.join(scratch, "documents.parquet"))
+    kept = {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert {8, 11, 20} <= kept and not kept & {0, 1, 2, 3, 5, 9}
