@@ -119,8 +119,8 @@ def combine_reduce(
     """A mergeable aggregate: ``combine`` folds rows into partial rows of the same format.
 
     With ``use_combiner`` each task folds its batches into partial rows before the shuffle
-    (re-folding whenever ``recombine_rows`` accumulate), so the shuffle carries at most one partial
-    row per key and task. Per key, the reducer folds the arriving partial rows batch by batch and
+    (re-folding whenever ``recombine_rows`` accumulate), so the shuffle carries few partial rows
+    per key and task; what no longer shrinks is passed on, which bounds a task's memory. Per key, the reducer folds the arriving partial rows batch by batch and
     ``finish`` turns the final state into output rows. Because ``combine`` keeps its input format,
     skipping the combiner gives the same answer.
     """
@@ -136,6 +136,9 @@ def combine_reduce(
             if held >= recombine_rows:
                 acc = [combine(pd.concat(acc, ignore_index=True))]
                 held = len(acc[0])
+                if held > recombine_rows // 2:  # mostly different keys: folding again would not shrink them
+                    yield acc[0]
+                    acc, held = [], 0
         if acc:
             yield combine(pd.concat(acc, ignore_index=True))
 

@@ -77,9 +77,19 @@ def running_count_by_key(df: DataFrame, key: str, name: str = "running", chunk_r
     return spread.select(key, F.explode(F.sequence(lo, hi)).alias(name))
 
 
-def _iteration_checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _iteration_checkpoint(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
+    """Checkpoints ``df``. Under adaptive execution a checkpoint forgets how its rows are partitioned;
+    ``keep_partitioning`` plans this one step without it, so later joins on the key need no shuffle."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    if not keep_partitioning or adaptive == "false":
+        return df.checkpoint(eager=True)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def pagerank(
@@ -114,10 +124,10 @@ def pagerank(
     links = _iteration_checkpoint(both.where(F.col("s") != F.col("d")).distinct())
     hub_b = F.broadcast(frequent_values(links, "s", hot_fraction))
     from_hubs = _iteration_checkpoint(
-        links.join(hub_b, F.col("s") == F.col("__hot"), "left_semi").repartition(nparts, "d")
+        links.join(hub_b, F.col("s") == F.col("__hot"), "left_semi").repartition(nparts, "d"), True
     )
     from_rest = _iteration_checkpoint(
-        links.join(hub_b, F.col("s") == F.col("__hot"), "left_anti").repartition(nparts, "s")
+        links.join(hub_b, F.col("s") == F.col("__hot"), "left_anti").repartition(nparts, "s"), True
     )
     nodes = both.select(F.col("s").alias("id")).union(both.select(F.col("d").alias("id"))).distinct()
     outdeg = links.groupBy(F.col("s").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"))
@@ -160,6 +170,8 @@ def pagerank(
         dangling = stats["dangling"]
         if stats["delta"] <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds; raise max_iter or tol")
     return ranks.select(F.col("id").alias("node"), "rank")
 
 
@@ -220,10 +232,10 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
     hub_b = F.broadcast(frequent_values(undirected, "a", hot_fraction))
     # Edges leaving a hub are spread by their other end; all others are partitioned by their source.
     from_hubs = _iteration_checkpoint(
-        undirected.join(hub_b, F.col("a") == F.col("__hot"), "left_semi").repartition(nparts, "b")
+        undirected.join(hub_b, F.col("a") == F.col("__hot"), "left_semi").repartition(nparts, "b"), True
     )
     from_rest = _iteration_checkpoint(
-        undirected.join(hub_b, F.col("a") == F.col("__hot"), "left_anti").repartition(nparts, "a")
+        undirected.join(hub_b, F.col("a") == F.col("__hot"), "left_anti").repartition(nparts, "a"), True
     )
     nodes = both.select(F.col("a").alias("id")).union(both.select(F.col("b").alias("id"))).distinct()
     labels = _iteration_checkpoint(nodes.select("id", F.col("id").alias("label")).repartition(nparts, "id"))
@@ -255,4 +267,6 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
         labels = new.select("id", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_iter} rounds; raise max_iter")
     return labels.select(F.col("id").alias("node"), F.col("label").alias("component"))

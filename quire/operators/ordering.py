@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from quire.session import ensure_checkpoint_dir
 from pyspark.sql.window import Window
 
 
@@ -56,10 +58,12 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_no") -> Da
     The rows are range-partitioned and sorted; each row's number is its position inside its
     partition plus the row count of all earlier partitions. Only the per-partition counts (one row
     per partition) meet in a single task, and they come back as a broadcast of that bounded size.
+    The sorted rows are checkpointed: a second sort could cut the partitions at other places.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
-    )
+    ).checkpoint()
     counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__c"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))

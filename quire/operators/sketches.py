@@ -3,13 +3,13 @@
 * ``approx_distinct``  – HyperLogLog++ (``approx_count_distinct``): fixed-size mergeable state per
   group, so the shuffle carries sketches, not values.
 * ``approx_quantiles`` – Greenwald-Khanna summaries (``percentile_approx``) with a rank-error bound.
-* ``heavy_hitters``    – sample, then verify: a Bernoulli sample of about ``sample_rows`` rows finds
-  candidates above half the threshold (at most ``2 / fraction`` of them, a proven bound), and one
-  exact pass counts only those candidates through a broadcast semi-join.
+* ``heavy_hitters``    – a frequent-items sketch (``approx_top_k``): one pass over all rows, with a
+  fixed-size mergeable state that never misses a value above the threshold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,33 +30,17 @@ def approx_quantiles(df: DataFrame, key: Sequence[str], col: str, probs: Sequenc
     return staged.select(*key, "n", *[F.col("__q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-def heavy_hitters(df: DataFrame, col: str, fraction: float, sample_rows: int = 2_000_000, seed: int = 17,
-                  name: str = "n_est") -> DataFrame:
-    """Values holding at least ``fraction`` of the rows, with their counts.
+def heavy_hitters(df: DataFrame, col: str, fraction: float, name: str = "n_est") -> DataFrame:
+    """Values holding at least ``fraction`` of the non-NULL rows, with their estimated counts.
 
-    With N rows, a Bernoulli sample of rate ``min(1, sample_rows / N)`` is drawn; values reaching
-    ``fraction / 2`` of the sample become candidates (so a true heavy hitter is missed only with
-    vanishing probability), and the candidates are counted exactly in one more scan.
+    The sketch tracks 80 times as many values as can reach the threshold, and its estimates are never
+    too low; values slightly below the threshold may be reported too.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
-    rows = df.select(F.col(col).alias("__v"))
-    total = rows.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], f"{col} {df.schema[col].dataType.simpleString()}, {name} bigint")
-    rate = min(1.0, sample_rows / total)
-    sample = rows.sample(False, rate, seed) if rate < 1.0 else rows
-    sample_total = sample.count()
-    candidates = (
-        sample.groupBy("__v")
-        .agg(F.count(F.lit(1)).alias("__c"))
-        .where(F.col("__c") >= F.lit(sample_total * fraction / 2.0))
-        .select("__v")
+    most = math.ceil(1 / fraction)
+    found = df.agg(
+        F.call_function("approx_top_k", F.col(col), F.lit(4 * most), F.lit(80 * most)).alias("top"), F.count(col).alias("total")
     )
-    exact = (
-        rows.join(F.broadcast(candidates), "__v", "left_semi")
-        .groupBy("__v")
-        .agg(F.count(F.lit(1)).alias(name))
-        .where(F.col(name) >= F.lit(total * fraction))
-    )
-    return exact.select(F.col("__v").alias(col), name)
+    rows = found.select("total", F.explode("top").alias("x")).where(F.col("x.count") >= F.col("total") * F.lit(fraction))
+    return rows.select(F.col("x.item").alias(col), F.col("x.count").alias(name))

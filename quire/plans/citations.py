@@ -176,10 +176,13 @@ def random_sample_citations(spark: SparkSession, folder: str, seed: int = 42, pe
                             out: str | None = None, num_files: int | None = None) -> DataFrame:
     """Keeps each citation row independently with probability ``percent / 100`` (seed required).
 
-    The kept rows are written as ``citing TAB cited`` text (NULL as an empty field) and read back.
+    A row is known by its file and its place there, so the same seed keeps the same rows however the
+    files are split between tasks. The kept rows are written as ``citing TAB cited`` text (NULL as an empty field) and read back.
     ``num_files`` fixes the number of output files; by default every task writes its own.
     """
-    kept = records.sample_percent(citations(spark, folder), percent, seed)
+    place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
+    rows = citations(spark, folder).select("citing", "cited", *place)
+    kept = records.sample_percent(rows, percent, seed, key=["file", "row"]).drop("file", "row")
     path = write_delimited_text(kept, out or fresh_dir(spark, "random_sample_citations"), num_files=num_files)
     return read_delimited_text(spark, path, [("citing", "bigint"), ("cited", "bigint")])
 
@@ -317,7 +320,7 @@ def top_cited_patents(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     top = ordering.top_k(counts, "n", k, ["cited"])
     facts = (
         patents(spark, folder)
-        .where(F.col("patent").isNotNull())
+        .join(F.broadcast(top.select(F.col("cited").alias("patent"))), "patent", "left_semi")  # k rows
         .groupBy(F.col("patent").alias("cited"))
         .agg(F.min("gyear").alias("gyear"), F.min("country").alias("country"))
     )
@@ -375,6 +378,47 @@ GROUP BY a.year
 """
 
 
+def citation_age_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per grant year of the cited patents, how many citations arrive 0, 1, 2, ... years later.
+
+    Years are the smallest known ones; citations of later patents give negative ages.
+    """
+    years = _first_year(patents(spark, folder))
+    cited_year = years.select(F.col("patent").alias("cited"), F.col("year").alias("cited_year"))
+    return (
+        _edges_by_citing_year(spark, folder, years).join(cited_year, "cited")
+        .groupBy("cited_year", (F.col("citing_year") - F.col("cited_year")).alias("age"))
+        .agg(F.sum("c").alias("n"))
+    )
+
+
+CITATION_AGE_PROFILE_SQL = """
+WITH y AS (SELECT patent, min(gyear) AS year FROM patents WHERE patent IS NOT NULL AND gyear IS NOT NULL GROUP BY patent)
+SELECT b.year AS cited_year, (a.year - b.year)::INT AS age, count(*)::BIGINT AS n
+FROM citations c JOIN y a ON a.patent = c.citing JOIN y b ON b.patent = c.cited GROUP BY 1, 2
+"""
+
+
+def load_citation_text(spark: SparkSession, folder: str, table_name: str = "citation_edges") -> DataFrame:
+    """Loads raw ``citing,cited`` lines into a table, replacing its contents; every line stays a row.
+
+    Fields that are not whole 64-bit numbers become NULL, so header and junk lines are rows of NULLs.
+    """
+    fields = F.split("value", ",")
+    whole = [F.get(fields, i) for i in range(2)]
+    rows = table(spark, folder, "citation_lines").select(
+        *[F.when(x.rlike(r"\A-?[0-9]+\z"), x.try_cast("bigint")).alias(n) for x, n in zip(whole, ("citing", "cited"))]
+    )
+    return replace_table_contents(rows, table_name)
+
+
+LOAD_CITATION_TEXT_SQL = """
+SELECT CASE WHEN regexp_full_match(a, '-?[0-9]+') THEN try_cast(a AS BIGINT) END AS citing,
+       CASE WHEN regexp_full_match(b, '-?[0-9]+') THEN try_cast(b AS BIGINT) END AS cited
+FROM (SELECT string_split(value, ',')[1] AS a, string_split(value, ',')[2] AS b FROM citation_lines)
+"""
+
+
 # --- approximate --------------------------------------------------------------------------------
 
 def approx_distinct_cited(spark: SparkSession, folder: str) -> DataFrame:

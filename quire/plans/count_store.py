@@ -1,12 +1,10 @@
 """A stored per-patent citation count table that separate batches are merged into.
 
-The store is a series of snapshot folders ``<store>/v/<name>`` of (cited, n), plus a ledger
-``<store>/ledger/<batch>`` naming the version number and folder each merged batch produced. A
-merge reads the latest snapshot, adds the batch's per-cited counts with a NULL-safe full outer
-join, writes a new folder, and only then records the batch in the ledger: a crash before the ledger
-entry leaves the batch unmerged (its folder is ignored) and a retry writes a new folder. A batch
-already in the ledger is detected and skipped, so merging it twice never counts it twice. Nothing
-is ever overwritten or deleted.
+Each merge writes the batch's own counts to a new folder and then records the batch in a ledger;
+reading sums the folders of all recorded batches. Merges therefore never touch each other's work and
+may run at the same time. A crash before the ledger entry leaves the batch unmerged, and a retry
+writes a new folder. A batch recorded twice, by two merges that overlapped, still counts once. Nothing is
+ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -18,49 +16,32 @@ from pyspark.sql.utils import AnalysisException
 from quire.plans.citations import cite_count
 from quire.streaming.tables import new_attempt
 
-LEDGER_SCHEMA = "batch string, version bigint, folder string"
+LEDGER_SCHEMA = "batch string, folder string"
 STORE_SCHEMA = "cited bigint, n bigint"
 
 
-def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
+def _merged(spark: SparkSession, store: str) -> dict[str, str]:
+    """The folder of each merged batch; one row per merge reaches the driver."""
     try:
-        return spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{store}/ledger")
+        ledger = spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{store}/ledger")
     except AnalysisException:
-        return None
-
-
-def current_version(spark: SparkSession, store: str) -> tuple[int, str | None]:
-    """(version number, folder) of the newest merge; (0, None) before the first."""
-    ledger = _ledger(spark, store)
-    if ledger is None:
-        return 0, None
-    row = ledger.orderBy(F.col("version").desc()).first()
-    return (0, None) if row is None else (int(row["version"]), row["folder"])
+        return {}
+    return {r["batch"]: r["folder"] for r in ledger.groupBy("batch").agg(F.min("folder").alias("folder")).collect()}
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current per-cited counts (empty before the first merge)."""
-    _, folder = current_version(spark, store)
-    if folder is None:
+    folders = [f"{store}/counts/{folder}" for folder in _merged(spark, store).values()]
+    if not folders:
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(f"{store}/v/{folder}")
+    return spark.read.schema(STORE_SCHEMA).parquet(*folders).groupBy("cited").agg(F.sum("n").alias("n"))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, store: str, name: str) -> bool:
     """Merges one batch of citation rows into the store; returns False if ``name`` was merged before."""
-    ledger = _ledger(spark, store)
-    if ledger is not None and ledger.where(F.col("batch") == name).limit(1).count() > 0:
+    if name in _merged(spark, store):
         return False
-    version, _ = current_version(spark, store)
-    counts = cite_count(batch).alias("b")
-    old = read_store(spark, store).alias("o")
-    merged = old.join(counts, F.col("o.cited").eqNullSafe(F.col("b.cited")), "full_outer").select(
-        F.coalesce(F.col("o.cited"), F.col("b.cited")).alias("cited"),
-        (F.coalesce(F.col("o.n"), F.lit(0)) + F.coalesce(F.col("b.n"), F.lit(0))).alias("n"),
-    )
     folder = new_attempt()
-    merged.write.mode("errorifexists").parquet(f"{store}/v/{folder}")
-    spark.createDataFrame([(name, version + 1, folder)], LEDGER_SCHEMA).write.mode("errorifexists").parquet(
-        f"{store}/ledger/{name}-{folder}"
-    )
+    cite_count(batch).write.mode("errorifexists").parquet(f"{store}/counts/{folder}")
+    spark.createDataFrame([(name, folder)], LEDGER_SCHEMA).write.mode("errorifexists").parquet(f"{store}/ledger/{name}-{folder}")
     return True

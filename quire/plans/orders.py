@@ -45,8 +45,10 @@ FROM customers c JOIN customer_orders o ON o.c_id = c.c_id
 
 def left_join_customers_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer with each of its orders; customers without orders padded with NULLs."""
-    pairs = joins.equi_join(customers(spark, folder), _order_side(spark, folder), "c_id", "left")
-    return pairs.select("c_id", "name", "phone", "order_name", "price", "date_t")
+    # An inner join can split a customer with very many orders between tasks; a left join can't.
+    pairs = join_customer_orders(spark, folder)
+    order_columns = [F.lit(None).cast(pairs.schema[c].dataType).alias(c) for c in ("order_name", "price", "date_t")]
+    return pairs.unionByName(customers_without_orders(spark, folder).select("*", *order_columns))
 
 
 LEFT_JOIN_CUSTOMERS_ORDERS_SQL = """
@@ -91,7 +93,7 @@ FROM ({CUSTOMER_SPEND_SQL}) ORDER BY total_price DESC, c_id LIMIT 10
 
 def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose id appears on no order (an anti-join; NULL order ids match nothing)."""
-    ids = orders(spark, folder).where(F.col("c_id").isNotNull()).select("c_id")
+    ids = orders(spark, folder).where(F.col("c_id").isNotNull()).select("c_id").distinct()
     return customers(spark, folder).join(ids, "c_id", "left_anti").select("c_id", "name", "phone")
 
 

@@ -57,33 +57,33 @@ def _citing_summary(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for b in batches:
         if b.num_rows == 0:
             continue
-        c = b.column("citing")
+        c = b.column("cited")
         n += b.num_rows
         bmin, bmax = pc.min(c).as_py(), pc.max(c).as_py()
         lo = bmin if lo is None else min(lo, bmin)
         hi = bmax if hi is None else max(hi, bmax)
     yield pa.RecordBatch.from_pydict(
-        {"cited": [key[0].as_py()], "n": [n], "min_citing": [lo], "max_citing": [hi]}, schema=CITING_SUMMARY_SCHEMA
+        {"citing": [key[0].as_py()], "n": [n], "min_cited": [lo], "max_cited": [hi]}, schema=CITING_SUMMARY_SCHEMA
     )
 
 
 CITING_SUMMARY_SCHEMA = pa.schema(
-    [("cited", pa.int64()), ("n", pa.int64()), ("min_citing", pa.int64()), ("max_citing", pa.int64())]
+    [("citing", pa.int64()), ("n", pa.int64()), ("min_cited", pa.int64()), ("max_cited", pa.int64())]
 )
 
 CITING_SUMMARY_SQL = """
-SELECT cited, count(*)::BIGINT AS n, min(citing) AS min_citing, max(citing) AS max_citing
-FROM citations WHERE citing IS NOT NULL AND cited IS NOT NULL GROUP BY cited
+SELECT citing, count(*)::BIGINT AS n, min(cited) AS min_cited, max(cited) AS max_cited
+FROM citations WHERE citing IS NOT NULL AND cited IS NOT NULL GROUP BY citing
 """
 
 
 def user_group_function(spark: SparkSession, folder: str) -> DataFrame:
-    """A per-key user function over all citing patents of each cited patent (count, smallest and
-    largest citing number). The group arrives as Arrow batches, so the most-cited patent streams
-    through bounded memory."""
-    edges = valid_edges(table(spark, folder, "citations")).select("cited", "citing")
+    """A per-key user function over all patents that each patent cites (count, smallest and largest
+    cited number). No patent cites very many others, so no task gets a hot key; groups arrive as
+    Arrow batches all the same."""
+    edges = valid_edges(table(spark, folder, "citations")).select("citing", "cited")
     return custom.reduce_groups_arrow(
-        edges, "cited", _citing_summary, "cited bigint, n bigint, min_citing bigint, max_citing bigint"
+        edges, "citing", _citing_summary, "citing bigint, n bigint, min_cited bigint, max_cited bigint"
     )
 
 

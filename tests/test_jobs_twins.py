@@ -35,6 +35,8 @@ JOBS = [
     (C.citation_year_matrix, C.CITATION_YEAR_MATRIX_SQL),
     (C.assignee_self_citations, C.ASSIGNEE_SELF_CITATIONS_SQL),
     (C.citations_by_class, C.CITATIONS_BY_CLASS_SQL),
+    (C.citation_age_profile, C.CITATION_AGE_PROFILE_SQL),
+    (C.load_citation_text, C.LOAD_CITATION_TEXT_SQL),
     (P.yearly_claim_stats, P.YEARLY_CLAIM_STATS_SQL),
     (P.claims_growth_from_first_year, P.CLAIMS_GROWTH_FROM_FIRST_YEAR_SQL),
     (P.export_yearly_stats_text, P.EXPORT_YEARLY_STATS_TEXT_SQL),

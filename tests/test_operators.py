@@ -174,3 +174,11 @@ def test_number_rows_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7 % 5000).alias("k"))
     rows = ordering.number_rows(df, ["k"], "row_no").collect()
     assert sorted((r["row_no"], r["k"]) for r in rows) == [(i + 1, i) for i in range(5000)]
+
+
+def test_number_rows_keeps_every_row_over_many_sort_partitions(spark):
+    n = 3_000_000
+    df = spark.range(0, n, numPartitions=7).select((F.col("id") * 7 % n).alias("k"), F.col("id").alias("v"))
+    rows = ordering.number_rows(df, ["k"], "row_no")
+    good = F.col("row_no") == F.col("k") + 1
+    assert tuple(rows.agg(F.count(F.lit(1)), F.countDistinct("row_no"), F.count(F.when(good, 1))).first()) == (n, n, n)

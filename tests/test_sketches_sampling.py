@@ -62,12 +62,12 @@ def test_heavy_hitters_laws(spark, small):
         assert abs(est - exact[k]) <= 0.001 * n
 
 
-def test_heavy_hitters_sampled_path(spark):
-    # Ten thousand rows, a sample of about 2,000: the sampled path must still find the two hot values.
-    rows = [(1,)] * 3000 + [(2,)] * 500 + [(i,) for i in range(100, 6600)]
-    df = spark.createDataFrame(rows, "v bigint")
-    got = {r["v"]: r["n_est"] for r in sketches.heavy_hitters(df, "v", 0.04, sample_rows=2000).collect()}
-    assert got == {1: 3000, 2: 500}
+def test_heavy_hitters_among_more_values_than_tracked(spark):
+    other = spark.range(100, 60_100).select(F.col("id").alias("v"))
+    hot = spark.range(12_000).select(F.when(F.col("id") < 9000, 1).otherwise(2).cast("long").alias("v"))
+    got = {r["v"]: r["n_est"] for r in sketches.heavy_hitters(other.union(hot), "v", 0.04).collect()}
+    assert set(got) == {1, 2}
+    assert 9000 <= got[1] <= 9200 and 3000 <= got[2] <= 3200
 
 
 def test_random_sample_laws(spark, small):
@@ -89,6 +89,17 @@ def test_random_sample_laws(spark, small):
         assert pool[t] >= 0
 
 
+def test_random_sample_does_not_depend_on_file_splits(spark, small):
+    found = []
+    for size in ("128m", "16k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found.append(sorted(map(tuple, C.random_sample_citations(spark, small, seed=7).collect()), key=repr))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1]
+
+
 def test_keyed_sample_is_reproducible(spark):
     df = spark.range(2000).select(F.col("id").alias("k"))
     a = {r["k"] for r in records.sample_percent(df, 10, 42, key=["k"]).collect()}

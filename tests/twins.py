@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["citations", "patents", "patent_lines", "customers", "customer_orders", "text_lines", "skip_patterns"]
+TABLES = ["citations", "patents", "patent_lines", "customers", "customer_orders", "text_lines", "skip_patterns", "citation_lines"]
 
 
 def norm(v):
