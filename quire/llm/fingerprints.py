@@ -59,15 +59,17 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(union == 0, 1.0).otherwise(common / union)
 
 
-def with_next(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
-    """Adds ``next_<column>``: the values in the row with the next smaller ``order``, after the last row those of the first.
+def with_next(docs: DataFrame, order: str, columns: list[str], derived: dict[str, Column]) -> DataFrame:
+    """Adds the ``derived`` columns, and ``next_<column>`` for these and ``columns``: the values in the next row.
+
+    The next row is that with the next smaller ``order``, after the last row the first.
 
     Rows are dealt to ranges of ``order``; each range also gets the first row of the range below it, so
     no task sees more than two ranges. Rows with equal ``order`` follow each other in a fixed order.
     """
     low, high, rows = docs.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
     if not rows or low is None:
-        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+        return docs.withColumns(derived).select("*", *[F.col(c).alias(f"next_{c}") for c in (*columns, *derived)])
     buckets = min(MOST_BUCKETS, -(-rows // BUCKET_ROWS))
     width = (high - low) // buckets + 1
     dealt = docs.withColumn("bucket", F.floor((F.coalesce(order, F.lit(low)) - low) / width).cast("long"))
@@ -79,10 +81,11 @@ def with_next(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
         dealt.join(F.broadcast(above), order).withColumn("tie", F.row_number().over(Window.partitionBy(order).orderBy(ties)))
         .where("tie = 1").select(F.col("guest_of").alias("bucket"), order, *columns, F.lit(True).alias("guest"))
     )
-    everyone = dealt.withColumn("guest", F.lit(False)).unionByName(guests, allowMissingColumns=True)
+    # Derived only now, so that they aren't worked out for all rows when the first ones are picked.
+    everyone = dealt.withColumn("guest", F.lit(False)).unionByName(guests, allowMissingColumns=True).withColumns(derived)
     within = Window.partitionBy("bucket").orderBy("guest", F.desc(order), ties)
     return (
-        everyone.withColumns({f"next_{c}": F.lead(c).over(within) for c in columns}).where("NOT guest").drop("guest", "bucket")
+        everyone.withColumns({f"next_{c}": F.lead(c).over(within) for c in (*columns, *derived)}).where("NOT guest").drop("guest", "bucket")
     )
 
 
@@ -95,7 +98,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gives no rows; other columns are ignored; rows that repeat an id stay separate.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = with_next(rows.withColumn("chains", signatures(F.col("text"))), "doc_id", ["text", "chains"])
+    rows = with_next(rows, "doc_id", ["text"], {"chains": signatures(F.col("text"))})
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.left("text", size - half), F.left("next_text", half))
