@@ -138,7 +138,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     gives no rows; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = saved(_signatures(docs, words, percent), "signatures")
+    ends = {"length": F.size("first"), "last": F.try_element_at("first", F.lit(-1))}
+    signed = saved(_signatures(docs, words, percent).withColumns(ends), "signatures")
     filled = signed.where("n > 0")
     # One class per distinct set, one group per size and first shingles.
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first(F.xxhash64("first")).alias("start"))
@@ -159,7 +160,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         .where("members > 1 OR before IS NOT NULL OR after IS NOT NULL")
         .select("shingle", "place", "grp", "hub"), "shared-shingles",
     )
-    size = leaders.select("grp", F.size("first").alias("length"))
+    size = filled.select(F.col("doc_id").alias("grp"), "length")
     # A family has most of its first shingles in common with its hub; what this misses comes in the second turn.
     to_hub = (
         shared.where("grp <> hub").groupBy("grp", "hub").agg(F.count(F.lit(1)).alias("common"))
@@ -172,7 +173,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     member = classes.join(family.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "grp", "n", F.coalesce("component", "id").alias("family")
     )
-    last = filled.select(F.col("doc_id").alias("id"), F.size("first").alias("length"), F.element_at("first", -1).alias("last"))
+    last = filled.select(F.col("doc_id").alias("id"), "length", "last")
     member = saved(member.join(last.withColumnRenamed("id", "grp"), "grp"), "members")
     # Shingles of a set that no other set has among its first ones can't be common before a shared one.
     earlier = F.row_number().over(Window.partitionBy("grp").orderBy("place")) - 1
