@@ -28,7 +28,7 @@ WIDTH = 24
 SINGLE_CLASSES, GROUPED_CLASSES = 96, 32
 KNOWN_INPUTS = 2048
 TOGETHER = 64  # windows scored at once, few enough for the processor's cache
-STEPS, BATCH = 900, 48
+STEPS, BATCH = 2500, 48
 PRIOR = 10.0  # weight of an id's overall share against what followed a class in the sample
 SAMPLE = 800  # training texts for the attention weights; all counts come from all training texts
 COMMON_WORDS = 1 << 17
