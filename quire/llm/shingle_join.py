@@ -8,7 +8,7 @@ Candidates are checked exactly, in two turns. First every group is compared only
 shared shingle, the set with the fewest rarer shingles and so the fewest words of its own. That
 joins most families of copies to their common origin without listing their pairs. Then all pairs
 that share shingles but are not connected yet are listed, filtered by how many first shingles they
-share, and checked. Pairs inside a connected family can't change its extent and are left out.
+share, and checked. Before whole sets are compared, short parity fields tell most unlike pairs. Pairs inside a connected family can't change its extent and are left out.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from quire.llm.text_hash import shingles
 FREQUENT = 1 << 20  # at most so many shingles can exceed a share of 1 / FREQUENT of all
 COUNTED_TOGETHER = 1 << 22
 FILTER_BITS = 1 << 23
+PARITY_BITS = 512
 
 
 def _frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,17 +74,19 @@ def _frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndar
 
 
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n`` and for non-empty sets a digest and the first shingles in the global order."""
+    """``doc_id, n``, a digest and a parity field of the set, and its first shingles in the global order."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, rank = shared.value
         for batch in batches:
-            sizes, digests, firsts = [], [], []
+            sizes, digests, firsts, parities = [], [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), words)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
+                odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
                 order = found >> np.uint64(2)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
@@ -94,14 +97,28 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype("i4")
             first = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts) if firsts else np.zeros(0, "i8")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), first], names=["doc_id", "n", "digest", "first"]
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), first, pa.array(parities, pa.list_(pa.int64()))],
+                names=["doc_id", "n", "digest", "first", "parity"],
             )
 
-    return docs.mapInArrow(sign, "doc_id long, n long, digest binary, first array<long>")
+    return docs.mapInArrow(sign, "doc_id long, n long, digest binary, first array<long>, parity array<long>")
 
 
-def _checked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose parity fields differ in more bits than the sets may have shingles apart.
+
+    A shingle that only one set has flips one bit, so the fields never differ in more bits than that.
+    """
+    a, b = (signed.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("parity").alias(f"parity_{k}")) for k in "ab")
+    differing = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+    most = (F.col("n_a") + F.col("n_b")) * ((100 - percent) / (100 + percent)) + 1e-6
+    return pairs.join(a, "a").join(b, "b").where(apart <= most).select("a", "b").distinct()
+
+
+def _checked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``: document ids) whose whole shingle sets are similar enough."""
+    pairs = saved(_possible(pairs, signed, percent), "possible-pairs")
     spot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # A bit field of fixed size spares most unneeded documents the work; the joins decide.
@@ -149,15 +166,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         classes.where("id = grp").select("grp", "members"), "grp"
     )
     # Similar sizes lie in the same or in neighbouring bands.
-    band = F.floor(F.log(F.col("n").cast("double")) / -math.log(percent / 100)) if percent < 100 else F.col("n")
+    band = F.floor(F.log(F.col("n").cast("double")) / -math.log(percent / 100) + 1e-9) if percent < 100 else F.col("n")
     postings = leaders.select(F.posexplode("first").alias("place", "shingle"), "grp", "n", "members", band.alias("band"))
     line = Window.partitionBy("shingle").orderBy("band", "place", F.xxhash64("grp"), "grp")
     hub = F.first("grp").over(Window.partitionBy("shingle", "band").orderBy("place", F.xxhash64("grp"), "grp"))
     shared = saved(
         postings.repartition("shingle")
-        .withColumns({"before": F.lag("grp").over(line), "after": F.lead("grp").over(line)})
+        .withColumns({"before": F.lag("band").over(line), "after": F.lead("band").over(line)})
         .withColumn("hub", hub)
-        .where("members > 1 OR before IS NOT NULL OR after IS NOT NULL")
+        .where("members > 1 OR before >= band - 1 OR after <= band + 1")
         .select("shingle", "place", "grp", "hub"), "shared-shingles",
     )
     size = filled.select(F.col("doc_id").alias("grp"), "length")
@@ -168,14 +185,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     )
     in_group = classes.where("id <> grp").select(F.col("id").alias("a"), F.col("grp").alias("b"))
     tested = saved(to_hub.unionByName(in_group), "pairs")
-    links = saved(_checked(tested, docs, words, percent), "found-links")
+    links = saved(_checked(tested, docs, filled, words, percent), "found-links")
     family = link_components(links)
     member = classes.join(family.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "grp", "n", F.coalesce("component", "id").alias("family")
     )
     last = filled.select(F.col("doc_id").alias("id"), "length", "last")
     member = saved(member.join(last.withColumnRenamed("id", "grp"), "grp"), "members")
-    # Shingles of a set that no other set has among its first ones can't be common before a shared one.
+    # Shingles of a set that no other set of similar size has among its first ones can't be common before a shared one.
     earlier = F.row_number().over(Window.partitionBy("grp").orderBy("place")) - 1
     listed = (
         shared.select("shingle", "place", "grp", earlier.alias("earlier")).join(member, "grp")
@@ -194,7 +211,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         ).select("shingle", "family_a", "family_b", F.col("least_b").alias("size_b"), F.col("reach_b").alias("most_b")), "family-pairs",
     )
     a, b = (
-        listed.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("family", "id", "earlier", "place", "n", "length", "last")])
+        listed.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("family", "id", "earlier", "place", "n")])
         for k in "ab"
     )
     needed = (F.col("n_a") + F.col("n_b")) * share - 1e-6
@@ -203,11 +220,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     pairs = across.join(a.withColumn("possible_a", F.col("earlier_a") + F.col("n_a") - F.col("place_a")), ["shingle", "family_a"]).where(one_side).join(b, ["shingle", "family_b"]).where(
         (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (possible >= needed)
     )
-    pairs = pairs.groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("common"), *[F.first(f"{c}_{k}").alias(f"{c}_{k}") for c in ("n", "length", "last") for k in "ab"])
+    pairs = pairs.groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("common"))
+    for k in "ab":
+        pairs = pairs.join(member.select(*[F.col(c).alias(f"{c}_{k}") for c in ("id", "n", "length", "last")]), f"id_{k}")
     # Of two sets, the one whose first shingles end earlier lacks those that the other doesn't share.
     missing = F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a") - F.col("length_a")).otherwise(F.col("n_b") - F.col("length_b"))
     rest = saved(pairs.where(missing + F.col("common") >= needed).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "pairs")
-    more = saved(_checked(rest, docs, words, percent), "found-links")
+    more = saved(_checked(rest, docs, filled, words, percent), "found-links")
     final = link_components(links.unionByName(more))
     rooted = classes.join(final.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", F.col("n").alias("n_shingles"), "digest").join(rooted, "digest", "left").select(
