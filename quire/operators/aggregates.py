@@ -117,34 +117,6 @@ def aggregate_by_name(df: DataFrame, key: Keys, outputs: Mapping[str, tuple[str,
     return df.groupBy(*_keys(key)).agg(*exprs)
 
 
-def agg_double_sum(df, key, col):
-    return aggregate_by_name(df, key, {"sum": ("DoubleValueSum", col)})
-
-
-def agg_long_sum(df, key, col):
-    return aggregate_by_name(df, key, {"sum": ("LongValueSum", col)})
-
-
-def agg_long_max(df, key, col):
-    return aggregate_by_name(df, key, {"max": ("LongValueMax", col)})
-
-
-def agg_long_min(df, key, col):
-    return aggregate_by_name(df, key, {"min": ("LongValueMin", col)})
-
-
-def agg_string_max(df, key, col):
-    return aggregate_by_name(df, key, {"max": ("StringValueMax", col)})
-
-
-def agg_string_min(df, key, col):
-    return aggregate_by_name(df, key, {"min": ("StringValueMin", col)})
-
-
-def agg_uniq_count(df, key, col):
-    return aggregate_by_name(df, key, {"n_unique": ("UniqValueCount", col)})
-
-
 def value_histogram(df: DataFrame, key: Keys, col: str) -> DataFrame:
     """Statistics of the frequencies of each value within a key.
 

@@ -221,17 +221,17 @@ def clean_citations(spark: SparkSession, folder: str, out: str | None = None) ->
     )
     tagged = rows.withColumn("reason", reason)
     good, bad = split_by(tagged, F.col("reason").isNull())
-    seen_bad, seen_good, seen_kept = Observation("quarantined"), Observation("valid"), Observation("kept")
+    seen_bad, seen_good = Observation("quarantined"), Observation("valid")
     write_quarantine(bad.observe(seen_bad, F.count(F.lit(1)).alias("n")), f"{base}/quarantine")
+    # Counted behind the shuffle: tasks before it run again when an executor is lost, and would count twice.
     pairs = (
-        good.observe(seen_good, F.count(F.lit(1)).alias("n"))
-        .groupBy("citing", "cited")
+        good.groupBy("citing", "cited")
         .agg(F.count(F.lit(1)).alias("copies"))
+        .observe(seen_good, F.count(F.lit(1)).alias("kept"), F.coalesce(F.sum("copies"), F.lit(0)).alias("valid"))
         .select("citing", "cited")
-        .observe(seen_kept, F.count(F.lit(1)).alias("n"))
     )
     pairs.write.mode("errorifexists").parquet(f"{base}/edges")
-    kept, valid, quarantined = seen_kept.get["n"], seen_good.get["n"], seen_bad.get["n"]
+    kept, valid, quarantined = seen_good.get["kept"], seen_good.get["valid"], seen_bad.get["n"]
     spark.createDataFrame([(kept, valid - kept, quarantined)], "kept bigint, duplicates bigint, quarantined bigint") \
         .write.mode("errorifexists").parquet(f"{base}/report")
     return spark.read.parquet(f"{base}/edges")
