@@ -16,27 +16,32 @@ from quire.llm.shingle_join import similar_documents
 from quire.llm.storage import saved
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+ROW = "row_id"  # another number for every row, as ids can be missing or repeated
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language: texts without letters go, missing language labels are filled in."""
+    """Documents in a language: texts without letters go, missing language labels are filled in.
+
+    Rows are numbered here; the numbers hold once the result is written.
+    """
     found = identify_languages(docs.select(COLUMNS), fit_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS, F.monotonically_increasing_id().alias(ROW))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 percent of its five-word shingles: that with the smallest id."""
-    groups = similar_documents(docs, words=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    groups = similar_documents(docs, words=5, percent=80, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    turn = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)  # documents without id come last
+    kept = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(turn)[ROW].alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(*COLUMNS, ROW)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without passages of 100 bytes or more that occurred earlier; documents of nothing else go."""
-    found = remove_repeats(docs, length=100, as_text=True).select("doc_id", F.col("kept").alias("text"), (F.size("spans") > 0).alias("cut"))
+    found = remove_repeats(docs, length=100, as_text=True, row_col=ROW).select(ROW, F.col("kept").alias("text"), (F.size("spans") > 0).alias("cut"))
     found = found.where(~F.col("cut") | F.col("text").rlike(r"\S"))
-    rest = docs.select("doc_id", "lang", "source")
-    return found.join(rest, "doc_id").withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
+    rest = docs.select(ROW, "doc_id", "lang", "source")
+    return found.join(rest, ROW).withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Removing passages that already occurred, to the byte, across a whole corpus.
 
 A byte goes when it lies in a run of ``length`` bytes that also starts earlier: in a document with a
-smaller id or further up in the same one. Comparing every run with every other would need a sorted
+smaller id or further up in the same one. Every row has a key of its own, so rows that share an id, or
+have none, stay apart. Comparing every run with every other would need a sorted
 list of all suffixes of the corpus. Instead each run is looked up under an anchor, the smallest
 hash among its shorter substrings, which equal runs share wherever they stand. Neighbouring runs
 mostly have the same anchor and travel as one stretch:
@@ -30,7 +31,8 @@ from quire.llm.text_hash import inverse_powers, prefix_hashes, substring_hashes
 ANCHOR = 32
 SEGMENT = 1 << 19  # runs looked at together; their places fit the low bits of the packed minimum
 PLACE = np.uint64((1 << 20) - 1)
-STRETCHES = "anchor long, context long, doc_id long, start long, runs int, lead int"
+STRETCHES = "anchor long, context long, turn long, row long, start long, runs int, lead int"
+LAST = (1 << 63) - 1  # the turn of rows without id
 TOGETHER = 4000  # stretches with one anchor that are sorted together
 SORTED_BYTES = 1 << 21  # contexts sorted in one go
 
@@ -66,28 +68,28 @@ def _repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            keys, parts = [], []
+            for turn, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 data = _bytes_of(text.as_py())
                 if len(data) >= length:
                     parts.append(_stretches(data, length))
-                    ids.append(np.full(len(parts[-1][0]), doc_id))
+                    keys.append(np.tile([[turn], [row]], len(parts[-1][0])))
             if parts:
                 anchor, context, start, runs, lead = (np.concatenate(x) for x in zip(*parts))
-                columns = [anchor.view("i8"), context.view("i8"), np.concatenate(ids), start.astype("i8"), runs.astype("i4"), lead.astype("i4")]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "context", "doc_id", "start", "runs", "lead"])
+                columns = [anchor.view("i8"), context.view("i8"), *np.hstack(keys), start.astype("i8"), runs.astype("i4"), lead.astype("i4")]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "context", "turn", "row", "start", "runs", "lead"])
 
-    line = Window.partitionBy("anchor").orderBy("context", "doc_id", "start")
+    line = Window.partitionBy("anchor").orderBy("context", "turn", "row", "start")
     whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        docs.mapInArrow(cut, STRETCHES)
+        docs.select("turn", "row", "text").mapInArrow(cut, STRETCHES)
         .withColumns({"before": F.lag("context").over(line), "after": F.lead("context").over(line)})
         .where("before IS NOT NULL OR after IS NOT NULL")
         .withColumn("differ", F.first("context").over(whole) != F.last("context").over(whole))
         .withColumn("seen", F.coalesce(F.col("before") == F.col("context"), F.lit(False)))
         .where("seen OR differ")
         .withColumn("blocks", F.ceil(F.count(F.lit(1)).over(whole) / TOGETHER).cast("int"))
-        .select("anchor", "doc_id", "start", "runs", "lead", "seen", "blocks")
+        .select("anchor", "row", "start", "runs", "lead", "seen", "blocks")
     )
 
 
@@ -186,33 +188,33 @@ def _compared(rows: list[dict], length: int) -> pa.RecordBatch:
     begin = np.flatnonzero(edge)
     count = np.diff(np.append(begin, len(place)))
     taken = flags[begin]
-    doc, start = np.array([r["doc_id"] for r in rows]), np.array([r["start"] for r in rows])
-    out = [(doc[row[begin]], start[row[begin]] + place[begin] - base[row[begin]], count, np.zeros(len(begin), "i8"), np.zeros(len(begin), bool))]
+    turn, key, start = (np.array([r[c] for r in rows]) for c in ("turn", "row", "start"))
+    out = [(turn[row[begin]], key[row[begin]], start[row[begin]] + place[begin] - base[row[begin]], count, np.zeros(len(begin), "i8"), np.zeros(len(begin), bool))]
     out = [tuple(c[taken] for c in out[0])]
     pending = np.flatnonzero(~flags & np.array([r["blocks"] > 1 for r in rows])[row])
     if len(pending):
         at = place[pending]
         hashes = substring_hashes(sorter.sums, at, at + length).view("i8")
-        out.append((doc[row[pending]], start[row[pending]] + at - base[row[pending]], np.ones(len(at), "i8"), hashes, np.ones(len(at), bool)))
+        out.append((turn[row[pending]], key[row[pending]], start[row[pending]] + at - base[row[pending]], np.ones(len(at), "i8"), hashes, np.ones(len(at), bool)))
     columns = [np.concatenate(c) for c in zip(*out)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "runs", "hash", "pending"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["turn", "row", "start", "runs", "hash", "pending"])
 
 
 def _later_runs(docs: DataFrame, open_stretches: DataFrame, length: int) -> DataFrame:
-    """``doc_id, start, runs`` of runs that stretches with a common anchor repeat from earlier ones."""
+    """``row, start, runs`` of runs that stretches with a common anchor repeat from earlier ones."""
     fields = ["anchor", "block", "blocks", "start", "runs", "lead"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:
             out = []
-            for doc_id, text, marks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for turn, row, text, marks in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 for m in marks.as_py():
-                    out.append((*(m[f] for f in fields), doc_id, data[m["start"] : m["start"] + m["runs"] + length - 1]))
+                    out.append((*(m[f] for f in fields), turn, row, data[m["start"] : m["start"] + m["runs"] + length - 1]))
             for at in range(0, len(out), 20_000):
                 columns = [pa.array(c, t) for c, t in zip(zip(*out[at : at + 20_000]), types)]
-                yield pa.RecordBatch.from_arrays(columns, names=[*fields, "doc_id", "data"])
+                yield pa.RecordBatch.from_arrays(columns, names=[*fields, "turn", "row", "data"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -227,43 +229,47 @@ def _later_runs(docs: DataFrame, open_stretches: DataFrame, length: int) -> Data
         if waiting:
             yield _compared(waiting, length)
 
-    block = F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks")).cast("int")
-    marks = open_stretches.withColumn("block", block).groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("marks"))
+    block = F.pmod(F.xxhash64("row", "start"), F.col("blocks")).cast("int")
+    marks = open_stretches.withColumn("block", block).groupBy("row").agg(F.collect_list(F.struct(*fields)).alias("marks"))
     runs = (
-        docs.join(marks, "doc_id").select("doc_id", "text", "marks")
-        .mapInArrow(cut, "anchor long, block int, blocks int, start long, runs int, lead int, doc_id long, data binary")
-        .repartition("anchor", "block").sortWithinPartitions("anchor", "block", "doc_id", "start")
-        .mapInArrow(compare, "doc_id long, start long, runs long, hash long, pending boolean")
+        docs.join(marks, "row").select("turn", "row", "text", "marks")
+        .mapInArrow(cut, "anchor long, block int, blocks int, start long, runs int, lead int, turn long, row long, data binary")
+        .repartition("anchor", "block").sortWithinPartitions("anchor", "block", "turn", "row", "start")
+        .mapInArrow(compare, "turn long, row long, start long, runs long, hash long, pending boolean")
     )
     runs = saved(runs, "compared-runs")
     # What the blocks of one anchor hold in common is found by the hash of the whole run.
-    line = Window.partitionBy("hash").orderBy("doc_id", "start")
+    line = Window.partitionBy("hash").orderBy("turn", "row", "start")
     across = runs.where("pending").withColumn("place", F.row_number().over(line)).where("place > 1")
-    return runs.where("NOT pending").select("doc_id", "start", "runs").unionByName(across.select("doc_id", "start", "runs"))
+    return runs.where("NOT pending").select("row", "start", "runs").unionByName(across.select("row", "start", "runs"))
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False
+    docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False, row_col: str | None = None
 ) -> DataFrame:
     """``doc_id, n_bytes, spans, kept``: each text without the bytes of runs that occurred earlier.
 
     ``spans`` lists the removed byte ranges (``start``, ``stop``) and ``kept`` holds the remaining bytes,
     which can begin or end within a character; with ``as_text`` it is a string without such broken characters. Runs are judged on the texts as they came, overlapping
     ones too, and never cross documents. Null and empty texts have no bytes; an empty table gives no
-    rows; other columns are ignored. Ids should be unique: rows that repeat an id lose what any of them repeats.
+    rows; other columns are ignored. Rows that repeat an id stay separate and the first one keeps its text;
+    rows without id come last. ``row_col`` names a stored column with another number for every row, which the
+    result then has too; without it the texts are written once with such numbers.
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    docs = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = (docs if row_col else saved(docs, "numbered-texts")).withColumn("turn", F.coalesce("doc_id", F.lit(LAST)))
     stretches = saved(_repeated_stretches(docs, length), "stretches")
     later = _later_runs(docs, stretches.where("NOT seen"), length)
-    gone = stretches.where("seen").select("doc_id", "start", F.col("runs").cast("long").alias("runs")).unionByName(later)
-    gone = gone.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("runs").alias("runs"))
+    gone = stretches.where("seen").select("row", "start", F.col("runs").cast("long").alias("runs")).unionByName(later)
+    gone = gone.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("runs").alias("runs"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for text, starts, runs in zip(batch.column(1), batch.column(2), batch.column(3)):
+            for text, starts, runs in zip(batch.column(2), batch.column(3), batch.column(4)):
                 data = _bytes_of(text.as_py())
                 sizes.append(len(data))
                 if starts.as_py() is None:
@@ -279,9 +285,10 @@ def remove_repeats(
             ranges = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
             rest = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), ranges, rest], names=["doc_id", "n_bytes", "spans", "kept"]
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), ranges, rest], names=["row", "doc_id", "n_bytes", "spans", "kept"]
             )
 
-    return docs.join(gone, "doc_id", "left").select("doc_id", "text", "starts", "runs").mapInArrow(
-        strip, f"doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept {'string' if as_text else 'binary'}"
+    found = docs.join(gone, "row", "left").select("row", "doc_id", "text", "starts", "runs").mapInArrow(
+        strip, f"row long, doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept {'string' if as_text else 'binary'}"
     )
+    return found.withColumnRenamed("row", row_col) if row_col else found.drop("row")

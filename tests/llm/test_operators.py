@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from quire.llm import attention_lm, fingerprints, language, packing, piece_lattice, repeats, sharding, shingle_join, url_rules, vector_links
 from quire.llm.components import link_components
+from quire.llm.storage import saved
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 VOWELS = {"en": ["th", "on", "er", "in"], "de": ["sch", "ung", "ei", "ü"]}
@@ -74,6 +75,13 @@ def test_repeats(docs, rows, monkeypatch, together):
     assert {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()} == want
 
 
+def test_repeated_rows_and_missing_ids_keep_one_text(spark):
+    long, other, short = text(50), text(51), "short"
+    found = [(1, long), (1, long), (2, short), (2, short), (None, other), (None, other), (None, long)]
+    kept = repeats.remove_repeats(spark.createDataFrame(found, "doc_id long, text string"), as_text=True).collect()
+    assert sorted((r["doc_id"] or 0, r["kept"]) for r in kept) == sorted([(0, ""), (0, ""), (0, other), (1, ""), (1, long), (2, short), (2, short)])
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(0)
     base = rng.standard_normal((40, 8))
@@ -166,3 +174,13 @@ def test_pipeline(spark, docs, rows, scratch):
     docs.write.parquet(os.path.join(scratch, "documents.parquet"))
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()}
     assert {8, 11, 20} <= kept and not kept & {0, 1, 2, 3, 5, 9}
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    same, different, nameless = text(60), [text(61), text(62)], text(63)
+    found = [(1, same), (1, same), (2, different[0]), (2, different[1]), (None, nameless), (None, same)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in found], DOCS)
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = saved(stage(spark, docs, ""), name.replace(" ", "-"))
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect())
+    assert kept == sorted([(0, nameless), (1, same), (2, different[0]), (2, different[1])])
