@@ -2,8 +2,13 @@
 
 The model reads the ids before a place and predicts the class of the next id: frequent ids are
 classes of their own, the others are grouped by the ids they follow. The id within its class goes
-by its count in all training texts and by the class before it. Texts are read in overlapping windows, so that each id is scored
-once and, except at the start of a text, with context before it.
+by its count and by the class before it. All these counts come from all training texts. Texts are
+read in overlapping windows, so that each id is scored once and, except at the start of a text, with
+context before it.
+
+The weights are first trained on one part of the training texts. Then tasks go on from there, each
+with a part of its own, and the mean of their weights is kept. The number of parts grows with the
+training texts.
 
 Beside it stands a plain word model: every word by its count in all training texts. Common words
 are looked up in a table of fixed size; what remains is joined with the full counts.
@@ -11,7 +16,9 @@ are looked up in a table of fixed size; what remains is joined with the full cou
 
 from __future__ import annotations
 
+import copy
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,8 +36,12 @@ SINGLE_CLASSES, GROUPED_CLASSES = 96, 32
 KNOWN_INPUTS = 2048
 TOGETHER = 64  # windows scored at once, few enough for the processor's cache
 STEPS, BATCH = 2500, 48
-PRIOR = 10.0  # weight of an id's overall share against what followed a class in the sample
-SAMPLE = 800  # training texts for the attention weights; all counts come from all training texts
+PRIOR = 10.0  # weight of an id's overall share against what followed a class
+PIECE = 1024  # ids of a text that stay together when texts are dealt to parts
+PART = 1 << 20  # ids in a part, about
+TRAINED = 16  # one part in so many trains the weights
+MORE_STEPS, MORE_RATE = 500, 0.002  # training of each part after the first
+CELLS = 1 << 20  # counts sent together
 COMMON_WORDS = 1 << 17
 COUNTED_WORDS = 400_000
 END = ""  # no word is empty
@@ -44,12 +55,13 @@ def _words(text: str | None) -> list[str]:
 class AttentionModel:
     """One causal attention layer over id embeddings, with its training and its scoring."""
 
-    def __init__(self, counts: np.ndarray, texts: list[np.ndarray], steps: int = STEPS):
+    def __init__(self, counts: np.ndarray, class_of: np.ndarray, following: np.ndarray, stream: np.ndarray, steps: int = STEPS):
+        """``following`` counts each id after each class; ``stream`` has the first part's texts, each with its end."""
         self.end = len(counts) - 1  # the last id marks the end of a text and starts the next
-        self.class_of = self._classes(counts, texts)
-        classes = int(self.class_of.max()) + 1
+        self.class_of = class_of
+        classes = int(class_of.max()) + 1
         smoothed = counts + 0.1
-        self.within = self._within(smoothed / np.bincount(self.class_of, smoothed, classes)[self.class_of], classes, texts)
+        self.within = self._within(smoothed / np.bincount(class_of, smoothed, classes)[class_of], following)
         order = np.argsort(-counts, kind="stable")
         self.input_of = KNOWN_INPUTS + self.class_of
         self.input_of[order[:KNOWN_INPUTS]] = np.arange(min(KNOWN_INPUTS, len(order)))
@@ -57,46 +69,25 @@ class AttentionModel:
         shape = {"embed": (KNOWN_INPUTS + classes, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, classes)}
         self.weights = {n: (rng.standard_normal(s) * (0.5 if n == "embed" else 0.2)).astype("f4") for n, s in shape.items()}
         self.weights |= {"near": np.zeros(WINDOW, "f4"), "bias": np.log(np.bincount(self.class_of, smoothed / smoothed.sum(), classes)).astype("f4")}
-        if texts:
-            self._train(np.concatenate([np.append(t, self.end) for t in texts]), steps, rng)
+        self.train(stream, steps, rng)
 
-    def _classes(self, counts: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
-        """Frequent ids alone, the end alone, the others by k-means over the frequent ids before them."""
-        order = np.argsort(-counts, kind="stable")
-        class_of = np.full(len(counts), SINGLE_CLASSES + GROUPED_CLASSES)
-        single = order[order != self.end][: SINGLE_CLASSES - 1]
-        class_of[single] = np.arange(len(single))
-        class_of[self.end] = SINGLE_CLASSES - 1
-        stream = np.concatenate([np.append(t, self.end) for t in texts]) if texts else np.zeros(0, int)
-        before, after = class_of[stream[:-1]], stream[1:]
-        grouped = class_of[after] >= SINGLE_CLASSES
-        ids, places = np.unique(after[grouped], return_inverse=True)
-        if len(ids) > GROUPED_CLASSES:
-            profile = np.zeros((len(ids), SINGLE_CLASSES + GROUPED_CLASSES + 1), "f4")
-            np.add.at(profile, (places, before[grouped]), 1)
-            profile = np.sqrt(profile / profile.sum(1, keepdims=True))
-            centres = profile[np.argsort(-counts[ids])[:GROUPED_CLASSES]]
-            for _ in range(10):
-                nearest = (profile @ centres.T).argmax(1)
-                sums = np.zeros_like(centres)
-                np.add.at(sums, nearest, profile)
-                centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)
-            class_of[ids] = SINGLE_CLASSES + nearest
-        return np.unique(class_of, return_inverse=True)[1]
-
-    def _within(self, share: np.ndarray, classes: int, texts: list[np.ndarray]) -> np.ndarray:
-        """Log probability of an id within its class after each class: the id's ``share`` in all texts, bent by what followed here."""
-        pairs, totals = np.zeros((classes, len(share)), "f4"), np.zeros((classes, classes), "f4")
-        for ids in texts:
-            line = np.append(ids, self.end)
-            before = self.class_of[np.concatenate([[self.end], ids])]
-            np.add.at(pairs, (before, line), 1)
-            np.add.at(totals, (before, self.class_of[line]), 1)
-        for row, total in zip(pairs, totals):
+    def _within(self, share: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """Log probability of an id within its class after each class: the id's ``share`` overall, bent by what followed."""
+        pairs = following.astype("f4")
+        for row in pairs:
+            total = np.bincount(self.class_of, row, len(pairs))
             row += PRIOR * share
             row /= total[self.class_of] + PRIOR
         return np.log(pairs, out=pairs)
 
+    def flat_weights(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        parts = np.split(flat.astype("f4"), ends[:-1])
+        self.weights = {n: part.reshape(w.shape) for (n, w), part in zip(self.weights.items(), parts)}
+
     def _forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         w, size = self.weights, ids.shape[1]
         hidden = w["embed"][self.input_of[ids]]
@@ -109,7 +100,7 @@ class AttentionModel:
         mixed = hidden + seen @ v
         return hidden, q, k, v, seen, mixed, mixed @ w["out"] + w["bias"]
 
-    def _train(self, stream: np.ndarray, steps: int, rng: np.random.Generator) -> None:
+    def train(self, stream: np.ndarray, steps: int, rng: np.random.Generator, top_rate: float = 0.01) -> None:
         """Adam on random windows of the stream."""
         w = self.weights
         first, second = ({n: np.zeros_like(x) for n, x in w.items()} for _ in range(2))
@@ -138,7 +129,7 @@ class AttentionModel:
                 grad[name] = flat(hidden).T @ flat(x)
             grad["embed"] = np.zeros_like(w["embed"])
             np.add.at(grad["embed"], self.input_of[ids].ravel(), flat(to_hidden))
-            rate = 0.01 * min(1, step / 50) * (1 - step / (steps + 1))
+            rate = top_rate * min(1, step / 50) * (1 - step / (steps + 1))
             for name, g in grad.items():
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.01 * (g * g - second[name])
@@ -171,34 +162,140 @@ class AttentionModel:
         return total / math.log(10)
 
 
-def _counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``word, id, times``: how often each word, or else each subword id, occurs in all of ``docs``."""
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """``word, times``: how often each word occurs in all of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(words: Counter, ids: np.ndarray | None) -> pa.RecordBatch:
-            used = np.flatnonzero(ids) if ids is not None else np.zeros(0, int)
-            columns = [
-                pa.array([*words, *[None] * len(used)], pa.string()),
-                pa.array([*[None] * len(words), *used.tolist()], pa.int64()),
-                pa.array([*words.values(), *(ids[used].tolist() if len(used) else [])], pa.int64()),
-            ]
-            return pa.RecordBatch.from_arrays(columns, names=["word", "id", "times"])
-
-        pieces = word_ids(tokenizer)
-        words, ids = Counter(), np.zeros(pieces.tokenizer.get_vocab_size() + 1, np.int64)
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([*words], pa.string()), pa.array([*words.values()], pa.int64())], names=["word", "times"])
+
+        words = Counter()
         for batch in batches:
             for text in batch.column(0):
-                text = text.as_py() or ""
-                words.update(_words(text))
+                words.update(_words(text.as_py()))
                 words[END] += 1
-                ids += np.bincount(np.frombuffer(pieces.of_text(text), "<u4"), minlength=len(ids))
-                ids[-1] += 1
                 if len(words) > COUNTED_WORDS:
-                    yield counted(words, None)
+                    yield counted()
                     words = Counter()
-        yield counted(words, ids)
+        yield counted()
+
+    return docs.select("text").mapInArrow(count, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
+
+
+def _encoded(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
+    """``spot, ids``: a hash of each text's id, and its subword ids with the end."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, last = word_ids(tokenizer), np.array([end], "<u4").tobytes()
+        for batch in batches:
+            ids = pa.array([pieces.of_text(t.as_py()) + last for t in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["spot", "ids"])
+
+    return docs.select(F.xxhash64("doc_id").alias("spot"), "text").mapInArrow(encode, "spot long, ids binary")
+
+
+def _following(encoded: DataFrame, class_of: np.ndarray) -> np.ndarray:
+    """How often each id follows each class in all texts; the end of a text stands before the next."""
+    shape = int(class_of.max()) + 1, len(class_of)
+    shared = encoded.sparkSession.sparkContext.broadcast(class_of)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        class_of, found = shared.value, np.zeros(shape[0] * shape[1], np.int64)
+        for batch in batches:
+            stream = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4").astype(int)
+            before = class_of[np.concatenate([[shape[1] - 1], stream[:-1]])[: len(stream)]]
+            np.add.at(found, before * shape[1] + stream, 1)
+        used = np.flatnonzero(found)
+        for at in range(0, len(used), CELLS):
+            part = used[at : at + CELLS]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(found[part])], names=["cell", "times"])
+
+    cells = encoded.select("ids").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
+    found = np.zeros(shape[0] * shape[1])
+    found[cells["cell"].to_numpy()] = cells["times"].to_numpy()
+    return found.reshape(shape)
 
-    return docs.select("text").mapInArrow(count, "word string, id long, times long").groupBy("word", "id").agg(F.sum("times").alias("times"))
+
+def _single_classes(counts: np.ndarray) -> np.ndarray:
+    """Frequent ids and the end in classes of their own, all others in one."""
+    order, end = np.argsort(-counts, kind="stable"), len(counts) - 1
+    class_of = np.full(len(counts), SINGLE_CLASSES)
+    single = order[order != end][: SINGLE_CLASSES - 1]
+    class_of[single] = np.arange(len(single))
+    class_of[end] = SINGLE_CLASSES - 1
+    return class_of
+
+
+def _grouped_classes(counts: np.ndarray, class_of: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """``class_of`` with the ids that have no class of their own grouped by k-means over the classes before them."""
+    ids = np.flatnonzero((class_of == SINGLE_CLASSES) & (counts > 0))
+    class_of = np.where(class_of == SINGLE_CLASSES, SINGLE_CLASSES + GROUPED_CLASSES, class_of)
+    if len(ids) > GROUPED_CLASSES:
+        profile = following[:, ids].T.astype("f4")
+        profile = np.sqrt(profile / profile.sum(1, keepdims=True))
+        centres = profile[np.argsort(-counts[ids], kind="stable")[:GROUPED_CLASSES]]
+        for _ in range(10):
+            nearest = (profile @ centres.T).argmax(1)
+            sums = np.zeros_like(centres)
+            np.add.at(sums, nearest, profile)
+            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)
+        class_of[ids] = SINGLE_CLASSES + nearest
+    return np.unique(class_of, return_inverse=True)[1]
+
+
+def _parts(encoded: DataFrame, parts: int, trained: int) -> DataFrame:
+    """``part, pick, ids``: the first ``trained`` of ``parts`` equal parts that pieces of all texts are dealt to."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for spot, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = ids.as_py()
+                for at in range(0, len(ids), 4 * PIECE):
+                    piece = ids[at : at + 4 * PIECE]
+                    pick = zlib.crc32(piece, (spot + at) % 2**32)
+                    if pick * parts >> 32 < trained:
+                        found.append((pick * parts >> 32, pick, piece))
+            if found:
+                columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "pick", "ids"])
+
+    return encoded.mapInArrow(deal, "part long, pick long, ids binary")
+
+
+def _stream(picks: list[int], pieces: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(p for _, p in sorted(zip(picks, pieces))), "<u4").astype(int)
+
+
+def fit_attention(training: DataFrame, tokenizer: str, steps: int = STEPS) -> AttentionModel:
+    """The attention model of all texts of ``training`` (``doc_id, text``)."""
+    size = word_ids(tokenizer).tokenizer.get_vocab_size() + 1
+    encoded = saved(_encoded(training, tokenizer, size - 1), "text-ids")
+    counts = _following(encoded, np.zeros(size, int))[0]
+    single = _single_classes(counts)
+    class_of = _grouped_classes(counts, single, _following(encoded, single))
+    parts = max(1, round(counts.sum() / PART))
+    trained = -(-parts // TRAINED)
+    dealt = saved(_parts(encoded, parts, trained), "training-parts")
+    first = dealt.where("part = 0").select("pick", "ids").toArrow()
+    model = AttentionModel(counts, class_of, _following(encoded, class_of), _stream(first["pick"].to_pylist(), first["ids"].to_pylist()), steps)
+    if trained == 1:
+        return model
+    shared = training.sparkSession.sparkContext.broadcast(model)
+
+    def go_on(part: pa.Table) -> pa.Table:
+        own = copy.copy(shared.value)
+        own.set_weights(own.flat_weights())  # a copy, as the shared ones serve other parts too
+        stream = _stream(part["pick"].to_pylist(), part["ids"].to_pylist())
+        own.train(stream, min(steps, MORE_STEPS), np.random.default_rng(part["part"][0].as_py()), MORE_RATE)
+        flat = own.flat_weights().astype("f8")
+        return pa.table({"place": np.arange(len(flat)), "weight": flat})
+
+    means = dealt.groupBy("part").applyInArrow(go_on, "place long, weight double").groupBy("place").agg(F.avg("weight").alias("weight")).toArrow()
+    flat = np.zeros(len(means))
+    flat[means["place"].to_numpy()] = means["weight"].to_numpy()
+    model.set_weights(flat)
+    return model
 
 
 def score_texts(
@@ -214,23 +311,11 @@ def score_texts(
     path = tokenizer or default_tokenizer()
     pick = lambda df: df.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     docs, training = pick(docs), pick(training)
-    counts = saved(_counts(training, path), "token-counts")
-    words = counts.where("word IS NOT NULL").select("word", "times")
+    words = saved(_word_counts(training), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     # No more than COMMON_WORDS words can each make up more than that share of all.
     common = {r["word"]: r["times"] for r in words.where(F.col("times") > total / COMMON_WORDS).collect()}
-    pieces = word_ids(path)
-    id_counts = np.zeros(pieces.tokenizer.get_vocab_size() + 1)
-    for r in counts.where("id IS NOT NULL").select("id", "times").collect():
-        id_counts[r["id"]] = r["times"]
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([word_ids(path).of_text(t) for t in batch.column(1).to_pylist()], pa.binary())], names=["ids"])
-
-    texts = [np.frombuffer(r["ids"], "<u4").astype(int) for r in sample.mapInArrow(encode, "ids binary").collect()]
-    model = AttentionModel(id_counts, texts, steps)
+    model = fit_attention(training, path, steps)
     shared = docs.sparkSession.sparkContext.broadcast((common, model))
     scale = math.log10(total + 0.1 * (distinct + 1))
 

@@ -163,6 +163,23 @@ def test_text_scores(docs, rows):
     assert all(np.isfinite(r["score"]) and r["score"] < 0 and r["base_score"] < 0 for r in got.values())
 
 
+def test_attention_counts_and_trains_on_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(attention_lm, "PART", 500)  # several parts, whose weights are averaged
+    found = [(i, "alpha beta " * 5 + ("gamma delta" if i % 2 else "gamma omega")) for i in range(1500)]
+    training = spark.createDataFrame(found, "doc_id long, text string")
+    path = packing.default_tokenizer()
+    encoded = attention_lm._encoded(training, path, packing.word_ids(path).tokenizer.get_vocab_size())
+    ids = {w: np.frombuffer(packing.word_ids(path).of_text(w), "<u4") for w in ("gamma", "delta", "omega")}
+    class_of = np.zeros(packing.word_ids(path).tokenizer.get_vocab_size() + 1, int)
+    class_of[ids["gamma"][-1]] = 1
+    after = attention_lm._following(encoded, class_of)[1]
+    assert after[ids["delta"][0]] == after[ids["omega"][0]] == 750 and after.sum() == 1500
+    parts = {r["part"] for r in attention_lm._parts(encoded, 32, 2).collect()}
+    assert parts == {0, 1}
+    model = attention_lm.fit_attention(training, path, steps=20)
+    assert all(np.isfinite(w).all() for w in model.weights.values())
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (shingle_join.similar_documents, repeats.remove_repeats, sharding.shard_by_bytes, packing.pack_documents, fingerprints.compare_with_edits, piece_lattice.encode_pieces):
