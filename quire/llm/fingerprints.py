@@ -4,13 +4,21 @@ Each common word ("the", "von", ...) anchors a chain: the next content words aft
 common words. The hashes of all chains are the fingerprint. Running text is full of anchors while
 headings, menus and other template text hold few, so shared templates weigh little. Everything
 runs as Spark SQL expressions.
+
+Near copies are found across the whole corpus: distinct fingerprints are dealt by their length, as
+alike ones differ little in it, and meet where they share one of their rarest chains.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.llm.components import link_components
+from quire.llm.storage import saved
+
 # The most common function words of English, German, French and Spanish.
 COMMON_WORDS = (
     "a an and are as at be by for from in is it of on or that the this to was with "
@@ -109,3 +117,54 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         as_text(F.col("chains")).alias("fingerprint"), as_text(F.col("edited_chains")).alias("edited_fingerprint"),
         likeness(F.col("chains"), F.col("edited_chains")).alias("near_edited"), likeness(F.col("chains"), F.col("next_chains")).alias("near_next"),
     )
+
+
+def _alike(classes: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: keys of all pairs of ``classes`` (``key, n, chains``) that share ``percent`` hundredths of their chains."""
+    listed = classes.select("key", "n", F.explode("chains").alias("chain"))
+    times = listed.groupBy("chain").agg(F.count(F.lit(1)).alias("times"))
+    rare_first = Window.partitionBy("key").orderBy("times", "chain")
+    # Alike fingerprints share a chain among the rarest of both, and lie in the same or in neighbouring bands.
+    band = F.floor(F.log(F.col("n").cast("double")) / (1e-6 - math.log(percent / 100)))
+    first = saved(
+        listed.join(times, "chain").withColumn("place", F.row_number().over(rare_first) - 1)
+        .where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100))
+        .select("key", "n", "chain", "place", band.alias("band")), "rare-chains",
+    )
+    a, b = (first.select("chain", *[F.col(c).alias(f"{c}_{k}") for c in ("key", "n", "place", "band")]) for k in "ab")
+    a = a.withColumn("band_b", F.explode(F.array("band_a", F.col("band_a") + 1)))
+    most = F.least("place_a", "place_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    pairs = a.join(b, ["chain", "band_b"]).where(
+        ((F.col("band_a") < F.col("band_b")) | (F.col("key_a") < F.col("key_b")))
+        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        & (most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+    ).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    left, right = (classes.select(F.col("key").alias(k), F.col("chains").alias(f"chains_{k}")) for k in "ab")
+    common = F.size(F.array_intersect("chains_a", "chains_b"))
+    union = F.size("chains_a") + F.size("chains_b") - common
+    return pairs.join(left, "a").join(right, "b").where(common * 100 >= union * percent).select("a", "b")
+
+
+def linked_fingerprints(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_links, component_id`` for every row: its near copies in all of ``docs``.
+
+    Two texts link when their fingerprints share at least ``percent`` hundredths of their union.
+    ``n_links`` counts the texts linked to this one, equal ones too; ``component_id`` is the smallest id
+    reachable by links. Texts without chains link with nothing. Rows that repeat an id stay separate; an
+    empty table gives no rows; other columns are ignored.
+    """
+    rows = saved(docs.select(F.col(id_col).cast("long").alias("doc_id"), signatures(F.col(text_col)).alias("chains")), "fingerprints")
+    classes = rows.where(F.size("chains") > 0).groupBy("chains").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    classes = saved(classes.select(F.monotonically_increasing_id().alias("key"), F.size("chains").alias("n"), "chains", "id", "copies"), "fingerprint-classes")
+    links = saved(_alike(classes, percent), "fingerprint-links")
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    others = both.join(classes.select(F.col("key").alias("b"), "copies"), "b").groupBy(F.col("a").alias("key")).agg(F.sum("copies").alias("others"))
+    families = classes.select("key", "id").join(link_components(links).withColumnRenamed("node", "key"), "key", "left")
+    families = saved(families.select("key", "id", F.coalesce("component", "key").alias("family")), "fingerprint-families")
+    lowest = families.groupBy("family").agg(F.min("id").alias("component_id"))
+    known = classes.join(others, "key", "left").join(families.select("key", "family"), "key").join(lowest, "family").select(
+        "chains", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
+    )
+    return rows.join(known, "chains", "left").select(
+        "doc_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "doc_id").alias("component_id")
+    )

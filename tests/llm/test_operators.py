@@ -149,6 +149,18 @@ def test_fingerprints(docs, rows):
     assert got[9]["near_next"] == 1 and all(0 <= r["near_edited"] <= 1 for r in got.values())
 
 
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_linked_fingerprints(spark, rows, percent):
+    base = text(70, 100)
+    found = [(r[0], r[1]) for r in rows] + [(100 + i, " ".join(base.split()[i:])) for i in range(0, 60, 4)] + [(500, base), (500, base)]
+    docs = spark.createDataFrame(found, "doc_id long, text string")
+    sets = [(r[0], set(r[1])) for r in docs.select("doc_id", fingerprints.signatures(docs["text"])).collect()]
+    links = [(i, j) for i, j in combinations(range(len(sets)), 2) if (a := sets[i][1]) and (b := sets[j][1]) and 100 * len(a & b) >= percent * len(a | b)]
+    family = smallest(range(len(sets)), links)  # ids rise with the rows
+    want = sorted((sets[i][0], sum(i in x for x in links), sets[family[i]][0]) for i in range(len(sets)))
+    assert sorted(map(tuple, fingerprints.linked_fingerprints(docs, percent).collect())) == want
+
+
 def test_pieces_round_trip(docs, rows):
     found = piece_lattice.encode_pieces(docs).cache()
     for r in found.collect():
@@ -182,7 +194,7 @@ def test_attention_counts_and_trains_on_all_texts(spark, monkeypatch):
 
 def test_empty_tables(docs):
     none = docs.limit(0)
-    for job in (shingle_join.similar_documents, repeats.remove_repeats, sharding.shard_by_bytes, packing.pack_documents, fingerprints.compare_with_edits, piece_lattice.encode_pieces):
+    for job in (shingle_join.similar_documents, repeats.remove_repeats, sharding.shard_by_bytes, packing.pack_documents, fingerprints.compare_with_edits, fingerprints.linked_fingerprints, piece_lattice.encode_pieces):
         assert job(none).count() == 0
     assert attention_lm.score_texts(none, none, steps=2).count() == 0
 
