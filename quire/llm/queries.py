@@ -18,6 +18,7 @@ from quire.llm import (
     sharding,
     shingle_join,
     url_rules,
+    vector_graph,
     vector_links,
 )
 from quire.sources.tables import read_table
@@ -101,3 +102,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = F.coalesce(_fold("doc_id", 10) == 0, F.lit(False))
     return attention_lm.score_texts(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_graph.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
