@@ -1,5 +1,5 @@
 """Graph operators over an edge list: degrees, inverted adjacency lists, running counts,
-PageRank and connected components.
+PageRank, connected components and core numbers.
 
 Skew: one node may receive a large share of all edges (a patent cited by a tenth of the corpus).
 Degrees are partial-aggregated, so they never move raw rows of a hot key. Operators that must build
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.session import ensure_checkpoint_dir
@@ -270,3 +270,37 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_iter: int = 5
     else:
         raise RuntimeError(f"labels still change after {max_iter} rounds; raise max_iter")
     return labels.select(F.col("id").alias("node"), F.col("label").alias("component"))
+
+
+def core_numbers(links: DataFrame, max_iter: int = 1000, num_partitions: int | None = None, hot_fraction: float = 1e-3) -> DataFrame:
+    """``node, links, core`` over links ``a, b`` that are listed in both directions, each once.
+
+    ``core`` is the largest k for which the node lies in a group whose members all have k links or more
+    inside it. It starts at the number of links; each round sets it to the largest k such
+    that k neighbours have k or more. That never falls below the core number and ends there, in
+    far fewer rounds than removing nodes one layer after another.
+
+    A node's neighbours are counted per value before they meet, so a hub is a short list of values
+    in one task, not its links; hubs send their value through a broadcast, as in :func:`pagerank`.
+    """
+    spark = links.sparkSession
+    nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = _iteration_checkpoint(links)
+    hub_b = F.broadcast(frequent_values(links, "a", hot_fraction))
+    is_hub = F.col("a") == F.col("__hot")
+    from_hubs = _iteration_checkpoint(links.join(hub_b, is_hub, "left_semi").repartition(nparts, "b"), True)
+    from_rest = _iteration_checkpoint(links.join(hub_b, is_hub, "left_anti").repartition(nparts, "a"), True)
+    degrees = links.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links"))
+    state = _iteration_checkpoint(degrees.withColumn("core", F.col("links")))
+    down = Window.partitionBy("node").orderBy(F.desc("core"))
+    for _ in range(max_iter):
+        sent = state.select(F.col("node").alias("a"), "core")
+        hub_sent = sent.join(hub_b, is_hub, "left_semi")
+        offers = from_rest.join(sent, "a").unionByName(from_hubs.join(F.broadcast(hub_sent), "a"))
+        counts = offers.groupBy(F.col("b").alias("node"), "core").agg(F.count(F.lit(1)).alias("n"))
+        reached = counts.select("node", F.least("core", F.sum("n").over(down)).alias("core")).groupBy("node").agg(F.max("core").alias("new"))
+        new = _iteration_checkpoint(state.join(reached, "node").select("node", "links", F.least("core", "new").alias("core"), (F.col("new") < F.col("core")).alias("fell")))
+        state = new.drop("fell")
+        if new.where("fell").isEmpty():
+            return state
+    raise RuntimeError(f"core numbers still change after {max_iter} rounds; raise max_iter")

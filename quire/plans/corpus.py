@@ -7,10 +7,10 @@ are always processed, however long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import is_blank, line_bytes, tokenize
+from quire.functions.text import is_blank, line_bytes, lower, tokenize
 from quire.operators import ordering, sketches, text
 from quire.plans.common import table
 from quire.session import fresh_dir
@@ -185,3 +185,77 @@ FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS w FROM str
       WHERE i = (SELECT count(*) FROM pats))
 GROUP BY w
 """
+
+
+_LOWER_TOKENS = "regexp_extract_all(lower(value), '[^ \\t\\n\\r\\f]+')"
+
+
+def best_lines_for_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every word, the ``k`` lines that a text search would show first.
+
+    The score (BM25) grows with the word's rarity and its occurrences and falls with the line's length.
+    Rarity is the same for all lines of a word. Lines are thus ranked without it, every task passes on its own
+    best ``k`` lines of a word, and only those meet the number of lines that hold it.
+    """
+    lines = text_lines(spark, folder).select("file", "offset", tokenize(lower("value")).alias("words")).withColumn("length", F.size("words"))
+    total, mean = lines.where("length > 0").agg(F.count(F.lit(1)), F.avg("length")).first()
+    found = lines.select("file", "offset", "length", F.explode("words").alias("word")).groupBy("word", "file", "offset", "length").agg(F.count(F.lit(1)).alias("tf"))
+    weight = 2.2 * F.col("tf") / (F.col("tf") + 1.2 * (0.25 + 0.75 * F.col("length") / F.lit(mean)))
+    best = Window.partitionBy("word").orderBy(F.desc("weight"), "file", "offset")
+    top = found.withColumn("weight", weight).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    holding = found.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    rarity = F.log(1 + (F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    return top.join(holding, "word").select("word", "rank", "file", "offset", (rarity * F.col("weight")).alias("score"))
+
+
+BEST_LINES_FOR_WORDS_SQL = f"""
+WITH l AS (SELECT file, "offset", {_LOWER_TOKENS} AS words, len(words) AS length FROM text_lines),
+a AS (SELECT count(*) AS n, avg(length) AS mean FROM l WHERE length > 0),
+t AS (SELECT word, file, "offset", length, count(*) AS tf FROM (SELECT file, "offset", length, unnest(words) AS word FROM l) GROUP BY ALL),
+s AS (
+  SELECT *, 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * length / mean)) AS weight, count(*) OVER (PARTITION BY word) AS df, n FROM t, a
+)
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY weight DESC, file, "offset")::INT AS rank, file, "offset",
+       ln(1 + (n - df + 0.5) / (df + 0.5)) * weight AS score
+FROM s QUALIFY rank <= 10
+"""
+
+
+def word_collocations(spark: SparkSession, folder: str, least: float = 10.83) -> DataFrame:
+    """Word pairs that stand next to each other more often than chance explains.
+
+    The score is the log-likelihood ratio of the pair against independent words; 10.83 is reached by
+    chance once in a thousand. Pairs are counted in the tasks that read them, and words from those counts.
+    """
+    words = text_lines(spark, folder).select(tokenize(lower("value")).alias("w")).where(F.size("w") > 1)
+    pairs = words.select(F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first"), F.slice("w", F.lit(2), F.size("w")).alias("second"))).alias("p"))
+    counts = pairs.groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("n"))
+    total = pairs.count()
+    firsts = counts.groupBy("first").agg(F.sum("n").alias("r"))
+    seconds = counts.groupBy("second").agg(F.sum("n").alias("c"))
+    n, r, c = (F.col(x).cast("double") for x in "nrc")
+
+    def term(seen, expected):
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    score = 2 * (term(n, r * c / total) + term(r - n, r * (total - c) / total) + term(c - n, (total - r) * c / total) + term(total - r - c + n, (total - r) * (total - c) / total))
+    met = counts.where("n >= 2").join(firsts, "first").join(seconds, "second")
+    scored = met.select("first", "second", "n", (r * c / total).alias("expected"), score.alias("score"))
+    return scored.where((F.col("n") > F.col("expected")) & (F.col("score") >= least))
+
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH l AS (SELECT {_LOWER_TOKENS} AS w FROM text_lines),
+p AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM l WHERE len(w) > 1),
+k AS (SELECT first, second, count(*)::DOUBLE AS n FROM p GROUP BY ALL),
+x AS (SELECT *, sum(n) OVER (PARTITION BY first) AS r, sum(n) OVER (PARTITION BY second) AS c, sum(n) OVER () AS t FROM k),
+s AS (
+  SELECT first, second, n::BIGINT AS n, r * c / t AS expected,
+         2 * (n * ln(n / (r * c / t))
+              + CASE WHEN r > n THEN (r - n) * ln((r - n) / (r * (t - c) / t)) ELSE 0 END
+              + CASE WHEN c > n THEN (c - n) * ln((c - n) / ((t - r) * c / t)) ELSE 0 END
+              + CASE WHEN t - r - c + n > 0 THEN (t - r - c + n) * ln((t - r - c + n) / ((t - r) * (t - c) / t)) ELSE 0 END) AS score
+  FROM x
+)
+SELECT first, second, n, expected, score FROM s WHERE n >= 2 AND n > expected AND score >= 10.83
+"""

@@ -7,10 +7,11 @@ strategy choice (broadcast only when the customer side is known to be small).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.dates import parse_day_month_year
+from quire.functions.text import lower, strip
 from quire.operators import joins, ordering
 from quire.operators.validation import repeated_rows, split_by, write_quarantine
 from quire.plans.common import table
@@ -163,3 +164,60 @@ DUPLICATE_ORDER_ROWS_SQL = """
 SELECT c_id, name, price, date_t, count(*)::BIGINT AS copies FROM customer_orders
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def _dated_orders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``order_date`` and other columns of the orders with a valid date."""
+    rows = orders(spark, folder).select(*columns, parse_day_month_year("date_t").alias("order_date"))
+    return rows.where(F.col("order_date").isNotNull())
+
+
+def previous_price_of_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated order with the mean price that its item had on the last earlier day anybody paid one.
+
+    Items are names without surrounding white space, in lower case. Orders are reduced to a price per
+    item and day before days are put in order, so an item that everybody orders is one row per day.
+    """
+    item = lower(strip("name")).alias("item")
+    rows = _dated_orders(spark, folder, "c_id", "name", "price").select("c_id", item, "order_date", "price")
+    days = rows.where(F.col("item").isNotNull()).groupBy("item", "order_date").agg(F.avg("price").alias("mean"))
+    earlier = Window.partitionBy("item").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    paid = F.when(F.col("mean").isNotNull(), F.struct("order_date", "mean"))
+    last = days.select("item", "order_date", F.last(paid, ignorenulls=True).over(earlier).alias("last"))
+    return joins.join_left_outer(rows, last, ["item", "order_date"]).select(
+        "c_id", "item", "order_date", "price", F.col("last.order_date").alias("previous_date"), F.col("last.mean").alias("previous_price")
+    )
+
+
+PREVIOUS_PRICE_OF_ITEM_SQL = f"""
+WITH o AS (
+  SELECT c_id, lower(trim(name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS item, {_VALID_DATE} AS order_date, price FROM customer_orders
+), d AS (SELECT item, order_date AS day, avg(price) AS mean FROM o WHERE price IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL)
+SELECT c_id, o.item, order_date, price, day AS previous_date, mean AS previous_price
+FROM o ASOF LEFT JOIN d ON o.item = d.item AND o.order_date > d.day WHERE order_date IS NOT NULL
+"""
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the customers who first ordered in some month, how many ordered 0, 1, 2, ... months later.
+
+    A customer is reduced to the set of months with an order, however many orders there are.
+    """
+    month = 12 * F.year("order_date") + F.month("order_date") - 1
+    active = _dated_orders(spark, folder, "c_id").where(F.col("c_id").isNotNull()).groupBy("c_id").agg(F.collect_set(month).alias("months"))
+    first = F.array_min("months")
+    pairs = active.select(first.alias("first"), F.explode("months").alias("month"))
+    counts = pairs.groupBy("first", (F.col("month") - F.col("first")).alias("months_after")).agg(F.count(F.lit(1)).alias("n_customers"))
+    # All customers of a cohort order in its first month.
+    everybody = F.max("n_customers").over(Window.partitionBy("first"))
+    cohort = F.date_format(F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)), "yyyy-MM")
+    return counts.select(cohort.alias("cohort"), "months_after", "n_customers", (F.col("n_customers") / everybody).alias("share"))
+
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH o AS (SELECT DISTINCT c_id, date_trunc('month', {_VALID_DATE}) AS m FROM customer_orders WHERE c_id IS NOT NULL AND {_VALID_DATE} IS NOT NULL),
+f AS (SELECT c_id, m, min(m) OVER (PARTITION BY c_id) AS first FROM o),
+n AS (SELECT first, count(DISTINCT c_id) AS n FROM f GROUP BY first)
+SELECT strftime(first, '%Y-%m') AS cohort, datediff('month', first, m)::INT AS months_after, count(*)::BIGINT AS n_customers, count(*) / any_value(n) AS share
+FROM f JOIN n USING (first) GROUP BY first, m
+"""

@@ -5,6 +5,9 @@ import os
 
 import pytest
 
+from quire.plans import citation_graph as G
+from quire.plans import citation_measures as M
+from quire.plans import citation_store as S
 from quire.plans import citations as C
 from quire.plans import corpus as T
 from quire.plans import orders as O
@@ -37,6 +40,17 @@ JOBS = [
     (C.citations_by_class, C.CITATIONS_BY_CLASS_SQL),
     (C.citation_age_profile, C.CITATION_AGE_PROFILE_SQL),
     (C.load_citation_text, C.LOAD_CITATION_TEXT_SQL),
+    (G.related_patents, G.RELATED_PATENTS_SQL),
+    (G.citation_triangles, G.CITATION_TRIANGLES_SQL),
+    (S.add_citation_delivery, S.ADD_CITATION_DELIVERY_SQL),
+    (M.patent_citation_measures, M.PATENT_CITATION_MEASURES_SQL),
+    (M.citation_h_index, M.CITATION_H_INDEX_SQL),
+    (M.citation_impact_by_country, M.CITATION_IMPACT_BY_COUNTRY_SQL),
+    (M.citation_home_bias, M.CITATION_HOME_BIAS_SQL),
+    (O.previous_price_of_item, O.PREVIOUS_PRICE_OF_ITEM_SQL),
+    (O.customer_retention, O.CUSTOMER_RETENTION_SQL),
+    (T.best_lines_for_words, T.BEST_LINES_FOR_WORDS_SQL),
+    (T.word_collocations, T.WORD_COLLOCATIONS_SQL),
     (P.yearly_claim_stats, P.YEARLY_CLAIM_STATS_SQL),
     (P.claims_growth_from_first_year, P.CLAIMS_GROWTH_FROM_FIRST_YEAR_SQL),
     (P.export_yearly_stats_text, P.EXPORT_YEARLY_STATS_TEXT_SQL),
