@@ -1,6 +1,6 @@
 """Similarity join of documents on word shingles, by shared prefixes of grouped shingle sets.
 
-Shingles have one global order: rare ones by hash, then the frequent ones by frequency. Two sets
+Shingles have one global order, from rare to frequent. Two sets
 that are similar enough share a shingle among the first few of both. Documents with equal sets
 count as one; sets with equal size and equal first shingles form a group that is looked up once.
 
@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,59 +27,73 @@ from quire.llm.components import link_components
 from quire.llm.storage import saved
 from quire.llm.text_hash import shingles
 
-FREQUENT = 1 << 20  # at most so many shingles can exceed a share of 1 / FREQUENT of all
-COUNTED_TOGETHER = 1 << 22
+SLOTS = 1 << 24  # bytes in the table of frequencies, whatever the input
+COUNTED_TOGETHER = 1 << 20  # shingles that a task counts before it passes them on
+COUNTED_ROWS = 2000  # documents, more or less, whose shingles are counted in one group
 FILTER_BITS = 1 << 23
 PARITY_BITS = 512
 
 
-def _frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles above the share 1 / FREQUENT of all, sorted, and their rank from rare to common.
+def _frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """How often shingles occur, as a table of ``SLOTS`` small numbers by the first bits of their hash.
 
-    Counts come from all documents; a shingle seen once in some millions of others is not passed on,
-    which can only change the order of shingles and so the speed.
+    0 stands for shingles that occur once. Counts come from all documents. Each task passes on its
+    distinct shingles in packed form, dealt by the same first bits, so a part of the table comes from one
+    group. Where repeated shingles outnumber the slots, the most frequent ones of each part
+    are entered. Shingles that share a slot count as the more frequent one: that, too, only changes
+    their order and so the speed.
     """
+    rows = docs.count()
+    bits = min(SLOTS.bit_length() - 1, max(4, (rows // COUNTED_ROWS).bit_length()))
+    top, low = np.uint64(64 - bits), np.uint64(32 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
             values, times = np.unique(np.concatenate(waiting), return_counts=True)
-            often = times > 1
-            values = np.append(values[often], np.uint64(0)).view(np.int64)
-            times = np.append(times[often], 0)
-            total = np.zeros(len(times), np.int64)
-            total[-1] = sum(map(len, waiting))
-            return pa.RecordBatch.from_arrays([pa.array(values), pa.array(times), pa.array(total)], names=["shingle", "times", "total"])
+            part, short = (values >> top).astype("i4"), (values >> low).astype("u4")
+            cuts = np.flatnonzero(np.diff(part)) + 1
+            once = [x[t == 1].tobytes() for x, t in zip(np.split(short, cuts), np.split(times, cuts))]
+            more = [np.stack([x[t > 1], t[t > 1].astype("u4")]).tobytes() for x, t in zip(np.split(short, cuts), np.split(times, cuts))]
+            return pa.RecordBatch.from_arrays([pa.array(part[np.append(0, cuts)]), pa.array(once, pa.binary()), pa.array(more, pa.binary())], names=["part", "once", "more"])
 
         waiting, size = [], 0
         for batch in batches:
             for text in batch.column(0):
-                waiting.append(shingles(text.as_py(), words))
-                size += len(waiting[-1])
+                found = shingles(text.as_py(), words)
+                waiting += [found] if len(found) else []
+                size += len(found)
                 if size >= COUNTED_TOGETHER:
                     yield counted()
                     waiting, size = [], 0
         if waiting:
             yield counted()
 
-    counts = saved(
-        docs.select("text").mapInArrow(count, "shingle long, times long, total long")
-        .groupBy("shingle").agg(F.sum("times").alias("times"), F.sum("total").alias("total")), "shingle-counts",
-    )
-    total = counts.agg(F.sum("total")).first()[0] or 0
-    rows = counts.where(F.col("times") > max(1, total / FREQUENT)).select("shingle", "times").toPandas()
-    values, times = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["times"].to_numpy(np.int64)
-    rank = np.empty(len(values), np.uint64)
-    rank[np.lexsort((values, times))] = np.arange(len(values), dtype=np.uint64)
-    order = np.argsort(values)
-    return values[order], rank[order]
+    def level(group: pd.DataFrame) -> pd.DataFrame:
+        once = np.frombuffer(b"".join(group["once"]), "u4")
+        more = np.concatenate([np.frombuffer(x, "u4").reshape(2, -1) for x in group["more"]], 1)
+        values, where = np.unique(np.concatenate([once, more[0]]), return_inverse=True)
+        times = np.bincount(where, np.concatenate([np.ones(len(once)), more[1]]))
+        room = SLOTS >> bits
+        often = np.flatnonzero(times > 1)
+        often = often[np.argsort(-times[often], kind="stable")[:room]]
+        slots = np.zeros(room, "u1")
+        np.maximum.at(slots, values[often] // np.uint32(2**32 // room), np.minimum(255, 8 * np.log2(times[often])).astype("u1"))
+        return pd.DataFrame({"part": group["part"].iloc[:1], "slots": [slots.tobytes()]})
+
+    packed = docs.select("text").mapInArrow(count, "part int, once binary, more binary")
+    table = np.zeros((1 << bits, SLOTS >> bits), "u1")
+    for part, slots in packed.groupBy("part").applyInPandas(level, "part int, slots binary").collect():
+        table[part] = np.frombuffer(slots, "u1")
+    return table.ravel()
 
 
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, n``, a digest and a parity field of the set, and its first shingles in the global order."""
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
+    shared = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, words))
+    slot = np.uint64(64 - (SLOTS.bit_length() - 1))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, rank = shared.value
+        levels = shared.value
         for batch in batches:
             sizes, digests, firsts, parities = [], [], [], []
             for text in batch.column(1):
@@ -87,11 +102,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
                 parities.append(np.packbits(odd.astype(bool)).view(np.int64))
-                order = found >> np.uint64(2)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-                    common = frequent[at] == found
-                    order = np.where(common, rank[at] | np.uint64(1 << 62), order)
+                order = (levels[(found >> slot).astype(np.int64)].astype(np.uint64) << np.uint64(54)) | (found & np.uint64(2**54 - 1))
                 length = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 firsts.append(np.sort(np.partition(order, length - 1)[:length] if length else order).view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype("i4")

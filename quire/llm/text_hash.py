@@ -6,8 +6,11 @@ substring by one subtraction and one multiplication with the inverse power.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 
+LONG_WORD = 128  # sums that wrap at 64 bits collide on some regular patterns of a thousand bytes
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -54,9 +57,12 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
     A text of fewer words has one hash, that of all its words; one without words has none.
     """
-    data = b" ".join((text or "").encode("utf-8", "surrogatepass").lower().split())
-    if not data:
+    parts = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    if not parts:
         return np.zeros(0, np.uint64)
+    if max(map(len, parts)) > LONG_WORD:
+        parts = [w if len(w) <= LONG_WORD else blake2b(w).digest().hex().encode() for w in parts]
+    data = b" ".join(parts)
     codes = np.frombuffer(data, np.uint8)
     blanks = np.flatnonzero(codes == 32)
     start, end = np.concatenate([[0], blanks + 1]), np.concatenate([blanks, [len(codes)]])

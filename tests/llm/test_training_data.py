@@ -49,6 +49,15 @@ def test_components(spark):
     assert {r["node"]: r["component"] for r in link_components(links).collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 9: 1, 20: 20, 21: 20}
 
 
+def test_long_regular_words_do_not_collide(spark):
+    word = "a"
+    while len(word) < 2048:  # the same letters in an order that fools sums of powers
+        word += word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word)], "doc_id long, text string")
+    found = shingle_join.similar_documents(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 2, 3: 1}
+
+
 def test_similar_documents(docs, rows):
     def shingles(t):
         w = (t or "").lower().split()
