@@ -34,7 +34,7 @@ PLACE = np.uint64((1 << 20) - 1)
 STRETCHES = "anchor long, context long, turn long, row long, start long, runs int, lead int"
 LAST = (1 << 63) - 1  # the turn of rows without id
 TOGETHER = 4000  # stretches with one anchor that are sorted together
-SORTED_BYTES = 1 << 21  # contexts sorted in one go
+SORTED_BYTES = 1 << 18  # contexts sorted in one go
 
 
 def _stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
