@@ -9,12 +9,13 @@ ever overwritten or deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quire.plans.citations import cite_count
-from quire.streaming.tables import new_attempt
 
 LEDGER_SCHEMA = "batch string, folder string"
 STORE_SCHEMA = "cited bigint, n bigint"
@@ -41,7 +42,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, store: str, name: str) ->
     """Merges one batch of citation rows into the store; returns False if ``name`` was merged before."""
     if name in _merged(spark, store):
         return False
-    folder = new_attempt()
+    folder = uuid.uuid4().hex
     cite_count(batch).write.mode("errorifexists").parquet(f"{store}/counts/{folder}")
     spark.createDataFrame([(name, folder)], LEDGER_SCHEMA).write.mode("errorifexists").parquet(f"{store}/ledger/{name}-{folder}")
     return True

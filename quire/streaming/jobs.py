@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quire.functions.dates import parse_day_month_year
 from quire.operators import text
-from quire.sources.delimited import parse_patent_lines
-from quire.streaming.tables import compact, read_batches, read_delta_log, read_upsert_log, upsert_writer, write_batch
+from quire.sources.delimited import PATENT_SCHEMA, parse_patent_lines
+from quire.streaming.tables import append_batch, append_counted, counted_rows, latest_values, summed_values
 
 LINES_SCHEMA = "file string, offset bigint, value string"
 CITATIONS_SCHEMA = "citing bigint, cited bigint"
@@ -40,20 +40,16 @@ def _run(writer, checkpoint: str, available_now: bool, query_name: str | None =
 
 def stream_word_count(spark: SparkSession, source: str, checkpoint: str, result: str,
                       files_per_batch: int = 1, available_now: bool = True):
-    """Token counts over all lines that arrive in ``source``; changed counts are upserted into the
-    result table after each batch. Counting state lives in the checkpoint's state store."""
+    """Token counts over all lines that arrive in ``source``; changed counts are appended to the
+    result table after each batch, and the latest one of a word counts. Counting state lives in the checkpoint's state store."""
     lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
     counts = text.word_count(lines, "value")
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_writer(result))
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, i: append_batch(batch, result, i))
     return _run(writer, checkpoint, available_now)
 
 
 def word_count_result(spark: SparkSession, result: str) -> DataFrame:
-    return read_upsert_log(spark, result, ["word"], "word string, n bigint")
-
-
-def compact_word_count(spark: SparkSession, result: str) -> int | None:
-    return compact(spark, result, ["word"], "word string, n bigint")
+    return latest_values(spark, result, "word", "word string, n bigint")
 
 
 def stream_cite_count(spark: SparkSession, source: str, checkpoint: str, result: str,
@@ -62,35 +58,31 @@ def stream_cite_count(spark: SparkSession, source: str, checkpoint: str, result:
     NULL cited are not counted, late rows count like any other."""
     rows = _source(spark, source, CITATIONS_SCHEMA, files_per_batch).where(F.col("cited").isNotNull())
     counts = rows.groupBy("cited").agg(F.count(F.col("citing")).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_writer(result))
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, i: append_batch(batch, result, i))
     return _run(writer, checkpoint, available_now)
 
 
 def cite_count_result(spark: SparkSession, result: str) -> DataFrame:
-    return read_upsert_log(spark, result, ["cited"], "cited bigint, n bigint")
-
-
-def compact_cite_count(spark: SparkSession, result: str) -> int | None:
-    return compact(spark, result, ["cited"], "cited bigint, n bigint")
+    return latest_values(spark, result, "cited", "cited bigint, n bigint")
 
 
 def stream_orders_per_day(spark: SparkSession, source: str, checkpoint: str, result: str, quarantine: str,
                           files_per_batch: int = 1, available_now: bool = True):
     """Daily order count and revenue over arriving order rows.
 
-    Each batch sets its invalid-date rows aside in the quarantine and appends its per-day
-    increments to a delta log, so a row dated long before its neighbours still lands in its own
+    Each batch sets its invalid-date rows aside in the quarantine and appends what it adds to each
+    day to the result, so a row dated long before its neighbours still lands in its own
     day and no aggregation state has to be kept or expired.
     """
     rows = _source(spark, source, ORDERS_SCHEMA, files_per_batch)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("order_date", parse_day_month_year("date_t"))
-        write_batch(dated.where(F.col("order_date").isNull()).drop("order_date"), quarantine, batch_id)
+        append_counted(dated.where(F.col("order_date").isNull()).drop("order_date"), quarantine, batch_id)
         daily = dated.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(
             F.count(F.lit(1)).alias("n_orders"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
         )
-        write_batch(daily, result, batch_id)
+        append_batch(daily, result, batch_id)
 
     return _run(rows.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
@@ -99,36 +91,36 @@ ORDERS_PER_DAY_RESULT = "order_date date, n_orders bigint, revenue double"
 
 
 def quarantined_orders(spark: SparkSession, quarantine: str) -> DataFrame:
-    return read_batches(spark, quarantine, ORDERS_SCHEMA).drop("batch_id")
+    return counted_rows(spark, quarantine, ORDERS_SCHEMA)
 
 
 def orders_per_day_result(spark: SparkSession, result: str) -> DataFrame:
-    return read_delta_log(spark, result, ["order_date"], ORDERS_PER_DAY_RESULT, ["n_orders", "revenue"])
+    return summed_values(spark, result, "order_date", ORDERS_PER_DAY_RESULT, ["n_orders", "revenue"])
 
 
-def compact_orders_per_day(spark: SparkSession, result: str) -> int | None:
-    return compact(spark, result, ["order_date"], ORDERS_PER_DAY_RESULT, ["n_orders", "revenue"])
+DELIVERY = "source string, delivery string, delivered timestamp"
 
 
 def incremental_patent_load(spark: SparkSession, source: str, checkpoint: str, table: str,
                             files_per_batch: int = 1, available_now: bool = True):
-    """Appends newly delivered raw patent files to the typed patent table, each file once.
+    """Appends newly delivered raw patent files to the typed patent table.
 
-    The file source records which delivery files each batch read in the checkpoint, and the batch
-    writes its rows as a recorded attempt of that batch (a replay writes a newer attempt, and only
-    the newest counts): files and rows are committed together, and a restart after a stop neither
-    skips nor repeats a file.
+    ``source`` matches folders, one per delivery. Spark's file source and file sink record what was read
+    and written together, so a restart after a stop neither skips nor repeats rows. Each row names its
+    source file and delivery, by which :func:`patent_table` tells a file that was delivered again.
     """
-    lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_patent_lines(batch, keep=("file",)).withColumnRenamed("file", "source")
-        write_batch(parsed, table, batch_id)
-
-    return _run(lines.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+    lines = _source(spark, source, LINES_SCHEMA, files_per_batch).select(
+        "value", F.col("file").alias("source"), F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("delivery"),
+        F.col("_metadata.file_modification_time").alias("delivered"),
+    )
+    parsed = parse_patent_lines(lines, keep=("source", "delivery", "delivered"))
+    return _run(parsed.writeStream.format("parquet").option("path", table), checkpoint, available_now)
 
 
 def patent_table(spark: SparkSession, table: str) -> DataFrame:
-    from quire.sources.delimited import PATENT_SCHEMA
-
-    return read_batches(spark, table, f"source string, {PATENT_SCHEMA}")
+    """The loaded rows. Of a source file that came with several deliveries, the first one counts."""
+    rows = spark.read.schema(f"{DELIVERY}, {PATENT_SCHEMA}").parquet(table)
+    first = rows.groupBy("source", "delivery").agg(F.min("delivered").alias("delivered")).groupBy("source").agg(
+        F.min(F.struct("delivered", "delivery")).alias("first")
+    )
+    return rows.join(first.select("source", F.col("first.delivery").alias("delivery")), ["source", "delivery"]).drop("delivery", "delivered")

@@ -1,145 +1,46 @@
-"""Result tables kept up to date by streaming jobs, without a transactional table format.
+"""Result tables of streaming jobs: plain Parquet folders that every micro-batch appends to.
 
-Each micro-batch writes its rows into a new attempt folder ``<table>/batch_id=<id>/attempt=<a>``
-and then records the attempt in ``<table>/_commits``. A batch replayed after a failure writes a
-new attempt; readers take, per batch, the newest recorded attempt, so every batch counts exactly
-once whatever the retries, and nothing is ever deleted or overwritten. Attempt names start with
-the time in nanoseconds, so they sort by age.
-
-Two table kinds build on this:
-
-* an *upsert log*: each batch writes the new value of every key it changed; the current table is
-  the row of each key from its latest batch;
-* a *delta log*: each batch writes per-key increments; the current table is their per-key sum.
-
-Compaction folds every batch up to some id into a snapshot folder below ``<table>/_snapshot``
-(folders starting with ``_`` are skipped when Spark lists the batch folders) and records it with
-its batch id. Readers combine the newest recorded snapshot with the batches after it, so reads stay
-proportional to the table plus the recent batches, however long the job runs.
+Rows carry the number of their batch. A batch that runs again after a failure writes the same rows
+under the same number, and readers take each key of a batch once. Retries therefore change
+nothing, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-COMMITS_SCHEMA = "batch_id bigint, attempt string"
-SNAPSHOTS_SCHEMA = "upto bigint, folder string"
-
-
-def new_attempt() -> str:
-    """A unique folder name that sorts by creation time (nanoseconds, then a random suffix)."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def _root(table_dir: str) -> str:
-    return table_dir.rstrip("/")
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> str:
-    """Writes one batch as a new attempt, then records the attempt; returns the attempt name."""
-    attempt = new_attempt()
-    root = _root(table_dir)
-    df.write.mode("errorifexists").parquet(f"{root}/batch_id={int(batch_id)}/attempt={attempt}")
-    df.sparkSession.createDataFrame([(int(batch_id), attempt)], COMMITS_SCHEMA).write.mode("errorifexists") \
-        .parquet(f"{root}/_commits/{int(batch_id):012d}-{attempt}")
-    return attempt
-
-
-def upsert_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending a batch's changed rows to an upsert log."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
-
-    return write
-
-
-def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    """(batch id, folder) of the newest recorded snapshot, if any."""
-    marks = _read_or_none(spark, SNAPSHOTS_SCHEMA, f"{_root(table_dir)}/_snapshot/done")
-    if marks is None:
-        return None
-    row = marks.orderBy(F.col("upto").desc(), F.col("folder").desc()).first()
-    return None if row is None else (int(row["upto"]), row["folder"])
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """Rows of the newest recorded attempt of every batch, with their ``batch_id``."""
-    root = _root(table_dir)
-    rows = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(root)
-    commits = _read_or_none(spark, COMMITS_SCHEMA, f"{root}/_commits")
-    if commits is None:
-        return rows.limit(0).drop("attempt")
-    newest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(newest, ["batch_id", "attempt"], "left_semi").drop("attempt")
-
 
-def _rows(spark: SparkSession, table_dir: str, schema: str, through: int | None = None) -> DataFrame:
-    """Snapshot rows (as batch ``upto``) plus the batches after it, up to ``through`` if given."""
-    log = read_batches(spark, table_dir, schema)
-    if through is not None:
-        log = log.where(F.col("batch_id") <= through)
-    snap = _latest_snapshot(spark, table_dir)
-    if snap is None:
-        return log
-    upto, folder = snap
-    rows = spark.read.schema(schema).parquet(f"{_root(table_dir)}/_snapshot/{folder}")
-    return rows.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(log.where(F.col("batch_id") > upto))
 
+def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
 
-def _latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    values = [c for c in rows.columns if c not in (*key, "batch_id")]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
-    return latest.select(*key, *[F.col("__row")[c].alias(c) for c in values])
 
+def _rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
 
-def _sums(rows: DataFrame, key: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])
 
+def latest_values(spark: SparkSession, table: str, key: str, schema: str) -> DataFrame:
+    """Per ``key`` the row of its latest batch, where batches write the new value of all they change."""
+    rows = _rows(spark, table, schema)
+    values = [c for c in rows.columns if c not in (key, "batch_id")]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+    return latest.select(key, *(F.col("row")[c].alias(c) for c in values))
 
-def read_upsert_log(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str) -> DataFrame:
-    """The current rows of an upsert log: per key, the row written by the latest batch."""
-    return _latest_per_key(_rows(spark, table_dir, schema), key)
 
+def summed_values(spark: SparkSession, table: str, key: str, schema: str, sums: Sequence[str]) -> DataFrame:
+    """Per ``key`` the sums over all batches, where batches write what they add to each key."""
+    once = _rows(spark, table, schema).groupBy(key, "batch_id").agg(*(F.max(c).alias(c) for c in sums))
+    return once.groupBy(key).agg(*(F.sum(c).alias(c) for c in sums))
 
-def read_delta_log(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str,
-                   sums: Sequence[str]) -> DataFrame:
-    """The current rows of a delta log: per key, the sum of every batch's increments."""
-    return _sums(_rows(spark, table_dir, schema), key, sums)
 
+def append_counted(df: DataFrame, table: str, batch_id: int) -> None:
+    """Appends rows that may repeat: each once, with the number of its copies."""
+    append_batch(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")), table, batch_id)
 
-def compact(spark: SparkSession, table_dir: str, key: Sequence[str], schema: str,
-            sums: Sequence[str] | None = None) -> int | None:
-    """Folds the table through its newest batch into a snapshot; returns that batch id, or None
-    when there is nothing new. ``sums`` marks a delta log (per-key sums), otherwise an upsert log.
 
-    Only batches up to the chosen id are read, so batches landing meanwhile stay outside the
-    snapshot. Batch folders are never removed; the snapshot only makes reads cheaper.
-    """
-    commits = _read_or_none(spark, COMMITS_SCHEMA, f"{_root(table_dir)}/_commits")
-    if commits is None:
-        return None
-    upto = commits.agg(F.max("batch_id")).first()[0]
-    snap = _latest_snapshot(spark, table_dir)
-    if upto is None or (snap is not None and snap[0] >= upto):
-        return None
-    rows = _rows(spark, table_dir, schema, through=int(upto))
-    current = _sums(rows, key, sums) if sums else _latest_per_key(rows, key)
-    folder = new_attempt()
-    current.write.mode("errorifexists").parquet(f"{_root(table_dir)}/_snapshot/{folder}")
-    spark.createDataFrame([(int(upto), folder)], SNAPSHOTS_SCHEMA).write.mode("errorifexists") \
-        .parquet(f"{_root(table_dir)}/_snapshot/done/{folder}")
-    return int(upto)
+def counted_rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows that :func:`append_counted` wrote, with their repeats."""
+    once = _rows(spark, table, f"{schema}, copies bigint").distinct()
+    return once.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies", "batch_id")

@@ -3,8 +3,7 @@ nothing is read or counted twice."""
 
 import os
 
-
-from quire.streaming import jobs
+from quire.streaming import jobs, tables
 
 
 def deliver(spark, rows, schema, folder, name):
@@ -15,8 +14,6 @@ def test_word_count_stream_restart(spark, scratch):
     landing, ck, res = (os.path.join(scratch, x) for x in ("in", "ck", "res"))
     deliver(spark, [("f", 0, "a b a"), ("f", 6, "")], jobs.LINES_SCHEMA, landing, "d1")
     jobs.stream_word_count(spark, f"{landing}/*", ck, res)
-    assert jobs.compact_word_count(spark, res) is not None
-    assert jobs.compact_word_count(spark, res) is None
     deliver(spark, [("g", 0, "b\tc"), ("g", 4, None)], jobs.LINES_SCHEMA, landing, "d2")
     jobs.stream_word_count(spark, f"{landing}/*", ck, res)
     jobs.stream_word_count(spark, f"{landing}/*", ck, res)
@@ -38,16 +35,11 @@ def test_orders_per_day_late_rows_and_quarantine(spark, scratch):
     landing, ck, res, q = (os.path.join(scratch, x) for x in ("in", "ck", "res", "q"))
     deliver(spark, [(1, "a", 2.0, "05-Mar-2009"), (2, "b", None, "bad")], jobs.ORDERS_SCHEMA, landing, "d1")
     jobs.stream_orders_per_day(spark, f"{landing}/*", ck, res, q)
-    jobs.compact_orders_per_day(spark, res)
     # A row dated long before its neighbours arrives late.
     deliver(spark, [(3, "c", 1.5, "05-mar-2009"), (4, "d", 1.0, "01-Jan-2008")], jobs.ORDERS_SCHEMA, landing, "d2")
     jobs.stream_orders_per_day(spark, f"{landing}/*", ck, res, q)
     got = {str(r["order_date"]): (r["n_orders"], r["revenue"]) for r in jobs.orders_per_day_result(spark, res).collect()}
     assert got == {"2009-03-05": (2, 3.5), "2008-01-01": (1, 1.0)}
-    # Compacting again folds the second wave in without counting the first twice.
-    jobs.compact_orders_per_day(spark, res)
-    again = {str(r["order_date"]): (r["n_orders"], r["revenue"]) for r in jobs.orders_per_day_result(spark, res).collect()}
-    assert again == got
     assert jobs.quarantined_orders(spark, q).count() == 1
 
 
@@ -63,16 +55,26 @@ def test_incremental_patent_load_each_file_once(spark, scratch):
     assert rows == sorted([("a.txt", 1, 5.0), ("b.txt", 2, None), ("b.txt", None, None)], key=repr)
 
 
+def test_file_delivered_twice_counts_once(spark, scratch):
+    landing, ck, table = (os.path.join(scratch, x) for x in ("in", "ck", "table"))
+    lines = [("a.txt", i, f"{i},1990,,,\"US\",,,,5") for i in range(20)]
+    spark.createDataFrame(lines, jobs.LINES_SCHEMA).repartition(3).write.parquet(f"{landing}/d1")
+    jobs.incremental_patent_load(spark, f"{landing}/*", ck, table)
+    deliver(spark, lines + [("b.txt", 0, "99")], jobs.LINES_SCHEMA, landing, "d2")
+    jobs.incremental_patent_load(spark, f"{landing}/*", ck, table)
+    assert sorted((r["source"], r["patent"]) for r in jobs.patent_table(spark, table).collect()) == [("a.txt", i) for i in range(20)] + [("b.txt", 99)]
+
+
 def test_replayed_batch_counts_once(spark, scratch):
-    from quire.streaming import tables
-
-    res = os.path.join(scratch, "res")
-    first = spark.createDataFrame([("a", 1)], "word string, n bigint")
-    tables.write_batch(first, res, 0)
-    # The same batch replayed after a failure, now with the complete rows.
-    tables.write_batch(spark.createDataFrame([("a", 2), ("b", 1)], "word string, n bigint"), res, 0)
-    tables.write_batch(spark.createDataFrame([("b", 3)], "word string, n bigint"), res, 1)
-    got = {r["word"]: r["n"] for r in tables.read_upsert_log(spark, res, ["word"], "word string, n bigint").collect()}
-    assert got == {"a": 2, "b": 3}
-    sums = {r["word"]: r["n"] for r in tables.read_delta_log(spark, res, ["word"], "word string, n bigint", ["n"]).collect()}
-    assert sums == {"a": 2, "b": 4}
+    schema = "word string, n bigint"
+    values, sums, rows = (os.path.join(scratch, x) for x in ("values", "sums", "rows"))
+    first = spark.createDataFrame([("a", 2), ("b", 1)], schema)
+    for path in (values, sums):
+        tables.append_batch(first.limit(1), path, 0)  # all that a stopped run wrote
+        tables.append_batch(first, path, 0)
+        tables.append_batch(spark.createDataFrame([("b", 3)], schema), path, 1)
+    assert {tuple(r) for r in tables.latest_values(spark, values, "word", schema).collect()} == {("a", 2), ("b", 3)}
+    assert {tuple(r) for r in tables.summed_values(spark, sums, "word", schema, ["n"]).collect()} == {("a", 2), ("b", 4)}
+    for _ in range(2):
+        tables.append_counted(first.union(first.limit(1)), rows, 0)
+    assert sorted(tuple(r) for r in tables.counted_rows(spark, rows, schema).collect()) == [("a", 2), ("a", 2), ("b", 1)]
