@@ -91,10 +91,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's three best segmentations into pieces, with the text that the best one spells."""
-    found = piece_lattice.encode_pieces(read_table(spark, folder, "documents"), n=3)
-    digests = F.transform("nbest", lambda x: F.struct(x["score"].alias("score"), x["n_pieces"].alias("n_pieces"), F.crc32(x["ids"]).alias("ids_crc32")))
-    restored = piece_lattice.decode_pieces(found.select("doc_id", digests.alias("nbest"), F.get("nbest", 0)["ids"].alias("ids")))
-    return restored.select("doc_id", "nbest", F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+    return piece_lattice.digest_pieces(read_table(spark, folder, "documents"), n=3)
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Most running text consists of words seen before, so ids are looked up word by word; new words in
 Latin script are merged by tiktoken from the tokenizer's own vocabulary, all others by the tokenizer
-itself. The ids equal those of encoding the text as a whole.
+itself. The ids equal those of encoding the text as a whole; texts that spell a special token are.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
+        self.tokenizer.encode_special_tokens = True  # words are plain text
         letters, ranks = _byte_of_letter(), {}
         with open(path, encoding="utf-8") as f:
             vocabulary = json.load(f)["model"]["vocab"]
@@ -67,6 +68,11 @@ class WordIds(dict):
         return found
 
     def of_text(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            self.tokenizer.encode_special_tokens = False
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.tokenizer.encode_special_tokens = True
+            return np.array(ids, "<u4").tobytes()
         try:
             text.encode("latin-1")
             text = text.lower()  # the tokenizer ignores case; fewer distinct words to remember

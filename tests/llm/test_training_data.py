@@ -1,6 +1,7 @@
 """Each operator against a brute-force version, a round trip or held-out rows, over small tables
 built here. All texts are made up for these tests."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -8,11 +9,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quire.llm import attention_lm, fingerprints, language, packing, piece_lattice, repeats, sharding, shingle_join, url_rules, vector_links
 from quire.llm.components import link_components
 from quire.llm.storage import saved
+from quire.llm.word_pieces import word_ids
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 VOWELS = {"en": ["th", "on", "er", "in"], "de": ["sch", "ung", "ei", "ü"]}
@@ -170,6 +173,24 @@ def test_linked_fingerprints(spark, rows, percent):
     assert sorted(map(tuple, fingerprints.linked_fingerprints(docs, percent).collect())) == want
 
 
+def test_digested_pieces_equal_encoded_ones(docs):
+    ids = {r["doc_id"]: r["nbest"] and [(x["score"], x["n_pieces"], zlib.crc32(x["ids"])) for x in r["nbest"]] for r in piece_lattice.encode_pieces(docs).collect()}
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    for r in piece_lattice.digest_pieces(docs).collect():
+        assert (r["nbest"] and [tuple(x) for x in r["nbest"]]) == ids[r["doc_id"]]
+        text = texts[r["doc_id"]]
+        assert r["decoded_sha256"] == (None if text is None else hashlib.sha256(text.encode()).hexdigest())
+
+
+def test_ids_equal_those_of_the_tokenizer(rows):
+    path = packing.default_tokenizer()
+    plain = Tokenizer.from_file(path)
+    special = [t.content for t in plain.get_added_tokens_decoder().values()]
+    texts = [r[1] or "" for r in rows] + [f"Ends here. {token} New text, {token}{token}" for token in special]
+    for text in texts:
+        assert np.frombuffer(word_ids(path).of_text(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_round_trip(docs, rows):
     found = piece_lattice.encode_pieces(docs).cache()
     for r in found.collect():
