@@ -7,8 +7,8 @@ read in overlapping windows, so that each id is scored once and, except at the s
 context before it.
 
 The weights are first trained on one part of the training texts. Then tasks go on from there, each
-with a part of its own, and the mean of their weights is kept. The number of parts grows with the
-training texts.
+with a part of its own, and the mean of their weights is kept. All training texts are dealt to parts,
+whose number grows with them.
 
 Beside it stands a plain word model: every word by its count in all training texts. Common words
 are looked up in a table of fixed size; what remains is joined with the full counts.
@@ -39,9 +39,8 @@ STEPS, BATCH = 2500, 48
 PRIOR = 10.0  # weight of an id's overall share against what followed a class
 PIECE = 1024  # ids of a text that stay together when texts are dealt to parts
 PART = 1 << 20  # ids in a part, about
-TRAINED = 16  # one part in so many trains the weights
 MORE_STEPS, MORE_RATE = 500, 0.002  # training of each part after the first
-CELLS = 1 << 20  # counts sent together
+CELLS = 1 << 20  # ids counted together
 COMMON_WORDS = 1 << 17
 COUNTED_WORDS = 400_000
 END = ""  # no word is empty
@@ -200,15 +199,15 @@ def _following(encoded: DataFrame, class_of: np.ndarray) -> np.ndarray:
     shared = encoded.sparkSession.sparkContext.broadcast(class_of)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        class_of, found = shared.value, np.zeros(shape[0] * shape[1], np.int64)
+        class_of, last = shared.value, shape[1] - 1
         for batch in batches:
-            stream = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4").astype(int)
-            before = class_of[np.concatenate([[shape[1] - 1], stream[:-1]])[: len(stream)]]
-            np.add.at(found, before * shape[1] + stream, 1)
-        used = np.flatnonzero(found)
-        for at in range(0, len(used), CELLS):
-            part = used[at : at + CELLS]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(found[part])], names=["cell", "times"])
+            stream = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
+            for at in range(0, len(stream), CELLS):
+                part = stream[at : at + CELLS].astype(int)
+                before = class_of[np.concatenate([[last], part[:-1]])]
+                last = part[-1]
+                cells, times = np.unique(before * shape[1] + part, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(times)], names=["cell", "times"])
 
     cells = encoded.select("ids").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
     found = np.zeros(shape[0] * shape[1])
@@ -243,8 +242,8 @@ def _grouped_classes(counts: np.ndarray, class_of: np.ndarray, following: np.nda
     return np.unique(class_of, return_inverse=True)[1]
 
 
-def _parts(encoded: DataFrame, parts: int, trained: int) -> DataFrame:
-    """``part, pick, ids``: the first ``trained`` of ``parts`` equal parts that pieces of all texts are dealt to."""
+def _parts(encoded: DataFrame, parts: int) -> DataFrame:
+    """``part, pick, ids``: pieces of all texts, dealt to ``parts`` equal parts."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,8 +253,7 @@ def _parts(encoded: DataFrame, parts: int, trained: int) -> DataFrame:
                 for at in range(0, len(ids), 4 * PIECE):
                     piece = ids[at : at + 4 * PIECE]
                     pick = zlib.crc32(piece, (spot + at) % 2**32)
-                    if pick * parts >> 32 < trained:
-                        found.append((pick * parts >> 32, pick, piece))
+                    found.append((pick * parts >> 32, pick, piece))
             if found:
                 columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "pick", "ids"])
@@ -275,11 +273,10 @@ def fit_attention(training: DataFrame, tokenizer: str, steps: int = STEPS) -> At
     single = _single_classes(counts)
     class_of = _grouped_classes(counts, single, _following(encoded, single))
     parts = max(1, round(counts.sum() / PART))
-    trained = -(-parts // TRAINED)
-    dealt = saved(_parts(encoded, parts, trained), "training-parts")
+    dealt = saved(_parts(encoded, parts), "training-parts")
     first = dealt.where("part = 0").select("pick", "ids").toArrow()
     model = AttentionModel(counts, class_of, _following(encoded, class_of), _stream(first["pick"].to_pylist(), first["ids"].to_pylist()), steps)
-    if trained == 1:
+    if parts == 1:
         return model
     shared = training.sparkSession.sparkContext.broadcast(model)
 

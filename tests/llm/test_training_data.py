@@ -216,8 +216,9 @@ def test_attention_counts_and_trains_on_all_texts(spark, monkeypatch):
     class_of[ids["gamma"][-1]] = 1
     after = attention_lm._following(encoded, class_of)[1]
     assert after[ids["delta"][0]] == after[ids["omega"][0]] == 750 and after.sum() == 1500
-    parts = {r["part"] for r in attention_lm._parts(encoded, 32, 2).collect()}
-    assert parts == {0, 1}
+    dealt = attention_lm._parts(encoded, 32).collect()
+    assert {r["part"] for r in dealt} == set(range(32))
+    assert sorted(r["ids"] for r in dealt) == sorted(r["ids"] for r in encoded.collect())
     model = attention_lm.fit_attention(training, path, steps=20)
     assert all(np.isfinite(w).all() for w in model.weights.values())
 
