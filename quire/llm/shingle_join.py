@@ -28,23 +28,26 @@ from quire.llm.storage import saved
 from quire.llm.text_hash import shingles
 
 SLOTS = 1 << 24  # bytes in the table of frequencies, whatever the input
+REPEATED_BITS = 1 << 27  # bits that tell which shingles may occur in more than one document
+REPEATED = 1 << 53  # set in the sort key of such shingles
 COUNTED_TOGETHER = 1 << 20  # shingles that a task counts before it passes them on
 COUNTED_ROWS = 2000  # documents, more or less, whose shingles are counted in one group
 FILTER_BITS = 1 << 23
 PARITY_BITS = 512
 
 
-def _frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
+def _frequency_levels(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """How often shingles occur, as a table of ``SLOTS`` small numbers by the first bits of their hash.
 
-    0 stands for shingles that occur once. Counts come from all documents. Each task passes on its
+    With it comes a field of ``REPEATED_BITS`` bits, also by the first bits. A bit that is not set proves
+    that its shingles occur in one document only; the more of them repeat, the fewer it can rule out. Counts come from all documents. Each task passes on its
     distinct shingles in packed form, dealt by the same first bits, so a part of the table comes from one
     group. Where repeated shingles outnumber the slots, the most frequent ones of each part
     are entered. Shingles that share a slot count as the more frequent one: that, too, only changes
     their order and so the speed.
     """
     rows = docs.count()
-    bits = min(SLOTS.bit_length() - 1, max(4, (rows // COUNTED_ROWS).bit_length()))
+    bits = min(SLOTS.bit_length() - 2, max(4, (rows // COUNTED_ROWS).bit_length()))
     top, low = np.uint64(64 - bits), np.uint64(32 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,44 +78,59 @@ def _frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
         times = np.bincount(where, np.concatenate([np.ones(len(once)), more[1]]))
         room = SLOTS >> bits
         often = np.flatnonzero(times > 1)
+        marks = np.zeros(REPEATED_BITS >> bits, bool)
+        marks[values[often] // np.uint32(2**32 // len(marks))] = True
         often = often[np.argsort(-times[often], kind="stable")[:room]]
         slots = np.zeros(room, "u1")
         np.maximum.at(slots, values[often] // np.uint32(2**32 // room), np.minimum(255, 8 * np.log2(times[often])).astype("u1"))
-        return pd.DataFrame({"part": group["part"].iloc[:1], "slots": [slots.tobytes()]})
+        return pd.DataFrame({"part": group["part"].iloc[:1], "slots": [slots.tobytes()], "marks": [np.packbits(marks).tobytes()]})
 
     packed = docs.select("text").mapInArrow(count, "part int, once binary, more binary")
-    table = np.zeros((1 << bits, SLOTS >> bits), "u1")
-    for part, slots in packed.groupBy("part").applyInPandas(level, "part int, slots binary").collect():
-        table[part] = np.frombuffer(slots, "u1")
-    return table.ravel()
+    table, repeated = np.zeros((1 << bits, SLOTS >> bits), "u1"), np.zeros((1 << bits, REPEATED_BITS // 8 >> bits), "u1")
+    for part, slots, marks in packed.groupBy("part").applyInPandas(level, "part int, slots binary, marks binary").collect():
+        table[part], repeated[part] = np.frombuffer(slots, "u1"), np.frombuffer(marks, "u1")
+    return table.ravel(), repeated.ravel()
 
 
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n``, a digest and a parity field of the set, and its first shingles in the global order."""
+    """``doc_id, n``, a digest and a parity field of the set, and what is needed of its first shingles in the global order.
+
+    ``length`` is their number, ``last`` the last of them and ``start`` a hash of them all. ``first`` lists
+    only those that may occur in other documents, which come after the others.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, words))
     slot = np.uint64(64 - (SLOTS.bit_length() - 1))
+    bit = np.uint64(64 - (REPEATED_BITS.bit_length() - 1))
+
+    def sort_keys(found: np.ndarray) -> np.ndarray:
+        levels, repeated = shared.value
+        at = found >> bit
+        again = (repeated[(at >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (at & np.uint64(7))).astype("u1")) & 1
+        often = (levels[(found >> slot).astype(np.int64)] * again).astype(np.uint64)
+        return (often << np.uint64(54)) | (again.astype(np.uint64) * np.uint64(REPEATED)) | (found & np.uint64(REPEATED - 1))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = shared.value
         for batch in batches:
-            sizes, digests, firsts, parities = [], [], [], []
+            rows, firsts = [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), words)
-                sizes.append(len(found))
-                digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
-                order = (levels[(found >> slot).astype(np.int64)].astype(np.uint64) << np.uint64(54)) | (found & np.uint64(2**54 - 1))
                 length = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                firsts.append(np.sort(np.partition(order, length - 1)[:length] if length else order).view(np.int64))
-            ends = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype("i4")
-            first = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts) if firsts else np.zeros(0, "i8")))
+                first = np.sort(np.partition(sort_keys(found), length - 1)[:length]) if length else found
+                start = int.from_bytes(hashlib.blake2b(first.tobytes(), digest_size=8).digest(), "little", signed=True)
+                rows.append((
+                    len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), np.packbits(odd.astype(bool)).view(np.int64),
+                    length, int(first[-1]) if length else None, start,
+                ))
+                firsts.append(first[first >= REPEATED].view(np.int64))
+            types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.int64(), pa.int64()]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), first, pa.array(parities, pa.list_(pa.int64()))],
-                names=["doc_id", "n", "digest", "first", "parity"],
+                [batch.column(0), *columns, pa.array(firsts, pa.list_(pa.int64()))],
+                names=["doc_id", "n", "digest", "parity", "length", "last", "start", "first"],
             )
 
-    return docs.mapInArrow(sign, "doc_id long, n long, digest binary, first array<long>, parity array<long>")
+    return docs.mapInArrow(sign, "doc_id long, n long, digest binary, parity array<long>, length int, last long, start long, first array<long>")
 
 
 def _possible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
@@ -166,26 +184,27 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     gives no rows; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ends = {"length": F.size("first"), "last": F.try_element_at("first", F.lit(-1))}
-    signed = saved(_signatures(docs, words, percent).withColumns(ends), "signatures")
+    signed = saved(_signatures(docs, words, percent), "signatures")
     filled = signed.where("n > 0")
     # One class per distinct set, one group per size and first shingles.
-    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first(F.xxhash64("first")).alias("start"))
+    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("start").alias("start"))
     groups = Window.partitionBy("n", "start")
     classes = saved(classes.select("digest", "id", "n", F.min("id").over(groups).alias("grp"), F.count(F.lit(1)).over(groups).alias("members")), "classes")
-    leaders = filled.select(F.col("doc_id").alias("grp"), "n", "first").join(
+    alone = F.col("length") - F.size("first")  # first shingles that no other document has
+    leaders = filled.select(F.col("doc_id").alias("grp"), "n", "first", alone.alias("alone")).where(F.size("first") > 0).join(
         classes.where("id = grp").select("grp", "members"), "grp"
     )
     # Similar sizes lie in the same or in neighbouring bands.
     band = F.floor(F.log(F.col("n").cast("double")) / -math.log(percent / 100) + 1e-9) if percent < 100 else F.col("n")
-    postings = leaders.select(F.posexplode("first").alias("place", "shingle"), "grp", "n", "members", band.alias("band"))
+    postings = leaders.select(F.posexplode("first").alias("place", "shingle"), "alone", "grp", (F.col("members") > 1).alias("several"), band.cast("int").alias("band"))
+    postings = postings.withColumn("place", F.col("place") + F.col("alone")).drop("alone")
     line = Window.partitionBy("shingle").orderBy("band", "place", F.xxhash64("grp"), "grp")
     hub = F.first("grp").over(Window.partitionBy("shingle", "band").orderBy("place", F.xxhash64("grp"), "grp"))
     shared = saved(
         postings.repartition("shingle")
         .withColumns({"before": F.lag("band").over(line), "after": F.lead("band").over(line)})
         .withColumn("hub", hub)
-        .where("members > 1 OR before >= band - 1 OR after <= band + 1")
+        .where("several OR before >= band - 1 OR after <= band + 1")
         .select("shingle", "place", "grp", "hub"), "shared-shingles",
     )
     size = filled.select(F.col("doc_id").alias("grp"), "length")
