@@ -119,32 +119,101 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
-def _alike(classes: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: keys of all pairs of ``classes`` (``key, n, chains``) that share ``percent`` hundredths of their chains."""
+def _rare_chains(classes: DataFrame, percent: int) -> DataFrame:
+    """``key, n, chain, place, band``: of each fingerprint, the rarest chains, by which alike ones find each other.
+
+    Alike fingerprints share a chain among the rarest of both, and lie in the same or in neighbouring
+    bands of length. Chains of a single fingerprint keep their place but are left out.
+    """
     listed = classes.select("key", "n", F.explode("chains").alias("chain"))
     times = listed.groupBy("chain").agg(F.count(F.lit(1)).alias("times"))
     rare_first = Window.partitionBy("key").orderBy("times", "chain")
-    # Alike fingerprints share a chain among the rarest of both, and lie in the same or in neighbouring bands.
     band = F.floor(F.log(F.col("n").cast("double")) / (1e-6 - math.log(percent / 100)))
-    first = saved(
+    return saved(
         listed.join(times, "chain").withColumn("place", F.row_number().over(rare_first) - 1)
-        .where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100))
+        .where((F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100)) & (F.col("times") > 1))
         .select("key", "n", "chain", "place", band.alias("band")), "rare-chains",
     )
-    a, b = (first.select("chain", *[F.col(c).alias(f"{c}_{k}") for c in ("key", "n", "place", "band")]) for k in "ab")
-    a = a.withColumn("band_b", F.explode(F.array("band_a", F.col("band_a") + 1)))
+
+
+def _may_be_alike(percent: int) -> Column:
+    """Whether two fingerprints with a rare chain in common can be alike, by their lengths and the chain's places."""
     most = F.least("place_a", "place_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    pairs = a.join(b, ["chain", "band_b"]).where(
-        ((F.col("band_a") < F.col("band_b")) | (F.col("key_a") < F.col("key_b")))
-        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
-    ).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``: keys) that share ``percent`` hundredths of their chains."""
     left, right = (classes.select(F.col("key").alias(k), F.col("chains").alias(f"chains_{k}")) for k in "ab")
     common = F.size(F.array_intersect("chains_a", "chains_b"))
     union = F.size("chains_a") + F.size("chains_b") - common
     return pairs.join(left, "a").join(right, "b").where(common * 100 >= union * percent).select("a", "b")
 
 
+def _alike(classes: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: keys of all pairs of ``classes`` (``key, n, chains``) that share ``percent`` hundredths of their chains."""
+    first = _rare_chains(classes, percent)
+    a, b = (first.select("chain", *[F.col(c).alias(f"{c}_{k}") for c in ("key", "n", "place", "band")]) for k in "ab")
+    a = a.withColumn("band_b", F.explode(F.array("band_a", F.col("band_a") + 1)))
+    pairs = a.join(b, ["chain", "band_b"]).where(
+        ((F.col("band_a") < F.col("band_b")) | (F.col("key_a") < F.col("key_b"))) & _may_be_alike(percent)
+    )
+    return _verified(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), classes, percent)
+
+
+def _connected(classes: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links enough to connect all alike ``classes``, without the pairs inside a family.
+
+    First each fingerprint is compared with one other, the hub of most of its rare chains. That
+    joins most families; afterwards only members of different families are compared.
+    """
+    first = _rare_chains(classes, percent)
+    hubs = first.groupBy("chain", F.col("band").alias("other")).agg(F.min(F.struct("place", "key"))["key"].alias("hub"))
+    to_hub = (
+        first.select("key", "chain", F.explode(F.array("band", F.col("band") + 1)).alias("other")).join(hubs, ["chain", "other"])
+        .where("key <> hub").groupBy("key", "hub").agg(F.count(F.lit(1)).alias("common"))
+        .groupBy(F.col("key").alias("a")).agg(F.max(F.struct("common", "hub"))["hub"].alias("b"))
+    )
+    links = saved(_verified(to_hub, classes, percent), "hub-links")
+    members = first.join(link_components(links).withColumnRenamed("node", "key"), "key", "left")
+    members = saved(members.select("chain", "band", F.coalesce("component", "key").alias("family"), "key", "n", "place"), "family-chains")
+    places = members.select("chain", "band", "family").distinct()
+    a, b = (places.select("chain", F.col("band").alias(f"band_{k}"), F.col("family").alias(f"family_{k}")) for k in "ab")
+    a = a.withColumn("band_b", F.explode(F.array("band_a", F.col("band_a") + 1)))
+    across = a.join(b, ["chain", "band_b"]).where(
+        (F.col("family_a") < F.col("family_b")) | ((F.col("band_a") < F.col("band_b")) & (F.col("family_a") > F.col("family_b")))
+    )
+    a, b = (members.select("chain", *[F.col(c).alias(f"{c}_{k}") for c in ("band", "family", "key", "n", "place")]) for k in "ab")
+    pairs = across.join(a, ["chain", "band_a", "family_a"]).join(b, ["chain", "band_b", "family_b"]).where(_may_be_alike(percent))
+    more = _verified(pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), classes, percent)
+    return links.unionByName(saved(more, "family-links"))
+
+
+def _distinct_fingerprints(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id, chains``, and one row for each distinct fingerprint that has chains."""
+    rows = saved(docs.select(F.col(id_col).cast("long").alias("doc_id"), signatures(F.col(text_col)).alias("chains")), "fingerprints")
+    classes = rows.where(F.size("chains") > 0).groupBy("chains").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    return rows, saved(classes.select(F.monotonically_increasing_id().alias("key"), F.size("chains").alias("n"), "chains", "id", "copies"), "fingerprint-classes")
+
+
+def _families(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``key, component_id`` for all ``classes``: the smallest document id that ``links`` lead to."""
+    families = classes.select("key", "id").join(link_components(links).withColumnRenamed("node", "key"), "key", "left")
+    families = saved(families.select("key", "id", F.coalesce("component", "key").alias("family")), "fingerprint-families")
+    return families.join(families.groupBy("family").agg(F.min("id").alias("component_id")), "family").select("key", "component_id")
+
+
+def fingerprint_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, component_id`` for every row: the groups of ``linked_fingerprints`` without the number of links.
+
+    Pairs inside a group need no comparison here, so large families of differing copies stay cheap.
+    Odd rows are treated in the same way.
+    """
+    rows, classes = _distinct_fingerprints(docs, id_col, text_col)
+    known = classes.join(_families(classes, _connected(classes, percent)), "key").select("chains", "component_id")
+    return rows.join(known, "chains", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def linked_fingerprints(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_links, component_id`` for every row: its near copies in all of ``docs``.
 
@@ -153,16 +222,11 @@ def linked_fingerprints(docs: DataFrame, percent: int = 80, id_col: str = "doc_i
     reachable by links. Texts without chains link with nothing. Rows that repeat an id stay separate; an
     empty table gives no rows; other columns are ignored.
     """
-    rows = saved(docs.select(F.col(id_col).cast("long").alias("doc_id"), signatures(F.col(text_col)).alias("chains")), "fingerprints")
-    classes = rows.where(F.size("chains") > 0).groupBy("chains").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    classes = saved(classes.select(F.monotonically_increasing_id().alias("key"), F.size("chains").alias("n"), "chains", "id", "copies"), "fingerprint-classes")
+    rows, classes = _distinct_fingerprints(docs, id_col, text_col)
     links = saved(_alike(classes, percent), "fingerprint-links")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     others = both.join(classes.select(F.col("key").alias("b"), "copies"), "b").groupBy(F.col("a").alias("key")).agg(F.sum("copies").alias("others"))
-    families = classes.select("key", "id").join(link_components(links).withColumnRenamed("node", "key"), "key", "left")
-    families = saved(families.select("key", "id", F.coalesce("component", "key").alias("family")), "fingerprint-families")
-    lowest = families.groupBy("family").agg(F.min("id").alias("component_id"))
-    known = classes.join(others, "key", "left").join(families.select("key", "family"), "key").join(lowest, "family").select(
+    known = classes.join(others, "key", "left").join(_families(classes, links), "key").select(
         "chains", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     return rows.join(known, "chains", "left").select(

@@ -85,8 +85,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint, that of an edited version, and their likeness."""
-    return fingerprints.compare_with_edits(read_table(spark, folder, "documents"))
+    """Every document's fingerprint, that of an edited version, their likeness, and the group of its near copies."""
+    docs = read_table(spark, folder, "documents")
+    groups = fingerprints.fingerprint_groups(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return fingerprints.compare_with_edits(docs).join(groups, "doc_id", "left")
 
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,6 +171,7 @@ def test_linked_fingerprints(spark, rows, percent):
     family = smallest(range(len(sets)), links)  # ids rise with the rows
     want = sorted((sets[i][0], sum(i in x for x in links), sets[family[i]][0]) for i in range(len(sets)))
     assert sorted(map(tuple, fingerprints.linked_fingerprints(docs, percent).collect())) == want
+    assert sorted(map(tuple, fingerprints.fingerprint_groups(docs, percent).collect())) == sorted((i, group) for i, _, group in want)
 
 
 def test_digested_pieces_equal_encoded_ones(docs):
@@ -225,7 +226,7 @@ def test_attention_counts_and_trains_on_all_texts(spark, monkeypatch):
 
 def test_empty_tables(docs):
     none = docs.limit(0)
-    for job in (shingle_join.similar_documents, repeats.remove_repeats, sharding.shard_by_bytes, packing.pack_documents, fingerprints.compare_with_edits, fingerprints.linked_fingerprints, piece_lattice.encode_pieces):
+    for job in (shingle_join.similar_documents, repeats.remove_repeats, sharding.shard_by_bytes, packing.pack_documents, fingerprints.compare_with_edits, fingerprints.linked_fingerprints, fingerprints.fingerprint_groups, piece_lattice.encode_pieces):
         assert job(none).count() == 0
     assert attention_lm.score_texts(none, none, steps=2).count() == 0
 
