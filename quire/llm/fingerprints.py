@@ -127,11 +127,12 @@ def _rare_chains(classes: DataFrame, percent: int) -> DataFrame:
     """
     listed = classes.select("key", "n", F.explode("chains").alias("chain"))
     times = listed.groupBy("chain").agg(F.count(F.lit(1)).alias("times"))
-    rare_first = Window.partitionBy("key").orderBy("times", "chain")
+    own = Window.partitionBy("key")
+    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("times", "chain")) - 1
     band = F.floor(F.log(F.col("n").cast("double")) / (1e-6 - math.log(percent / 100)))
     return saved(
-        listed.join(times, "chain").withColumn("place", F.row_number().over(rare_first) - 1)
-        .where((F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100)) & (F.col("times") > 1))
+        listed.join(times.where("times > 1"), "chain").withColumn("place", place)
+        .where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100))
         .select("key", "n", "chain", "place", band.alias("band")), "rare-chains",
     )
 
@@ -196,6 +197,12 @@ def _distinct_fingerprints(docs: DataFrame, id_col: str, text_col: str) -> tuple
     return rows, saved(classes.select(F.monotonically_increasing_id().alias("key"), F.size("chains").alias("n"), "chains", "id", "copies"), "fingerprint-classes")
 
 
+def _with_known(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Adds to ``rows`` what is ``known`` of their fingerprint; 96 bits of hashes stand for the chains on the way."""
+    marks = {"mark": F.xxhash64("chains"), "second_mark": F.hash("chains")}
+    return rows.withColumns(marks).drop("chains").join(known.withColumns(marks).drop("chains"), list(marks), "left")
+
+
 def _families(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``key, component_id`` for all ``classes``: the smallest document id that ``links`` lead to."""
     families = classes.select("key", "id").join(link_components(links).withColumnRenamed("node", "key"), "key", "left")
@@ -211,7 +218,7 @@ def fingerprint_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     """
     rows, classes = _distinct_fingerprints(docs, id_col, text_col)
     known = classes.join(_families(classes, _connected(classes, percent)), "key").select("chains", "component_id")
-    return rows.join(known, "chains", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _with_known(rows, known).select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def linked_fingerprints(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,6 +236,6 @@ def linked_fingerprints(docs: DataFrame, percent: int = 80, id_col: str = "doc_i
     known = classes.join(others, "key", "left").join(_families(classes, links), "key").select(
         "chains", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
-    return rows.join(known, "chains", "left").select(
+    return _with_known(rows, known).select(
         "doc_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
