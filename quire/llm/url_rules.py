@@ -59,36 +59,37 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], names=list(out))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow", spread: int = 16) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow", together: int = 50_000) -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` to ``pages``; other columns stay.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. Of several fitting rules the longest wins (host and
     path together, then the longer host); of equal rules the alphabetically first verdict. Urls no
     rule fits, null urls and urls without ``://`` get a null rule and the ``default`` verdict.
     Existing columns named like the added ones are replaced. Each distinct address is judged once,
-    however many pages share it; ``spread`` splits the addresses below one domain over as many
-    tasks, each of which gets that domain's rules.
+    however many pages share it. Domains without rules are left out early; the addresses below one
+    domain are split into groups of about ``together``, each of which gets that domain's rules.
     """
     added = ["host", "path", "rule", "verdict"]
     located = pages.drop(*[c for c in added if c != url_col]).withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
     clean = rules.where("host IS NOT NULL AND path IS NOT NULL AND verdict IS NOT NULL").groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
     deepest = clean.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
     labels = F.size(F.split("host", r"\."))
+    ruled = clean.select(_backwards(F.col("host")).alias("domain"), "path", "host", "verdict")
     addresses = (
         located.select("host", "path").where("host <> ''").distinct()
         .withColumn("first", F.explode(F.sequence(F.greatest(F.lit(1), labels - deepest + 1), labels)))
-        .select(
-            _backwards(F.col("host"), F.col("first")).alias("domain"),
-            F.pmod(F.xxhash64("host", "path"), F.lit(spread)).cast("int").alias("salt"),
-            "path", "host", F.lit(None).cast("string").alias("verdict"),
-        )
+        .select(_backwards(F.col("host"), F.col("first")).alias("domain"), "path", "host")
+        .join(ruled.select("domain").distinct(), "domain")
     )
-    spread_rules = clean.select(
-        _backwards(F.col("host")).alias("domain"), F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("salt"),
-        "path", "host", "verdict",
+    groups = addresses.groupBy("domain").agg(F.ceil(F.count(F.lit(1)) / together).cast("int").alias("groups"))
+    salted = addresses.join(groups, "domain").select(
+        "domain", F.pmod(F.xxhash64("host", "path"), F.col("groups")).cast("int").alias("salt"), "path", "host", F.lit(None).cast("string").alias("verdict")
+    )
+    spread_rules = ruled.join(groups, "domain").select(
+        "domain", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("salt"), "path", "host", "verdict"
     )
     fits = (
-        addresses.unionByName(spread_rules)
+        salted.unionByName(spread_rules)
         .repartition("domain", "salt")
         .sortWithinPartitions("domain", "salt", "path", F.col("verdict").asc_nulls_last())
         .mapInArrow(_sweep, MATCHES)
