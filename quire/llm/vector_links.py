@@ -192,12 +192,13 @@ def linked_vectors(
     usable = _usable(F.col("vector")) & F.col("label").isNotNull()
     classes = saved(
         rows.where(usable).select("id", "label", "vector", F.size("vector").alias("size"), *keys)
-        .groupBy("label", "h1", "h2").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"), F.first("size").alias("size")),
+        .groupBy("label", "h1", "h2").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"), F.first("size").alias("size"))
+        .withColumn("number", F.monotonically_increasing_id()),  # rows can repeat an id with another vector
         "vector-classes",
     )
     label = classes.schema["label"].dataType.simpleString()
     dealt = saved(
-        classes.join(_cuts(classes, part_rows), ["label", "size"]).select("label", "id", "copies", "vector", "size", "cuts")
+        classes.join(_cuts(classes, part_rows), ["label", "size"]).select("label", F.col("number").alias("id"), "copies", "vector", "size", "cuts")
         .mapInArrow(_deal(similarity), f"label {label}, id long, copies long, part long, over long, vector binary")
         .withColumn("size", F.octet_length("vector")),
         "vector-parts",
@@ -212,12 +213,13 @@ def linked_vectors(
         .select(*part, "lo", "hi", "block", "id", "copies", "over", "vector")
     )
     found = saved(meetings.groupBy(*part, "lo", "hi").applyInPandas(_compare(similarity), "id long, links long, root long"), "vector-links")
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    families = link_components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
+    counts = found.groupBy(F.col("id").alias("number")).agg(F.sum("links").alias("links"))
+    families = link_components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "number")
     known = (
-        classes.join(counts, "id", "left").join(families, "id", "left")
-        .select("label", "h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
+        classes.join(counts, "number", "left").join(families, "number", "left")
+        .select("label", "h1", "h2", "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "number").alias("family"))
     )
+    known = known.join(known.groupBy("family").agg(F.min("id").alias("component")), "family").drop("family", "id")
     return (
         rows.select("id", F.when(usable, F.col("label")).alias("label"), *keys)
         .join(known, ["label", "h1", "h2"], "left")
