@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 WIDTH = 4096  # sequences are hashed to this many presence flags
 LONGEST = 4
 CHUNK = 512  # texts per matrix product
+BUCKETS = 64  # tasks that choose the texts to learn a language from
 UNKNOWN = "und"
 
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -77,10 +78,12 @@ def fit_languages(
     Rows without label or letters teach nothing; without any usable row there is no model (None).
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = rows.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).select(
-        "id", "lang", F.row_number().over(order).alias("place")
-    ).where(F.col("place") <= per_language).select("id", "lang").distinct()
+    picked = rows.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).select("id", "lang", F.xxhash64("id").alias("turn"))
+    picked = picked.withColumn("bucket", F.pmod("turn", F.lit(BUCKETS)))
+    for keys in (["lang", "bucket"], ["lang"]):  # the first of each bucket, then the first of these, so no task sees all texts of a language
+        order = Window.partitionBy(*keys).orderBy("turn", "id")
+        picked = picked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).drop("place")
+    picked = picked.select("id", "lang").distinct()
 
     def flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
