@@ -109,6 +109,21 @@ def test_vectors(spark):
     assert sum(r["n_links"] for r in got) == 2 * len(links)
 
 
+def test_vectors_that_share_an_id_count_alone(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (3, [0.01, 1.0], 0)]
+    got = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1)]
+
+
+def test_shards_hold_nearly_equal_bytes(spark):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, "x" * int(rng.paretovariate(1.2) * 20 % 3000)) for i in range(3000)], "doc_id long, text string")
+    totals = {}
+    for r in sharding.shard_by_bytes(docs, shards=4).collect():
+        totals[r["shard"]] = totals.get(r["shard"], 0) + r["size"]
+    assert len(totals) == 4 and max(totals.values()) < 1.05 * sum(totals.values()) / 4
+
+
 def test_shards_and_packing(docs, rows):
     shards = sharding.shard_by_bytes(docs, shards=4).collect()
     assert len(shards) == len(rows)
@@ -144,6 +159,24 @@ def test_urls(spark):
     }
 
 
+def test_urls_equal_a_lookup_of_every_rule(spark):
+    rng = random.Random(4)
+    host = lambda: ".".join(rng.choices(["a", "b", "com", "org"], k=rng.randint(1, 3)))
+    path = lambda: "/" + "".join(rng.choices("xy/", k=rng.randint(0, 4)))
+    rules = {(host(), path()): rng.choice(["allow", "block"]) for _ in range(25)}
+    urls = [(i, host(), path()) for i in range(400)]
+    want = {}
+    for i, h, p in urls:
+        fits = [(len(rh + rp), len(rh), rh + rp, v) for (rh, rp), v in rules.items() if ("." + h).endswith("." + rh) and p.startswith(rp)]
+        want[i] = max(fits)[2:] if fits else (None, "allow")
+    pages = spark.createDataFrame([(i, f"https://{h}{p}") for i, h, p in urls], "page_id int, url string")
+    table = spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string")
+    got = url_rules.judge_urls(pages, table, together=7).collect()
+    assert {r["page_id"]: (r["rule"], r["verdict"]) for r in got} == want
+    assert url_rules.judge_urls(pages.limit(0), table).count() == 0
+    assert {r["verdict"] for r in url_rules.judge_urls(pages, table.limit(0)).collect()} == {"allow"}
+
+
 def test_languages_held_out(spark):
     def table(ids):
         return spark.createDataFrame([(i, text(i, 30, "de" if i % 2 else "en"), "de" if i % 2 else "en") for i in ids], "doc_id long, text string, lang string")
@@ -229,6 +262,8 @@ def test_empty_tables(docs):
     for job in (shingle_join.similar_documents, repeats.remove_repeats, sharding.shard_by_bytes, packing.pack_documents, fingerprints.compare_with_edits, fingerprints.linked_fingerprints, fingerprints.fingerprint_groups, piece_lattice.encode_pieces):
         assert job(none).count() == 0
     assert attention_lm.score_texts(none, none, steps=2).count() == 0
+    vectors = docs.sparkSession.createDataFrame([], "vec_id long, embedding array<double>, label int")
+    assert vector_links.linked_vectors(vectors).count() == 0
 
 
 def test_pipeline(spark, docs, rows, scratch):
