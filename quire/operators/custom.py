@@ -13,13 +13,19 @@ from __future__ import annotations
 import shlex
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import chain as chain_iterables
+from itertools import groupby
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+OUTPUT_ROWS = 10_000  # rows of small results that leave a task together
+
 
 def map_records(
     df: DataFrame,
@@ -94,17 +100,58 @@ def reduce_groups_arrow(
     fn: Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """:func:`reduce_groups` with Arrow record batches instead of pandas frames.
+    """:func:`reduce_groups` with Arrow record batches instead of pandas frames, for plain (not nested) keys.
 
-    Skipping the pandas conversion makes the per-group cost several times smaller, which matters
-    when there are millions of small groups.
+    Rows are dealt out and sorted by key, and one pass over a task's rows calls ``fn`` at every new key.
+    Groups share the batches that come in and go out, so millions of small groups cost little more than ``fn``.
     """
     keys = [key] if isinstance(key, str) else list(key)
 
-    def run(group_key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from fn(group_key, batches)
-
-    return df.groupBy(*keys).applyInArrow(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for _, pieces in groupby(_pieces(batches, keys), lambda piece: piece[0]):
+            first = next(pieces)[1]
+            own = chain_iterables([first], (piece for _, piece in pieces))
+            for out in fn(tuple(first.column(k)[0] for k in keys), own):
+                held.append(out)
+                rows += out.num_rows
+                if rows >= OUTPUT_ROWS:
+                    yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                    held, rows = [], 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """``group, rows`` for rows sorted by ``keys``: a number for each key, and its rows in one batch."""
+    group, last = -1, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        new = np.zeros(batch.num_rows, bool)
+        new[0] = last is None
+        for k in keys:
+            column = batch.column(k)
+            if last is not None:
+                new[0] |= _differs(last.column(k), column.slice(0, 1))[0]
+            new[1:] |= _differs(column.slice(0, len(column) - 1), column.slice(1))
+        starts = np.flatnonzero(new).tolist()
+        if not new[0]:  # goes on from the batch before
+            yield group, batch.slice(0, starts[0] if starts else batch.num_rows)
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            group += 1
+            yield group, batch.slice(start, end - start)
+        last = batch.slice(batch.num_rows - 1)
+
+
+def _differs(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Where two columns differ, as grouping sees it: NULL equals NULL and NaN equals NaN."""
+    differs = pc.or_(pc.fill_null(pc.not_equal(a, b), False), pc.xor(pc.is_null(a), pc.is_null(b)))
+    if pa.types.is_floating(a.type):
+        differs = pc.and_not(differs, pc.fill_null(pc.and_(pc.is_nan(a), pc.is_nan(b)), False))
+    return differs.to_numpy(zero_copy_only=False)
 
 
 def combine_reduce(

@@ -57,9 +57,9 @@ def _citing_summary(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for b in batches:
         if b.num_rows == 0:
             continue
-        c = b.column("cited")
         n += b.num_rows
-        bmin, bmax = pc.min(c).as_py(), pc.max(c).as_py()
+        ends = pc.min_max(b.column("cited"))
+        bmin, bmax = ends["min"].as_py(), ends["max"].as_py()
         lo = bmin if lo is None else min(lo, bmin)
         hi = bmax if hi is None else max(hi, bmax)
     yield pa.RecordBatch.from_pydict(

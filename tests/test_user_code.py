@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quire.operators import custom
@@ -71,3 +72,26 @@ def test_external_command_reduce_on_table(spark, small):
     edges = spark.read.parquet(os.path.join(small, "citations.parquet")).where("citing is not null and cited is not null")
     want = {r["cited"]: r["count"] for r in edges.groupBy("cited").count().collect()}
     assert got == want
+
+
+def test_group_function_in_one_pass(spark):
+    """Groups run over batch borders, share their tasks' batches, and keep NULL and NaN keys as groups of their own."""
+    rows = [(float(i % 40), i % 3, i) for i in range(3000)] + [(None, 1, 5), (None, 1, 6), (None, None, 7), (float("nan"), 1, 8), (float("nan"), 1, 9)]
+    df = spark.createDataFrame(rows, "k double, l int, v bigint")
+
+    def total(key, batches):
+        found = [v for b in batches for v in b.column("v").to_pylist()]
+        yield pa.RecordBatch.from_pydict({"k": pa.array([str(key[0].as_py())]), "l": pa.array([key[1].as_py()], pa.int32()), "n": [len(found)], "total": [sum(found)]})
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = custom.reduce_groups_arrow(df, ["k", "l"], total, "k string, l int, n bigint, total bigint")
+        got = sorted((tuple(r) for r in out.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {}
+    for k, l, v in rows:
+        n, s = want.get((str(k), l), (0, 0))
+        want[str(k), l] = n + 1, s + v
+    assert got == sorted(((*k, *v) for k, v in want.items()), key=repr)
+    assert "MapInArrow" in out._jdf.queryExecution().toString()  # no exchange with Python for each group
