@@ -6,15 +6,21 @@ adaptive execution can still switch to a broadcast or split skewed partitions at
 ``strategy`` hint forces a choice: ``"merge"`` (repartition join, both sides shuffled and sorted),
 ``"shuffle_hash"`` or ``"broadcast"`` (only for a right side whose size the caller has bounded).
 NULL keys never match.
+
+Tables of a few numbers a row compress so well that Spark, which sizes tasks by compressed bytes, can give a
+task tens of millions of rows. :func:`parts_for` and :func:`look_up` size tasks by rows instead, so
+the memory of a task does not grow with the tables.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
+ROWS_PER_PART = 500_000
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner",
@@ -39,3 +45,21 @@ def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
 
 def join_left_outer(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return equi_join(left, right, on, "left")
+
+
+def parts_for(*tables: DataFrame) -> int:
+    """How many parts leave about ``ROWS_PER_PART`` rows of the largest table in each, and every core with one.
+
+    Counting the rows of a stored table reads its metadata only.
+    """
+    rows = max(t.count() for t in tables)
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PART))
+
+
+def look_up(rows: DataFrame, facts: DataFrame, key: str, parts: int, how: str = "inner") -> DataFrame:
+    """Adds to ``rows`` what ``facts`` has for ``key``, where each key is one row.
+
+    A task holds its part of ``facts`` in memory while its rows stream past, unsorted. A key with very
+    many rows therefore takes time but no memory. ``facts`` that are dealt to ``parts`` by key already stay in place.
+    """
+    return equi_join(rows.repartition(parts, key), facts, key, how, "shuffle_hash")

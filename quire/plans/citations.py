@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import aggregates, graph, histograms, ordering, records, sketches
+from quire.operators.joins import look_up, parts_for
 from quire.operators.validation import split_by, write_quarantine
 from quire.plans.common import table, valid_edges
 from quire.session import fresh_dir
@@ -356,12 +357,32 @@ def _edges_by_citing_year(spark: SparkSession, folder: str, years: DataFrame) ->
     return edges.join(citing_year, "citing").groupBy("citing_year", "cited").agg(F.count(F.lit(1)).alias("c"))
 
 
+def _smallest(patents_df: DataFrame, column: str, name: str, parts: int) -> DataFrame:
+    """(patent, ``name``): the smallest non-NULL value of ``column`` of each patent, dealt to ``parts`` by patent."""
+    known = patents_df.where(F.col("patent").isNotNull() & F.col(column).isNotNull()).select("patent", column)
+    return known.repartition(parts, "patent").groupBy("patent").agg(F.min(column).alias(name))
+
+
+def _edges_between(spark: SparkSession, folder: str, column: str, unknown: str = "inner") -> DataFrame:
+    """(citing_<column>, cited_<column>, c): valid edges by the smallest ``column`` of the patents at both ends.
+
+    Edges are counted per value of the citing side and cited patent before the cited side is joined, so a
+    hot cited patent is one row per value by then. With ``unknown="left"``, ends without a value stay, as NULL.
+    A row can come for each cited patent; callers add up ``c``.
+    """
+    rows, owners = citations(spark, folder), patents(spark, folder)
+    parts = parts_for(rows, owners)
+    known = _smallest(owners, column, "value", parts)
+    citing, cited = (known.select(F.col("patent").alias(end), F.col("value").alias(f"{end}_{column}")) for end in ("citing", "cited"))
+    made = look_up(valid_edges(rows), citing, "citing", parts, unknown).select(f"citing_{column}", "cited")
+    counted = made.repartition(parts, f"citing_{column}", "cited").groupBy(f"citing_{column}", "cited").agg(F.count(F.lit(1)).alias("c"))
+    return look_up(counted, cited, "cited", parts, unknown).select(f"citing_{column}", f"cited_{column}", "c")
+
+
 def citation_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per citing grant year: count, mean and maximum of (citing year - cited year)."""
-    years = _first_year(patents(spark, folder))
-    cited_year = years.select(F.col("patent").alias("cited"), F.col("year").alias("cited_year"))
-    lagged = _edges_by_citing_year(spark, folder, years).join(cited_year, "cited").select(
-        F.col("citing_year").alias("gyear"), (F.col("citing_year") - F.col("cited_year")).alias("lag"), "c"
+    lagged = _edges_between(spark, folder, "gyear").select(
+        F.col("citing_gyear").alias("gyear"), (F.col("citing_gyear") - F.col("cited_gyear")).alias("lag"), "c"
     )
     return lagged.groupBy("gyear").agg(
         F.sum("c").cast("bigint").alias("n"),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.operators import aggregates, custom, graph, histograms, joins, ordering, records, text
+from quire.plans import citations
 
 
 def test_invert_index_keeps_duplicates_and_sorts(spark):
@@ -182,3 +183,16 @@ def test_number_rows_keeps_every_row_over_many_sort_partitions(spark):
     rows = ordering.number_rows(df, ["k"], "row_no")
     good = F.col("row_no") == F.col("k") + 1
     assert tuple(rows.agg(F.count(F.lit(1)), F.countDistinct("row_no"), F.count(F.when(good, 1))).first()) == (n, n, n)
+
+
+def test_tasks_are_sized_by_rows(spark, monkeypatch, scratch):
+    """However well a table compresses, no task gets a number of keys that grows with it."""
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 100)
+    spark.range(5000).select((F.col("id") % 50 * F.col("id") % 9).alias("citing"), "id").select("citing", F.col("id").alias("cited")).write.parquet(f"{scratch}/citations.parquet")
+    spark.range(5000).selectExpr("id AS patent", "CAST(id % 30 AS INT) AS gyear").write.parquet(f"{scratch}/patents.parquet")
+    rows, facts = (spark.read.parquet(f"{scratch}/{t}.parquet") for t in ("citations", "patents"))
+    assert joins.parts_for(rows, facts) == 50
+    found = joins.look_up(rows, facts.withColumnRenamed("patent", "citing"), "citing", 50, "left")
+    assert found.rdd.getNumPartitions() == 50 and found.where("gyear = citing % 30").count() == 5000
+    plan = citations._edges_between(spark, scratch, "gyear")._jdf.queryExecution().toString()
+    assert "ENSURE_REQUIREMENTS" not in plan and "REPARTITION_BY_NUM" in plan
