@@ -404,11 +404,9 @@ def citation_age_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     Years are the smallest known ones; citations of later patents give negative ages.
     """
-    years = _first_year(patents(spark, folder))
-    cited_year = years.select(F.col("patent").alias("cited"), F.col("year").alias("cited_year"))
     return (
-        _edges_by_citing_year(spark, folder, years).join(cited_year, "cited")
-        .groupBy("cited_year", (F.col("citing_year") - F.col("cited_year")).alias("age"))
+        _edges_between(spark, folder, "gyear")
+        .groupBy(F.col("cited_gyear").alias("cited_year"), (F.col("citing_gyear") - F.col("cited_gyear")).alias("age"))
         .agg(F.sum("c").alias("n"))
     )
 
