@@ -336,27 +336,6 @@ SELECT t.rank, t.cited, t.n, f.gyear, f.country FROM t LEFT JOIN f ON f.patent =
 """
 
 
-def _first_year(patents_df: DataFrame) -> DataFrame:
-    """(patent, year): the smallest non-NULL grant year of each patent."""
-    return (
-        patents_df.where(F.col("patent").isNotNull() & F.col("gyear").isNotNull())
-        .groupBy("patent")
-        .agg(F.min("gyear").alias("year"))
-    )
-
-
-def _edges_by_citing_year(spark: SparkSession, folder: str, years: DataFrame) -> DataFrame:
-    """(citing_year, cited, c): valid edges whose citing patent has a year, counted per cited patent
-    and citing year.
-
-    The join on the citing side is not skewed; the partial-aggregated count then collapses the
-    rows of a hot cited patent to one row per citing year before anything is joined on ``cited``.
-    """
-    edges = valid_edges(citations(spark, folder))
-    citing_year = years.select(F.col("patent").alias("citing"), F.col("year").alias("citing_year"))
-    return edges.join(citing_year, "citing").groupBy("citing_year", "cited").agg(F.count(F.lit(1)).alias("c"))
-
-
 def _smallest(patents_df: DataFrame, column: str, name: str, parts: int) -> DataFrame:
     """(patent, ``name``): the smallest non-NULL value of ``column`` of each patent, dealt to ``parts`` by patent."""
     known = patents_df.where(F.col("patent").isNotNull() & F.col(column).isNotNull()).select("patent", column)
@@ -454,17 +433,10 @@ def approx_top_cited(spark: SparkSession, folder: str, fraction: float = 0.004)
 # --- citation structure between years and assignees ----------------------------------------------
 
 def citation_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Citation rows per (citing grant year, cited grant year), both years known.
-
-    Edges are counted per (citing year, cited patent) before the cited side is joined, so a hot
-    cited patent meets the year table as one row per citing year.
-    """
-    years = _first_year(patents(spark, folder))
-    cited_year = years.select(F.col("patent").alias("cited"), F.col("year").alias("cited_year"))
+    """Citation rows per (citing grant year, cited grant year), both years known."""
     return (
-        _edges_by_citing_year(spark, folder, years)
-        .join(cited_year, "cited")
-        .groupBy("citing_year", "cited_year")
+        _edges_between(spark, folder, "gyear")
+        .groupBy(F.col("citing_gyear").alias("citing_year"), F.col("cited_gyear").alias("cited_year"))
         .agg(F.sum("c").cast("bigint").alias("n"))
     )
 
