@@ -494,40 +494,16 @@ def citations_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per main patent class: citations made by its patents, citations received by them, and the
     percentage of made citations whose cited patent has the same class.
 
-    A patent's class is its smallest non-NULL ``nclass``. Made citations are counted per (citing
-    class, cited patent) before the cited side is joined, and received ones per cited patent, so
-    the hot cited patent is one row per class at every join.
+    A patent's class is its smallest non-NULL ``nclass``. Each count goes to the class at either end.
     """
-    klass = (
-        patents(spark, folder)
-        .where(F.col("patent").isNotNull() & F.col("nclass").isNotNull())
-        .groupBy("patent")
-        .agg(F.min("nclass").alias("nclass"))
-    )
-    edges = valid_edges(citations(spark, folder))
-    per_cited = (
-        edges.join(klass.select(F.col("patent").alias("citing"), "nclass"), "citing")
-        .groupBy("nclass", "cited")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .join(klass.select(F.col("patent").alias("cited"), F.col("nclass").alias("cited_class")), "cited", "left")
-    )
-    made = per_cited.groupBy("nclass").agg(
-        F.sum("c").cast("bigint").alias("n_made"),
-        F.coalesce(F.sum(F.when(F.col("cited_class") == F.col("nclass"), F.col("c"))), F.lit(0))
-        .cast("bigint").alias("n_within"),
-    )
-    received = (
-        aggregates.count_by_attribute(edges, "cited", "k")
-        .join(klass.select(F.col("patent").alias("cited"), "nclass"), "cited")
-        .groupBy("nclass")
-        .agg(F.sum("k").cast("bigint").alias("n_received"))
+    zero, same = F.lit(0).cast("bigint"), F.col("citing_nclass") == F.col("cited_nclass")
+    ends = F.array(
+        F.struct(F.col("citing_nclass").alias("nclass"), F.col("c").alias("made"), zero.alias("received"), F.when(same, F.col("c")).otherwise(zero).alias("within")),
+        F.struct(F.col("cited_nclass").alias("nclass"), zero.alias("made"), F.col("c").alias("received"), zero.alias("within")),
     )
-    return made.join(received, "nclass", "full_outer").select(
-        "nclass",
-        F.coalesce("n_made", F.lit(0)).alias("n_made"),
-        F.coalesce("n_received", F.lit(0)).alias("n_received"),
-        F.coalesce("n_within", F.lit(0)).alias("n_within"),
-        F.when(F.col("n_made") > 0, F.lit(100.0) * F.col("n_within") / F.col("n_made")).alias("within_share"),
+    rows = _edges_between(spark, folder, "nclass", "left").select(F.explode(ends).alias("e")).select("e.*").where(F.col("nclass").isNotNull())
+    return rows.groupBy("nclass").agg(*(F.sum(c).alias(f"n_{c}") for c in ("made", "received", "within"))).withColumn(
+        "within_share", F.when(F.col("n_made") > 0, F.lit(100.0) * F.col("n_within") / F.col("n_made"))
     )
 
 
