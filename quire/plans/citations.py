@@ -451,29 +451,11 @@ GROUP BY 1, 2
 
 def assignee_self_citations(spark: SparkSession, folder: str) -> DataFrame:
     """Per assignee: citations made by its patents, how many cite a patent of the same assignee,
-    and that share in percent. A patent's assignee is its smallest non-NULL assignee id.
-
-    Edges are counted per (citing assignee, cited patent) before the cited side is joined, so a
-    hot cited patent is one row per assignee by then.
-    """
-    owner = (
-        patents(spark, folder)
-        .where(F.col("patent").isNotNull() & F.col("assignee").isNotNull())
-        .groupBy("patent")
-        .agg(F.min("assignee").alias("assignee"))
-    )
-    edges = valid_edges(citations(spark, folder))
-    per_cited = (
-        edges.join(owner.select(F.col("patent").alias("citing"), "assignee"), "citing")
-        .groupBy("assignee", "cited")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    made = per_cited.join(
-        owner.select(F.col("patent").alias("cited"), F.col("assignee").alias("cited_assignee")), "cited", "left"
-    )
-    return made.groupBy("assignee").agg(
+    and that share in percent. A patent's assignee is its smallest non-NULL assignee id."""
+    made = _edges_between(spark, folder, "assignee", "left").where(F.col("citing_assignee").isNotNull())
+    return made.groupBy(F.col("citing_assignee").alias("assignee")).agg(
         F.sum("c").cast("bigint").alias("n_made"),
-        F.coalesce(F.sum(F.when(F.col("cited_assignee") == F.col("assignee"), F.col("c"))), F.lit(0))
+        F.coalesce(F.sum(F.when(F.col("cited_assignee") == F.col("citing_assignee"), F.col("c"))), F.lit(0))
         .cast("bigint").alias("n_self"),
     ).withColumn("self_share", F.lit(100.0) * F.col("n_self") / F.col("n_made"))
 
