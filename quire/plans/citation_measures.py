@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators.graph import in_degree
-from quire.operators.joins import join_repartition
+from quire.operators.joins import join_repartition, look_up, parts_for
 from quire.plans.common import table, valid_edges
 
 
 def patent_facts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """One row per patent number with the smallest value of each column."""
-    rows = table(spark, folder, "patents").where(F.col("patent").isNotNull())
-    return rows.groupBy("patent").agg(*(F.min(c).alias(c) for c in columns))
+    """One row per patent number with the smallest value of each column, dealt to :func:`citation_parts` by patent."""
+    rows = table(spark, folder, "patents").where(F.col("patent").isNotNull()).select("patent", *columns)
+    return rows.repartition(citation_parts(spark, folder), "patent").groupBy("patent").agg(*(F.min(c).alias(c) for c in columns))
+
+
+def citation_parts(spark: SparkSession, folder: str) -> int:
+    return parts_for(table(spark, folder, "citations"), table(spark, folder, "patents"))
 
 
 def citation_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,17 +39,17 @@ def received(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- per patent ---------------------------------------------------------------------------------
 
-def _neighbours(edges: DataFrame, own: str, other: str, facts: DataFrame) -> DataFrame:
+def _neighbours(edges: DataFrame, own: str, other: str, facts: DataFrame, parts: int) -> DataFrame:
     """Per patent in ``own``: its edges, those to known patents, the spread of the others' classes, and their years.
 
     Edges are counted per class first, so a much cited patent is as many rows as there are classes.
     """
     there = facts.select(F.col("patent").alias(other), "gyear", "nclass", F.lit(True).alias("known"))
-    per_class = edges.join(there, other, "left").groupBy(own, "nclass").agg(
+    per_class = look_up(edges, there, other, parts, "left").repartition(parts, own, "nclass").groupBy(own, "nclass").agg(
         F.count(F.lit(1)).alias("n"), F.count("known").alias("known"), F.count("gyear").alias("dated"), F.sum("gyear").alias("years")
     )
     classed = F.when(F.col("nclass").isNotNull(), F.col("n").cast("double"))
-    return per_class.groupBy(F.col(own).alias("patent")).agg(
+    return per_class.withColumnRenamed(own, "patent").repartition(parts, "patent").groupBy("patent").agg(
         F.sum("n").alias("n"), F.sum("known").alias("known"), F.sum("dated").alias("dated"), F.sum("years").alias("years"),
         (1 - F.sum(classed * classed) / (F.sum(classed) * F.sum(classed))).alias("spread"),
     )
@@ -57,9 +61,9 @@ def patent_citation_measures(spark: SparkSession, folder: str) -> DataFrame:
     Generality is 1 less the sum of squared shares that classes have in the citations received, originality
     the same for citations made.
     """
-    edges, facts = citation_edges(spark, folder), patent_facts(spark, folder, "gyear", "nclass")
+    edges, facts, parts = citation_edges(spark, folder), patent_facts(spark, folder, "gyear", "nclass"), citation_parts(spark, folder)
     made, got = (
-        _neighbours(edges, own, other, facts).select("patent", *(F.col(c).alias(f"{own}_{c}") for c in ("n", "known", "dated", "years", "spread")))
+        _neighbours(edges, own, other, facts, parts).select("patent", *(F.col(c).alias(f"{own}_{c}") for c in ("n", "known", "dated", "years", "spread")))
         for own, other in (("citing", "cited"), ("cited", "citing"))
     )
 
