@@ -190,8 +190,10 @@ def citation_bursts_by_class(spark: SparkSession, folder: str) -> DataFrame:
     facts = patent_facts(spark, folder, "gyear", "nclass")
     years = facts.where(F.col("gyear").isNotNull()).select(F.col("patent").alias("citing"), F.col("gyear").alias("year"))
     classes = facts.where(F.col("nclass").isNotNull()).select(F.col("patent").alias("cited"), "nclass")
-    per_patent = citation_edges(spark, folder).join(years, "citing").groupBy("year", "cited").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_patent.join(classes, "cited").groupBy("nclass", "year").agg(F.sum("n").alias("n"))
+    parts = citation_parts(spark, folder)
+    dated = look_up(citation_edges(spark, folder), years, "citing", parts).select("year", "cited")
+    per_patent = dated.repartition(parts, "year", "cited").groupBy("year", "cited").agg(F.count(F.lit(1)).alias("n"))
+    counts = look_up(per_patent, classes, "cited", parts).groupBy("nclass", "year").agg(F.sum("n").alias("n"))
     # One row per grant year.
     totals = {r["year"]: r["n"] for r in counts.groupBy("year").agg(F.sum("n").alias("n")).collect()}
     order = sorted(totals)
