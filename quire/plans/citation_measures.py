@@ -213,13 +213,14 @@ def citation_bursts_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- controls -----------------------------------------------------------------------------------
 
-def nearest_in_class(facts: DataFrame, bits: int = 16) -> DataFrame:
+def nearest_in_class(facts: DataFrame, bits: int = 16, parts: int | None = None) -> DataFrame:
     """``patent, control``: the other patent of the same class with the nearest number, the smaller of two as near.
 
     Numbers are dealt to ranges, so a class with many patents is spread over tasks. Within a range the
     neighbours are the rows before and after; at its ends they come from the next range in use.
     """
     dealt = facts.select("nclass", F.shiftright("patent", bits).alias("range"), "patent")
+    dealt = dealt.repartition(parts or facts.sparkSession.sparkContext.defaultParallelism, "nclass", "range")
     along = Window.partitionBy("nclass").orderBy("range")
     ends = dealt.groupBy("nclass", "range").agg(F.min("patent").alias("low"), F.max("patent").alias("high")).select(
         "nclass", "range", F.lag("high").over(along).alias("before"), F.lead("low").over(along).alias("after")
@@ -237,17 +238,18 @@ def citation_home_bias(spark: SparkSession, folder: str) -> DataFrame:
     Each citing patent is compared with its control, the patent nearest in number within its class.
     """
     facts = patent_facts(spark, folder, "country", "nclass").where(F.col("country").isNotNull() & F.col("nclass").isNotNull())
-    places = facts.select("patent", "country")
+    places, parts = facts.select("patent", "country"), citation_parts(spark, folder)
+    near = look_up(nearest_in_class(facts, parts=parts), places.withColumnRenamed("country", "home"), "patent", parts)
     pairs = (
-        nearest_in_class(facts).join(places.withColumnRenamed("country", "home"), "patent")
-        .join(places.select(F.col("patent").alias("control"), F.col("country").alias("control_home")), "control")
-        .select(F.col("patent").alias("citing"), "home", "control_home")
+        look_up(near, places.select(F.col("patent").alias("control"), F.col("country").alias("control_home")), "control", parts)
+        .select(F.col("patent").alias("citing"), "home", "control_home").repartition(parts, "citing")
     )
+    ends = ["cited", "home", "control_home"]
     per_patent = (
-        citation_edges(spark, folder).where("citing <> cited").join(pairs, "citing")
-        .groupBy("cited", "home", "control_home").agg(F.count(F.lit(1)).alias("n"))
+        look_up(citation_edges(spark, folder).where("citing <> cited"), pairs, "citing", parts).select(ends)
+        .repartition(parts, *ends).groupBy(ends).agg(F.count(F.lit(1)).alias("n"))
     )
-    met = per_patent.join(places.withColumnRenamed("patent", "cited"), "cited")
+    met = look_up(per_patent, places.withColumnRenamed("patent", "cited"), "cited", parts)
 
     def share(column: str):
         return F.sum(F.when(F.col(column) == F.col("country"), F.col("n")).otherwise(0)) / F.sum("n")
