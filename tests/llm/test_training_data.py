@@ -3,6 +3,7 @@ built here. All texts are made up for these tests."""
 
 import hashlib
 import os
+import pickle
 import random
 import zlib
 from itertools import combinations
@@ -15,6 +16,7 @@ import corpus_pipeline
 from quire.llm import attention_lm, fingerprints, language, packing, piece_lattice, repeats, sharding, shingle_join, url_rules, vector_links
 from quire.llm.components import link_components
 from quire.llm.storage import saved
+from quire.llm.text_hash import shingles
 from quire.llm.word_pieces import word_ids
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -61,6 +63,17 @@ def test_long_regular_words_do_not_collide(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 2, 3: 1}
 
 
+def test_shingle_frequencies_stay_packed_until_a_task_reads_them(docs, rows):
+    sent = pickle.dumps(shingle_join._frequency_levels(docs, 5))
+    assert len(sent) < shingle_join.SLOTS / 100
+    levels, repeated = pickle.loads(sent)
+    assert (len(levels), len(repeated) * 8) == (shingle_join.SLOTS, shingle_join.REPEATED_BITS)
+    found, times = np.unique(np.concatenate([shingles(r[1], 5) for r in rows]), return_counts=True)
+    often = found[times > 1]
+    assert len(often) and levels[often >> np.uint64(40)].all()
+    assert np.unpackbits(repeated)[often >> np.uint64(37)].all()
+
+
 def test_similar_documents(docs, rows):
     def shingles(t):
         w = (t or "").lower().split()
