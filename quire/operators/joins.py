@@ -56,10 +56,11 @@ def parts_for(*tables: DataFrame) -> int:
     return max(tables[0].sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PART))
 
 
-def look_up(rows: DataFrame, facts: DataFrame, key: str, parts: int, how: str = "inner") -> DataFrame:
-    """Adds to ``rows`` what ``facts`` has for ``key``, where each key is one row.
+def look_up(rows: DataFrame, facts: DataFrame, key: str | Sequence[str], parts: int, how: str = "inner") -> DataFrame:
+    """Adds to ``rows`` what ``facts`` has for ``key`` (one column or several), where each key is one row.
 
     A task holds its part of ``facts`` in memory while its rows stream past, unsorted. A key with very
     many rows therefore takes time but no memory. ``facts`` that are dealt to ``parts`` by key already stay in place.
     """
-    return equi_join(rows.repartition(parts, key), facts, key, how, "shuffle_hash")
+    keys = [key] if isinstance(key, str) else key
+    return equi_join(rows.repartition(parts, *keys), facts, keys, how, "shuffle_hash")
