@@ -2,10 +2,12 @@
 built here. All texts are made up for these tests."""
 
 import hashlib
+import math
 import os
 import pickle
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -252,6 +254,20 @@ def test_text_scores(docs, rows):
     assert all(np.isfinite(r["score"]) and r["score"] < 0 and r["base_score"] < 0 for r in got.values())
 
 
+def test_word_model_looks_up_as_many_words_as_its_table_holds(docs, rows, spark, monkeypatch):
+    counts = [("a", 900), ("b", 400), ("c", 400), ("d", 9), ("e", 2), ("f", 2)]
+    words = spark.createDataFrame(counts, "word string, times long")
+    assert attention_lm._common_words(words) == dict(counts)
+    monkeypatch.setattr(attention_lm, "COMMON_WORDS", 5)
+    assert attention_lm._common_words(words) == dict(counts[:4])
+    found = {i: [*attention_lm._words(t), attention_lm.END] for i, t, *_ in rows}
+    times = Counter(w for i in found if i > 5 for w in found[i])
+    scale = math.log10(sum(times.values()) + 0.1 * (len(times) + 1))
+    for r in attention_lm.score_texts(docs, docs.where("doc_id > 5"), steps=2).collect():
+        assert r["n_known"] == sum(w in times for w in found[r["doc_id"]])
+        assert math.isclose(r["base_score"], sum(math.log10(times[w] + 0.1) - scale for w in found[r["doc_id"]]), rel_tol=1e-9)
+
+
 def test_attention_counts_and_trains_on_all_texts(spark, monkeypatch):
     monkeypatch.setattr(attention_lm, "PART", 500)  # several parts, whose weights are averaged
     found = [(i, "alpha beta " * 5 + ("gamma delta" if i % 2 else "gamma omega")) for i in range(1500)]
