@@ -103,3 +103,15 @@ def test_pagerank_with_hub_source(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) <= 1e-6 * v
+
+
+def test_pagerank_rounds_do_not_sort_edges(spark, monkeypatch):
+    plans, keep = [], graph._iteration_checkpoint
+
+    def kept(df, *how):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, *how)
+
+    monkeypatch.setattr(graph, "_iteration_checkpoint", kept)
+    graph.pagerank(spark.createDataFrame(EDGES, "citing bigint, cited bigint"), "citing", "cited", tol=1e-2)
+    assert "ShuffledHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
