@@ -105,7 +105,7 @@ def test_pagerank_with_hub_source(spark):
         assert abs(got[k] - v) <= 1e-6 * v
 
 
-def test_pagerank_rounds_do_not_sort_edges(spark, monkeypatch):
+def test_rounds_do_not_sort_edges(spark, monkeypatch):
     plans, keep = [], graph._iteration_checkpoint
 
     def kept(df, *how):
@@ -113,5 +113,8 @@ def test_pagerank_rounds_do_not_sort_edges(spark, monkeypatch):
         return keep(df, *how)
 
     monkeypatch.setattr(graph, "_iteration_checkpoint", kept)
-    graph.pagerank(spark.createDataFrame(EDGES, "citing bigint, cited bigint"), "citing", "cited", tol=1e-2)
+    edges = spark.createDataFrame(EDGES, "citing bigint, cited bigint")
+    graph.pagerank(edges, "citing", "cited", tol=1e-2)
     assert "ShuffledHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+    graph.connected_components(edges, "citing", "cited")
+    assert "ShuffledHashJoin" in plans[-2] and "SortMergeJoin" not in plans[-2]
